@@ -8,6 +8,9 @@ from cinelens.plans import rating_jobs as rj
 from cinelens.plans import similarity_jobs as sj
 from cinelens.plans import summary_jobs as uj
 from cinelens.plans import text_jobs as tj
+from cinelens.plans import quality_jobs as qj
+from cinelens.plans import refresh as rf
+from cinelens.plans import upsert_jobs as up
 
 from oracle import same_rows
 
@@ -53,6 +56,10 @@ CASES = {
     "min_temperature_by_station": (uj.min_temperature_by_station, uj.MIN_TEMPERATURE_BY_STATION_SQL, False),
     "total_spend_by_customer": (uj.total_spend_by_customer, uj.TOTAL_SPEND_BY_CUSTOMER_SQL, False),
     "customer_spend_ranking": (uj.customer_spend_ranking, uj.CUSTOMER_SPEND_RANKING_SQL, True),
+    "validate_ratings": (qj.validate_ratings, qj.VALIDATE_RATINGS_SQL, False),
+    "conform_ratings": (qj.conform_ratings, qj.CONFORM_RATINGS_SQL, False),
+    "latest_ratings_upsert": (up.latest_ratings_upsert, up.LATEST_RATINGS_UPSERT_SQL, False),
+    "rating_refresh_run": (rf.rating_refresh_run, rf.RATING_REFRESH_RUN_SQL, False),
 }
 
 # Quadratic in rows per user, so it runs on the smaller folders only.
