@@ -42,6 +42,8 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
         for v in rec:
             if v is pd.NA or v is pd.NaT:
                 v = None
+            elif isinstance(v, pd.Timestamp) and v == v.normalize():
+                v = v.date()
             elif isinstance(v, float) and math.isnan(v):
                 v = None
             elif hasattr(v, "item") and not isinstance(v, (str, bytes)):
