@@ -52,4 +52,6 @@ def salted_join(probe: DataFrame, build: DataFrame, key: str, condition_of, chun
     extra = condition_of(p, b)
     if extra is not None:
         cond = cond & extra
-    return p.join(b, cond, "inner")
+    # A sort-merge join on (key, salt): both sides are spread over the shuffle
+    # partitions whatever their size estimate, and a key's rows meet in order.
+    return p.join(b.hint("merge"), cond, "inner")

@@ -184,34 +184,52 @@ def similar_movies_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("movie_id", "rank", "neighbour_id", "score", "num_pairs")
 
 
-def recommendations(ratings: DataFrame, k: int = S.TOP_K) -> DataFrame:
+# Largest qualifying-pair table sent whole to every task; larger ones are joined by a shuffle.
+BROADCAST_EDGE_ROWS = 2_000_000
+
+
+def recommendations(ratings: DataFrame, k: int = S.TOP_K, sims: DataFrame | None = None) -> DataFrame:
     """``user_id, rank, movie_id, pred``: unrated movies scored by summed similarity.
 
     Each liked movie of a user (counted once) contributes the score of every
-    qualifying pair it forms; candidates the user already rated are removed
-    with an anti join, and the best ``k`` per user are kept with a per-user
-    row-number window (limited per partition before the shuffle).
+    qualifying pair it forms.  The ratings are shuffled once, by user; the
+    per-(user, movie) flags, the candidate sums, the exclusion of rated movies
+    and the per-user top ``k`` all run inside that partitioning.  The
+    qualifying pairs are broadcast when their row count, measured on the
+    written pair table, is within ``BROADCAST_EDGE_ROWS``.
     """
-    q = S.qualifying(S.item_similarity(ratings))
+    if sims is None:
+        sims = S.item_similarity(ratings)
+    q = S.qualifying(sims)
     edges = (q.select(F.col("movie1").alias("src"), F.col("movie2").alias("movie_id"), "score")
              .unionByName(q.select(F.col("movie2").alias("src"), F.col("movie1").alias("movie_id"), "score")))
-    keyed = ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-    liked = S.liked_ratings(keyed).select("user_id", F.col("movie_id").alias("src")).distinct()
-    seen = keyed.select("user_id", "movie_id").distinct()
-    cand = (liked.join(edges, "src").groupBy("user_id", "movie_id").agg(F.sum("score").alias("pred"))
-            .join(seen, ["user_id", "movie_id"], "left_anti"))
+    if edges.count() <= BROADCAST_EDGE_ROWS:
+        edges = F.broadcast(edges)
+    keyed = (ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+             .select("user_id", "movie_id", "rating").repartition("user_id"))
+    seen = keyed.groupBy("user_id", "movie_id").agg(F.max(F.col("rating") > 3).alias("liked"))
+    cand = (seen.where(F.col("liked")).select("user_id", F.col("movie_id").alias("src"))
+            .join(edges, "src").select("user_id", "movie_id", "score", F.lit(False).alias("rated")))
+    both = cand.unionByName(seen.select("user_id", "movie_id", F.lit(None).cast("double").alias("score"),
+                                        F.lit(True).alias("rated")))
+    preds = (both.groupBy("user_id", "movie_id")
+             .agg(F.sum("score").alias("pred"), F.max("rated").alias("rated"))
+             .where(~F.col("rated") & F.col("pred").isNotNull()))
     from pyspark.sql import Window
     w = Window.partitionBy("user_id").orderBy(F.desc("pred"), F.asc("movie_id"))
-    return (cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return (preds.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("user_id", "rank", "movie_id", "pred"))
 
 
 def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations written partitioned by a hash bucket of the user, and read back."""
-    recs = recommendations(tables.ratings(spark, data_dir))
+    ratings = tables.ratings(spark, data_dir)
     out = workspace.job_dir(spark, "user_recommendations")
+    # The pair table is written once so the edge count and the join read it, not a recomputation.
+    S.item_similarity(ratings).write.parquet(f"{out}/pairs")
+    recs = recommendations(ratings, sims=spark.read.parquet(f"{out}/pairs"))
     # The window already hash-partitioned the rows by user, so each task writes
     # at most one file per bucket.
     (recs.withColumn("user_bucket", F.pmod(F.xxhash64("user_id"), F.lit(64)))
-     .write.partitionBy("user_bucket").parquet(out))
-    return spark.read.parquet(out).select("user_id", "rank", "movie_id", "pred")
+     .write.partitionBy("user_bucket").parquet(f"{out}/recommendations"))
+    return spark.read.parquet(f"{out}/recommendations").select("user_id", "rank", "movie_id", "pred")
