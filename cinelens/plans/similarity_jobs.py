@@ -232,4 +232,6 @@ def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     # at most one file per bucket.
     (recs.withColumn("user_bucket", F.pmod(F.xxhash64("user_id"), F.lit(64)))
      .write.partitionBy("user_bucket").parquet(f"{out}/recommendations"))
-    return spark.read.parquet(f"{out}/recommendations").select("user_id", "rank", "movie_id", "pred")
+    schema = "user_id bigint, rank int, movie_id bigint, pred double, user_bucket int"
+    return (spark.read.schema(schema).parquet(f"{out}/recommendations")
+            .select("user_id", "rank", "movie_id", "pred"))
