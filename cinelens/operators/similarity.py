@@ -132,3 +132,44 @@ def top_neighbours(sims: DataFrame, k: int = TOP_K) -> DataFrame:
 def top_k_neighbours(neighbours: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` highest scores, ties by ascending movie id (a top-k, not a full sort)."""
     return neighbours.orderBy(F.desc("score"), F.asc("movie_id")).limit(k)
+
+
+# Expected liked rows kept per movie when its rows are thinned (see approx_item_similarity).
+APPROX_GAMMA = 16000.0
+
+
+def _unit_hash(*cols: str, seed: int) -> F.Column:
+    """A reproducible value in [0, 1) from a row's columns (stable under task retries)."""
+    modulus = 2147483647
+    return F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(modulus)) / F.lit(float(modulus))
+
+
+def approx_item_similarity(ratings: DataFrame, gamma: float = APPROX_GAMMA, above: int = LIKED_ABOVE,
+                           seed: int = 17, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Estimated score and support of movie pairs, forming only a sample of the co-ratings.
+
+    Each liked row of movie ``m`` is kept with probability
+    ``q_m = min(1, sqrt(gamma / n_m))`` (``n_m``: the movie's liked rows), decided
+    by a hash of the row so that reruns agree.  Pairs are formed among kept rows
+    only and weighted by ``1 / (q_a * q_b)``, which makes the weighted pair sums
+    unbiased (Horvitz-Thompson) estimates of the exact sums; the score is their
+    ratio.  Movies with at most ``gamma`` liked rows are never thinned, so their
+    pairs with each other are exact; the pairs of two popular movies, whose
+    exact support is large, are estimated from about ``gamma`` co-ratings.  The
+    number of pairs a user contributes no longer grows with the popularity of
+    the movies they rated.
+    """
+    liked = _pairable(liked_ratings(ratings, above))
+    keep = (liked.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"))
+            .select("movie_id", F.least(F.lit(1.0), F.sqrt(F.lit(gamma) / F.col("_n"))).alias("q")))
+    kept = (liked.join(keep, "movie_id")
+            .where(_unit_hash("user_id", "movie_id", "rating", seed=seed) < F.col("q")))
+    joined = salted_join(kept, kept, "user_id", lambda p, b: F.col("p.movie_id") < F.col("b.movie_id"), chunk)
+    w = F.lit(1.0) / (F.col("p.q") * F.col("b.q"))
+    x = F.col("p.rating").cast("double")
+    y = F.col("b.rating").cast("double")
+    sums = (joined.groupBy(F.col("p.movie_id").alias("movie1"), F.col("b.movie_id").alias("movie2"))
+            .agg(F.sum(w * x * y).alias("sxy"), F.sum(w * x * x).alias("sxx"), F.sum(w * y * y).alias("syy"),
+                 F.sum(w).alias("n_est")))
+    return sums.select("movie1", "movie2", cosine(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"),
+                       F.round("n_est").cast("bigint").alias("num_pairs"))

@@ -235,3 +235,11 @@ def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = "user_id bigint, rank int, movie_id bigint, pred double, user_bucket int"
     return (spark.read.schema(schema).parquet(f"{out}/recommendations")
             .select("user_id", "rank", "movie_id", "pred"))
+
+
+def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's ten best partners from sampled co-ratings (estimated score and support)."""
+    sims = S.approx_item_similarity(tables.ratings(spark, data_dir))
+    table = S.top_neighbours(S.qualifying(sims))
+    path = workspace.publish(table, workspace.job_dir(spark, "approx_similar_movies", "neighbours"))
+    return spark.read.parquet(path).select("movie_id", "rank", "neighbour_id", "score", "num_pairs")
