@@ -9,10 +9,12 @@ salt.  Every probe/build row combination still meets exactly once, but in
 ``ceil(n / chunk)`` tasks of about ``chunk * m`` work each.  Keys at or below
 ``chunk`` keep a single salt and are not replicated.
 
-The per-key counts are a partial aggregate (map-side combined) and the heavy
-keys are attached with an ordinary join: adaptive execution turns it into a
-broadcast only when the measured size of the heavy-key table is below the
-session's broadcast threshold, and otherwise splits the skewed partition.
+The per-key counts are a partial aggregate (map-side combined).  The heavy-key
+table is materialised with ``checkpoint()`` in the session's checkpoint folder
+and counted; it is broadcast when it has at most ``BROADCAST_KEYS`` rows (it
+has at most ``rows / chunk`` rows, and usually a handful), and joined with a
+shuffle otherwise.  Either way the key's rows are not shuffled just to learn
+their salt count.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 4096
+# Largest heavy-key table sent whole to every task.
+BROADCAST_KEYS = 1_000_000
 
 
 def key_salts(probe: DataFrame, key: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
@@ -30,6 +34,14 @@ def key_salts(probe: DataFrame, key: str, chunk: int = DEFAULT_CHUNK) -> DataFra
             .select(key, F.ceil(F.col("_rows") / F.lit(chunk)).cast("int").alias("_salts")))
 
 
+def heavy_keys(probe: DataFrame, key: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """:func:`key_salts`, materialised, and marked for broadcast when its row count allows."""
+    from cinelens.plans.workspace import checkpoint_root
+    checkpoint_root(probe.sparkSession)
+    salts = key_salts(probe, key, chunk).checkpoint(eager=True)
+    return F.broadcast(salts) if salts.count() <= BROADCAST_KEYS else salts
+
+
 def salted_join(probe: DataFrame, build: DataFrame, key: str, condition_of, chunk: int = DEFAULT_CHUNK,
                 salts: DataFrame | None = None) -> DataFrame:
     """Inner join of ``probe`` and ``build`` on ``key`` plus ``condition_of(p, b)``.
@@ -39,7 +51,7 @@ def salted_join(probe: DataFrame, build: DataFrame, key: str, condition_of, chun
     caller already computed :func:`key_salts` for the probe side.
     """
     if salts is None:
-        salts = key_salts(probe, key, chunk)
+        salts = heavy_keys(probe, key, chunk)
     row_hash = F.xxhash64(*[F.col(c) for c in probe.columns])
     p = (probe.join(salts, key, "left")
          .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
