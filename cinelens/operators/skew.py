@@ -10,11 +10,11 @@ salt.  Every probe/build row combination still meets exactly once, but in
 ``chunk`` keep a single salt and are not replicated.
 
 The per-key counts are a partial aggregate (map-side combined).  The heavy-key
-table is materialised with ``checkpoint()`` in the session's checkpoint folder
-and counted; it is broadcast when it has at most ``BROADCAST_KEYS`` rows (it
-has at most ``rows / chunk`` rows, and usually a handful), and joined with a
-shuffle otherwise.  Either way the key's rows are not shuffled just to learn
-their salt count.
+table has at most ``rows / chunk`` rows and usually a handful; it is fetched
+and broadcast when it has at most ``BROADCAST_KEYS`` rows, and otherwise
+materialised with ``checkpoint()`` in the session's checkpoint folder and
+joined with a shuffle.  Either way the keys' rows are not shuffled just to
+learn their salt counts.
 """
 
 from __future__ import annotations
@@ -35,11 +35,20 @@ def key_salts(probe: DataFrame, key: str, chunk: int = DEFAULT_CHUNK) -> DataFra
 
 
 def heavy_keys(probe: DataFrame, key: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """:func:`key_salts`, materialised, and marked for broadcast when its row count allows."""
+    """:func:`key_salts` as a small table, broadcast when its row count allows.
+
+    At most ``BROADCAST_KEYS + 1`` rows are fetched: when the heavy keys fit,
+    they become a local table that is broadcast; otherwise the table is
+    materialised with ``checkpoint()`` and joined with a shuffle.
+    """
+    spark = probe.sparkSession
+    salts = key_salts(probe, key, chunk)
+    rows = salts.limit(BROADCAST_KEYS + 1).collect()
+    if len(rows) <= BROADCAST_KEYS:
+        return F.broadcast(spark.createDataFrame(rows, salts.schema))
     from cinelens.plans.workspace import checkpoint_root
-    checkpoint_root(probe.sparkSession)
-    salts = key_salts(probe, key, chunk).checkpoint(eager=True)
-    return F.broadcast(salts) if salts.count() <= BROADCAST_KEYS else salts
+    checkpoint_root(spark)
+    return salts.checkpoint(eager=True)
 
 
 def salted_join(probe: DataFrame, build: DataFrame, key: str, condition_of, chunk: int = DEFAULT_CHUNK,

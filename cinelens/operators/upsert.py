@@ -20,7 +20,7 @@ COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 
 
 def _order_struct() -> F.Column:
-    t = rating_time(F.col("ts"))
+    t = F.col("_time")
     return F.struct(
         t.isNotNull().alias("timed"), F.coalesce(t, F.lit(0)).alias("time"),
         F.col("rating").isNotNull().alias("rated"), F.coalesce(F.col("rating"), F.lit(0)).alias("r"),
@@ -30,7 +30,10 @@ def _order_struct() -> F.Column:
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """One row per (user_id, movie_id) with a user and a movie: the winning row."""
-    keyed = rows.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+    keyed = (rows.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+             .withColumn("_time", rating_time(F.col("ts"))))
+    # The winner is the maximum of a struct, which Spark aggregates by sorting
+    # (struct buffers are not fixed-width); it still combines map-side first.
     best = keyed.groupBy(*KEY).agg(F.max(_order_struct()).alias("_w"))
     return best.select(*KEY, F.col("_w.rating").alias("rating"), F.col("_w.ts").alias("ts"))
 
