@@ -116,7 +116,7 @@ WHERE rank <= 10
 
 def _titled_top(neighbours: DataFrame, movies: DataFrame, k: int = S.TOP_K) -> DataFrame:
     top = S.top_k_neighbours(neighbours, k)
-    return (C.lookup_titles(top, movies).select("movie_id", "title", "score", "num_pairs")
+    return (C.titles_for_few(top, movies).select("movie_id", "title", "score", "num_pairs")
             .orderBy(F.desc("score"), F.asc("movie_id")))
 
 

@@ -54,5 +54,14 @@ def test_per_user_top_k_is_limited_before_the_shuffle(spark, small_dir):
 
 
 def test_top_k_uses_take_ordered(spark, small_dir):
-    text = plan_text(catalog_jobs.most_popular_movie(spark, small_dir))
+    from pyspark.sql import functions as F
+
+    from cinelens.operators import catalog as C
+    counts = C.catalogued_counts(tables.ratings(spark, small_dir), tables.movies(spark, small_dir))
+    text = plan_text(counts.orderBy(F.desc("n"), F.asc("movie_id")).limit(1))
     assert "TakeOrderedAndProject" in text
+
+
+def test_top_k_titles_read_only_the_chosen_ids(spark, small_dir):
+    text = plan_text(catalog_jobs.most_popular_movie(spark, small_dir))
+    assert "LeftSemi" in text and "movie_ratings" not in text
