@@ -44,9 +44,9 @@ def co_rating_pairs(ratings: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
     """
     rows = _pairable(ratings)
     joined = salted_join(rows, rows, "user_id",
-                         lambda p, b: F.col("p.movie_id") < F.col("b.movie_id"), chunk)
-    return joined.select(F.col("p.movie_id").alias("movie1"), F.col("b.movie_id").alias("movie2"),
-                         F.col("p.rating").alias("rating1"), F.col("b.rating").alias("rating2"))
+                         F.col("p.movie_id") < F.col("b.movie_id"), chunk)
+    return joined.select(F.col("p_movie_id").alias("movie1"), F.col("b_movie_id").alias("movie2"),
+                         F.col("p_rating").alias("rating1"), F.col("b_rating").alias("rating2"))
 
 
 def _pair_sums(pairs: DataFrame) -> DataFrame:
@@ -85,10 +85,10 @@ def neighbour_sums(ratings: DataFrame, movie_id: int, above: int = LIKED_ABOVE,
     target = liked.where(F.col("movie_id") == F.lit(movie_id))
     others = liked.where(F.col("movie_id") != F.lit(movie_id))
     # Probe with the (large) other rows; the target rows per user are few and replicated.
-    joined = salted_join(others, target, "user_id", lambda p, b: None, chunk)
-    x = F.col("b.rating").cast("bigint")
-    y = F.col("p.rating").cast("bigint")
-    sums = (joined.groupBy(F.col("p.movie_id").alias("movie_id"))
+    joined = salted_join(others, target, "user_id", None, chunk)
+    x = F.col("b_rating").cast("bigint")
+    y = F.col("p_rating").cast("bigint")
+    sums = (joined.groupBy(F.col("p_movie_id").alias("movie_id"))
             .agg(F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"),
                  F.count(F.lit(1)).alias("num_pairs")))
     return sums.select("movie_id", cosine(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"),
@@ -164,11 +164,11 @@ def approx_item_similarity(ratings: DataFrame, gamma: float = APPROX_GAMMA, abov
             .select("movie_id", F.least(F.lit(1.0), F.sqrt(F.lit(gamma) / F.col("_n"))).alias("q")))
     kept = (liked.join(keep, "movie_id")
             .where(_unit_hash("user_id", "movie_id", "rating", seed=seed) < F.col("q")))
-    joined = salted_join(kept, kept, "user_id", lambda p, b: F.col("p.movie_id") < F.col("b.movie_id"), chunk)
-    w = F.lit(1.0) / (F.col("p.q") * F.col("b.q"))
-    x = F.col("p.rating").cast("double")
-    y = F.col("b.rating").cast("double")
-    sums = (joined.groupBy(F.col("p.movie_id").alias("movie1"), F.col("b.movie_id").alias("movie2"))
+    joined = salted_join(kept, kept, "user_id", F.col("p.movie_id") < F.col("b.movie_id"), chunk)
+    w = F.lit(1.0) / (F.col("p_q") * F.col("b_q"))
+    x = F.col("p_rating").cast("double")
+    y = F.col("b_rating").cast("double")
+    sums = (joined.groupBy(F.col("p_movie_id").alias("movie1"), F.col("b_movie_id").alias("movie2"))
             .agg(F.sum(w * x * y).alias("sxy"), F.sum(w * x * x).alias("sxx"), F.sum(w * y * y).alias("syy"),
                  F.sum(w).alias("n_est")))
     return sums.select("movie1", "movie2", cosine(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"),

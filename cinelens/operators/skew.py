@@ -10,11 +10,10 @@ salt.  Every probe/build row combination still meets exactly once, but in
 ``chunk`` keep a single salt and are not replicated.
 
 The per-key counts are a partial aggregate (map-side combined).  The heavy-key
-table has at most ``rows / chunk`` rows and usually a handful; it is fetched
-and broadcast when it has at most ``BROADCAST_KEYS`` rows, and otherwise
-materialised with ``checkpoint()`` in the session's checkpoint folder and
-joined with a shuffle.  Either way the keys' rows are not shuffled just to
-learn their salt counts.
+table has at most ``rows / chunk`` rows and usually a handful.  Only heavy
+keys' rows take the salted path; all other rows take a plain equi-join, which
+for a self-join shuffles the input once and reuses that exchange for both
+sides (salting every row would shuffle it twice).
 """
 
 from __future__ import annotations
@@ -34,45 +33,67 @@ def key_salts(probe: DataFrame, key: str, chunk: int = DEFAULT_CHUNK) -> DataFra
             .select(key, F.ceil(F.col("_rows") / F.lit(chunk)).cast("int").alias("_salts")))
 
 
-def heavy_keys(probe: DataFrame, key: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """:func:`key_salts` as a small table, broadcast when its row count allows.
+def _prefixed(joined: DataFrame, probe_cols: list[str], build_cols: list[str]) -> DataFrame:
+    return joined.select(*[F.col(f"p.{c}").alias(f"p_{c}") for c in probe_cols],
+                         *[F.col(f"b.{c}").alias(f"b_{c}") for c in build_cols])
 
-    At most ``BROADCAST_KEYS + 1`` rows are fetched: when the heavy keys fit,
-    they become a local table that is broadcast; otherwise the table is
-    materialised with ``checkpoint()`` and joined with a shuffle.
-    """
-    spark = probe.sparkSession
-    salts = key_salts(probe, key, chunk)
-    rows = salts.limit(BROADCAST_KEYS + 1).collect()
-    if len(rows) <= BROADCAST_KEYS:
-        return F.broadcast(spark.createDataFrame(rows, salts.schema))
-    from cinelens.plans.workspace import checkpoint_root
-    checkpoint_root(spark)
-    return salts.checkpoint(eager=True)
 
+def _condition(key: str, extra: Column | None, salted: bool) -> Column:
+    cond: Column = F.col(f"p.{key}") == F.col(f"b.{key}")
+    if salted:
+        cond = cond & (F.col("p._salt") == F.col("b._salt"))
+    return cond if extra is None else cond & extra
 
-def salted_join(probe: DataFrame, build: DataFrame, key: str, condition_of, chunk: int = DEFAULT_CHUNK,
-                salts: DataFrame | None = None) -> DataFrame:
-    """Inner join of ``probe`` and ``build`` on ``key`` plus ``condition_of(p, b)``.
 
-    ``probe`` and ``build`` must be aliased as ``p`` and ``b`` by the caller's
-    condition; this function aliases them.  ``salts`` may be passed when the
-    caller already computed :func:`key_salts` for the probe side.
-    """
-    if salts is None:
-        salts = heavy_keys(probe, key, chunk)
+def _plain_join(probe: DataFrame, build: DataFrame, key: str, condition) -> DataFrame:
+    """Equi-join on ``key``.  A sort-merge join, so both sides are spread over the
+    shuffle partitions whatever their size estimate; a self-join shuffles its
+    input once and reuses the exchange for both sides."""
+    joined = probe.alias("p").join(build.alias("b").hint("merge"), _condition(key, condition, False), "inner")
+    return _prefixed(joined, probe.columns, build.columns)
+
+
+def _salted_join(probe: DataFrame, build: DataFrame, key: str, condition, salts: DataFrame) -> DataFrame:
+    """Join on ``(key, salt)``: probe rows take one salt, build rows are replicated per salt."""
     row_hash = F.xxhash64(*[F.col(c) for c in probe.columns])
     p = (probe.join(salts, key, "left")
          .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
                      .otherwise(F.pmod(row_hash, F.col("_salts")).cast("int")))
-         .drop("_salts").alias("p"))
+         .drop("_salts"))
     b = (build.join(salts, key, "left")
          .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-         .drop("_salts").alias("b"))
-    cond: Column = (F.col(f"p.{key}") == F.col(f"b.{key}")) & (F.col("p._salt") == F.col("b._salt"))
-    extra = condition_of(p, b)
-    if extra is not None:
-        cond = cond & extra
-    # A sort-merge join on (key, salt): both sides are spread over the shuffle
-    # partitions whatever their size estimate, and a key's rows meet in order.
-    return p.join(b.hint("merge"), cond, "inner")
+         .drop("_salts"))
+    joined = p.alias("p").join(b.alias("b").hint("merge"), _condition(key, condition, True), "inner")
+    return _prefixed(joined, probe.columns, build.columns)
+
+
+def salted_join(probe: DataFrame, build: DataFrame, key: str, condition: Column | None = None,
+                chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Inner join of ``probe`` and ``build`` on ``key`` plus an optional ``condition``.
+
+    The condition refers to the sides as ``F.col("p.<column>")`` and
+    ``F.col("b.<column>")``.  The result has the probe columns prefixed ``p_``
+    and the build columns prefixed ``b_``.
+
+    Keys at or below ``chunk`` probe rows (normally all of them) take a plain
+    equi-join on the key.  Heavy keys, when there are any, are fetched as a
+    small table (at most ``BROADCAST_KEYS`` rows, broadcast) and their rows
+    alone take the salted join; the two results are concatenated.  If there
+    are more heavy keys than that, the heavy-key table is checkpointed and
+    every row takes the salted path through a shuffled join.
+    """
+    spark = probe.sparkSession
+    salts = key_salts(probe, key, chunk)
+    rows = salts.limit(BROADCAST_KEYS + 1).collect()
+    if not rows:
+        return _plain_join(probe, build, key, condition)
+    if len(rows) > BROADCAST_KEYS:
+        from cinelens.plans.workspace import checkpoint_root
+        checkpoint_root(spark)
+        return _salted_join(probe, build, key, condition, salts.checkpoint(eager=True))
+    heavy = F.broadcast(spark.createDataFrame(rows, salts.schema))
+    light = _plain_join(probe.join(heavy, key, "left_anti"), build.join(heavy, key, "left_anti"), key,
+                        condition)
+    hot = _salted_join(probe.join(heavy, key, "left_semi"), build.join(heavy, key, "left_semi"), key,
+                       condition, heavy)
+    return light.unionByName(hot)

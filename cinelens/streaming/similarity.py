@@ -52,13 +52,13 @@ def new_pair_sums(new: DataFrame, history: DataFrame | None) -> DataFrame:
                                            F.col("rating2").alias("y"))
     pairs = within
     if history is not None:
-        crossed = salted_join(new, history, "user_id", lambda p, b: F.col("p.movie_id") != F.col("b.movie_id"))
-        p_first = F.col("p.movie_id") < F.col("b.movie_id")
+        crossed = salted_join(new, history, "user_id", F.col("p.movie_id") != F.col("b.movie_id"))
+        p_first = F.col("p_movie_id") < F.col("b_movie_id")
         pairs = pairs.unionByName(crossed.select(
-            F.least("p.movie_id", "b.movie_id").alias("movie1"),
-            F.greatest("p.movie_id", "b.movie_id").alias("movie2"),
-            F.when(p_first, F.col("p.rating")).otherwise(F.col("b.rating")).alias("x"),
-            F.when(p_first, F.col("b.rating")).otherwise(F.col("p.rating")).alias("y")))
+            F.least("p_movie_id", "b_movie_id").alias("movie1"),
+            F.greatest("p_movie_id", "b_movie_id").alias("movie2"),
+            F.when(p_first, F.col("p_rating")).otherwise(F.col("b_rating")).alias("x"),
+            F.when(p_first, F.col("b_rating")).otherwise(F.col("p_rating")).alias("y")))
     return _sums(pairs)
 
 

@@ -93,8 +93,11 @@ def test_anchored_neighbours_equal_filtered_pairs(spark, small_dir):
 
 def test_salting_keeps_every_pair(spark, ratings):
     plain = sorted(tuple(r) for r in S.co_rating_pairs(ratings).collect())
-    salted = sorted(tuple(r) for r in S.co_rating_pairs(ratings, chunk=1).collect())
-    assert plain == salted
+    for chunk in (1, 2):  # every user heavy; a mix of heavy and light users
+        salted = sorted(tuple(r) for r in S.co_rating_pairs(ratings, chunk=chunk).collect())
+        assert plain == salted
+    anchored = {(x.movie_id, x.num_pairs) for x in S.neighbour_sums(ratings, 1).collect()}
+    assert anchored == {(x.movie_id, x.num_pairs) for x in S.neighbour_sums(ratings, 1, chunk=1).collect()}
 
 
 def test_strict_lookup_raises_naming_the_id(ratings, movies):
