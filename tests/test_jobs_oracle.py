@@ -40,6 +40,8 @@ CASES = {
     "most_popular_movie": (cj.most_popular_movie, cj.MOST_POPULAR_MOVIE_SQL, True),
     "most_popular_movies_top": (cj.most_popular_movies_top, cj.MOST_POPULAR_MOVIES_TOP_SQL, True),
     "uncatalogued_movies": (cj.uncatalogued_movies, cj.UNCATALOGUED_MOVIES_SQL, False),
+    "movie_rating_stats": (cj.movie_rating_stats, cj.MOVIE_RATING_STATS_SQL, False),
+    "genre_rating_counts": (cj.genre_rating_counts, cj.GENRE_RATING_COUNTS_SQL, False),
     "hero_line_connections": (gj.hero_line_connections, gj.HERO_LINE_CONNECTIONS_SQL, False),
     "hero_degree": (gj.hero_degree, gj.HERO_DEGREE_SQL, False),
     "min_hero_degree": (gj.min_hero_degree, gj.MIN_HERO_DEGREE_SQL, False),
