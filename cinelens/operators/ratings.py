@@ -16,9 +16,14 @@ from cinelens.functions.expressions import SPLIT_SEED, SPLIT_TRAIN_CUT, split_la
 TRIPLE = ["user_id", "movie_id", "rating"]
 
 
+def drop_null_keys(df: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` is not NULL (a header line read as data has NULL keys)."""
+    return df.where(F.col(key).isNotNull())
+
+
 def drop_null_users(ratings: DataFrame) -> DataFrame:
     """Rows that have a user; a header line read as data has none and goes too."""
-    return ratings.where(F.col("user_id").isNotNull())
+    return drop_null_keys(ratings, "user_id")
 
 
 def distinct_ratings(ratings: DataFrame) -> DataFrame:

@@ -49,11 +49,16 @@ def co_rating_pairs(ratings: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
                          F.col("p_rating").alias("rating1"), F.col("b_rating").alias("rating2"))
 
 
-def _pair_sums(pairs: DataFrame) -> DataFrame:
+def pair_products(pairs: DataFrame) -> DataFrame:
+    """``pairs`` plus ``xx, yy, xy`` of the two ratings, widened to 64 bits first."""
     x = F.col("rating1").cast("bigint")
     y = F.col("rating2").cast("bigint")
-    return (pairs.groupBy("movie1", "movie2")
-            .agg(F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"),
+    return pairs.withColumns({"xx": x * x, "yy": y * y, "xy": x * y})
+
+
+def _pair_sums(pairs: DataFrame) -> DataFrame:
+    return (pair_products(pairs).groupBy("movie1", "movie2")
+            .agg(F.sum("xy").alias("sxy"), F.sum("xx").alias("sxx"), F.sum("yy").alias("syy"),
                  F.count(F.lit(1)).alias("num_pairs")))
 
 

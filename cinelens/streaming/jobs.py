@@ -86,9 +86,12 @@ def customer_spend(purchases: DataFrame) -> DataFrame:
 def ratings_per_day(ratings: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Rows and liked rows per UTC day of rating time, late rows counted in their own day.
 
-    The watermark lets Spark drop the state of a day once no row can still be
-    late for it; a day window is aligned to the epoch, so days are UTC days
-    whatever the session time zone.
+    The watermark (``lateness`` behind the latest rating time seen) lets Spark
+    drop the state of a day once no row can still be late for it.  Rows are
+    promised to arrive at most that late in input order; a row arriving later
+    than the watermark would be dropped by Spark, so ``lateness`` must cover
+    the input's real disorder.  A day window is aligned to the epoch, so days
+    are UTC days whatever the session time zone.
     """
     timed = (ratings.withColumn("_secs", rating_time(F.col("ts"))).where(F.col("_secs").isNotNull())
              .withColumn("event_time", F.timestamp_seconds(F.col("_secs"))))
