@@ -30,6 +30,12 @@ def test_stream_matches_sql(spark, sf_dir, name):
     same_rows(job(spark, sf_dir), sql, sf_dir)
 
 
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_stream_matches_sql_on_odd_tables(spark, odd_dir, name):
+    job, sql = CASES[name]
+    same_rows(job(spark, odd_dir), sql, odd_dir)
+
+
 def _split_files(spark, df, n):
     """Write ``df`` as ``n`` files of consecutive rows, in the table's row order."""
     out = tempfile.mkdtemp(prefix="stream-src-")
