@@ -95,29 +95,33 @@ def split_rating_histogram(split_triples: DataFrame) -> DataFrame:
     return split_triples.groupBy("split", "rating").agg(F.count(F.lit(1)).alias("n"))
 
 
+def profile_counts(split_triples: DataFrame) -> DataFrame:
+    """``measure, key, n`` for every grouped family of the profile, in one aggregation.
+
+    Each labelled triple is expanded into one row per family ('distinct', its
+    split, 'per_rating', 'per_user', 'per_movie'), so all counts share a single
+    partial aggregate and a single shuffle instead of one job per count.
+    """
+    fanned = split_triples.select(F.explode(F.array(
+        F.struct(F.lit("distinct").alias("measure"), F.lit(None).cast("bigint").alias("key")),
+        F.struct(F.col("split").alias("measure"), F.lit(None).cast("bigint").alias("key")),
+        F.struct(F.lit("per_rating").alias("measure"), F.col("rating").cast("bigint").alias("key")),
+        F.struct(F.lit("per_user").alias("measure"), F.col("user_id").alias("key")),
+        F.struct(F.lit("per_movie").alias("measure"), F.col("movie_id").alias("key")),
+    )).alias("m"))
+    return (fanned.groupBy(F.col("m.measure").alias("measure"), F.col("m.key").alias("key"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 def rating_profile(ratings: DataFrame) -> DataFrame:
-    """The whole profile as ``(measure, key, n)`` rows from one scan.
+    """The whole profile as ``(measure, key, n)`` rows: the raw total plus :func:`profile_counts`.
 
-    The distinct triples are computed once and expanded into one row per
-    measure family, so all grouped counts share a single aggregation and a
-    single shuffle instead of one job per count.
+    The triples are grouped once with their raw multiplicity, so the raw total
+    and the distinct triples come from the same aggregation.
     """
     per_triple = (ratings
                   .groupBy(F.col("user_id").isNull().alias("no_user"), *TRIPLE)
                   .agg(F.count(F.lit(1)).alias("rows")))
-    triples = per_triple.where(~F.col("no_user"))
-    labelled = triples.withColumn(
-        "split", split_label(F.col("user_id"), F.col("movie_id"), F.col("rating")))
-    fanned = labelled.select(
-        F.explode(F.array(
-            F.struct(F.lit("distinct").alias("measure"), F.lit(None).cast("bigint").alias("key")),
-            F.struct(F.col("split").alias("measure"), F.lit(None).cast("bigint").alias("key")),
-            F.struct(F.lit("per_rating").alias("measure"), F.col("rating").cast("bigint").alias("key")),
-            F.struct(F.lit("per_user").alias("measure"), F.col("user_id").alias("key")),
-            F.struct(F.lit("per_movie").alias("measure"), F.col("movie_id").alias("key")),
-        )).alias("m"))
-    grouped = fanned.groupBy(F.col("m.measure").alias("measure"), F.col("m.key").alias("key")) \
-        .agg(F.count(F.lit(1)).alias("n"))
     total = per_triple.agg(F.lit("total").alias("measure"), F.lit(None).cast("bigint").alias("key"),
                            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("n"))
-    return total.unionByName(grouped)
+    return total.unionByName(profile_counts(train_test_split(per_triple.where(~F.col("no_user")))))

@@ -88,7 +88,7 @@ def salted_join(probe: DataFrame, build: DataFrame, key: str, condition: Column
     if not rows:
         return _plain_join(probe, build, key, condition)
     if len(rows) > BROADCAST_KEYS:
-        from cinelens.plans.workspace import checkpoint_root
+        from cinelens.sources.storage import checkpoint_root
         checkpoint_root(spark)
         return _salted_join(probe, build, key, condition, salts.checkpoint(eager=True))
     heavy = F.broadcast(spark.createDataFrame(rows, salts.schema))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelens.operators.ranking import global_rank
+
 MONEY = "decimal(18,2)"
 
 
@@ -50,31 +52,3 @@ def spend_ranking(purchases: DataFrame) -> DataFrame:
     totals = total_spend(purchases).where(F.col("total_spend").isNotNull())
     ordered = totals.orderBy(F.desc("total_spend"), F.asc("customer_id"))
     return global_rank(ordered, "rank").select("rank", "customer_id", "total_spend")
-
-
-def global_rank(ordered: DataFrame, name: str = "rank") -> DataFrame:
-    """Append a 1-based position to an ordered DataFrame without a single-partition window.
-
-    The ordered rows are numbered within their range partitions and
-    materialised once with ``checkpoint()`` (in the session's checkpoint
-    folder), so the per-partition counts and the rows they number come from the
-    same partitioning; a recomputed sort could sample different range bounds.
-    Only one row per partition (its size) is then combined into offsets.
-    """
-    from pyspark.sql import Window
-
-    from cinelens.plans.workspace import checkpoint_root
-    checkpoint_root(ordered.sparkSession)
-    numbered = (ordered.withColumn("_part", F.spark_partition_id())
-                .withColumn("_local", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
-    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"),
-                                          F.min("_local").alias("_first"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    # One row per partition of the sort: a bounded table.
-    return (numbered.join(F.broadcast(offsets.select("_part", "_offset", "_first")), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("bigint"))
-            .drop("_part", "_local", "_offset", "_first"))

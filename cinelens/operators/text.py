@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelens.functions.expressions import ASCII_WORD, UNICODE_WORD, words
+from cinelens.operators.ranking import ranked_top
 
 __all__ = ["ASCII_WORD", "UNICODE_WORD", "tokenize", "word_count", "top_words"]
 
@@ -31,6 +32,5 @@ def word_count(lines: DataFrame, pattern: str = ASCII_WORD, lower: bool = False,
 def top_words(lines: DataFrame, k: int = 100, pattern: str = ASCII_WORD, lower: bool = True,
               column: str = "value") -> DataFrame:
     """``rank, word, n``: the ``k`` most frequent words, ties by ascending word."""
-    from cinelens.operators.catalog import ranked_top
     counts = word_count(lines, pattern, lower, column)
     return ranked_top(counts, k, [F.desc("n"), F.asc("word")]).select("rank", "word", "n")

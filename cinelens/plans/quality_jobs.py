@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelens.operators import validation as V
-from cinelens.plans import workspace
+from cinelens.sources import storage
 from cinelens.sources import tables
 from cinelens.sources.readers import conform
 from cinelens.sources.schemas import RATINGS
@@ -31,7 +31,7 @@ def conform_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled rows; the usable and quarantined tables and reason counts are written too."""
     labelled = V.validate(tables.ratings(spark, data_dir))
-    paths = V.write_validated(labelled, workspace.job_dir(spark, "validate_ratings"))
+    paths = V.write_validated(labelled, storage.job_dir(spark, "validate_ratings"))
     from pyspark.sql import functions as F
     return (spark.read.parquet(paths["ratings"].rsplit("/", 1)[0])
             .select("user_id", "movie_id", "rating", "ts",

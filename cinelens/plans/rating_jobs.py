@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelens.operators import ratings as R
-from cinelens.plans import workspace
+from cinelens.sources import storage
 from cinelens.sources import tables
+from cinelens.sources.readers import conform
+from cinelens.sources.schemas import RATINGS
 
 TRIPLES_SQL = """
   SELECT DISTINCT user_id, movie_id, rating FROM movie_ratings WHERE user_id IS NOT NULL
@@ -99,7 +101,7 @@ def read_split(spark: SparkSession, out_dir: str) -> DataFrame:
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled triples, written as a train and a test table and read back."""
     triples = R.train_test_split(R.distinct_ratings(tables.ratings(spark, data_dir)))
-    out = workspace.job_dir(spark, "train_test_split")
+    out = storage.job_dir(spark, "train_test_split")
     write_split(triples, out)
     return read_split(spark, out)
 
@@ -125,23 +127,12 @@ def rating_profile_from(spark: SparkSession, ratings: DataFrame, out_dir: str) -
     written = read_split(spark, f"{out_dir}/split")
     total = ratings.agg(F.lit("total").alias("measure"), F.lit(None).cast("bigint").alias("key"),
                         F.count(F.lit(1)).alias("n"))
-    fanned = written.select(F.explode(F.array(
-        F.struct(F.lit("distinct").alias("measure"), F.lit(None).cast("bigint").alias("key")),
-        F.struct(F.col("split").alias("measure"), F.lit(None).cast("bigint").alias("key")),
-        F.struct(F.lit("per_rating").alias("measure"), F.col("rating").cast("bigint").alias("key")),
-        F.struct(F.lit("per_user").alias("measure"), F.col("user_id").alias("key")),
-        F.struct(F.lit("per_movie").alias("measure"), F.col("movie_id").alias("key")),
-    )).alias("m"))
-    grouped = fanned.groupBy(F.col("m.measure").alias("measure"), F.col("m.key").alias("key")) \
-        .agg(F.count(F.lit(1)).alias("n"))
-    profile = total.unionByName(grouped)
+    profile = total.unionByName(R.profile_counts(written))
     profile.write.mode("errorifexists").parquet(f"{out_dir}/profile")
     return spark.read.parquet(f"{out_dir}/profile")
 
 
 def rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating profile job: declared-schema ratings in, split tables and counts out."""
-    from cinelens.sources.readers import conform
-    from cinelens.sources.schemas import RATINGS
     ratings = conform(tables.ratings(spark, data_dir), RATINGS)
-    return rating_profile_from(spark, ratings, workspace.job_dir(spark, "rating_profile"))
+    return rating_profile_from(spark, ratings, storage.job_dir(spark, "rating_profile"))

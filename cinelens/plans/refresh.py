@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelens.operators import validation as V
-from cinelens.plans import workspace
+from cinelens.sources import storage
 from cinelens.plans.rating_jobs import rating_profile_from
 from cinelens.plans.similarity_jobs import neighbour_table, pair_scores_sql, top_neighbours_sql
 from cinelens.plans.upsert_jobs import RATING_TIME_SQL, CurrentRatings
@@ -30,12 +30,12 @@ def _marker(run_dir: str, step: str) -> str:
 
 def _run_step(spark: SparkSession, run_dir: str, step: str, body) -> str:
     """Run ``body(out_dir)`` once per run id; returns the output folder of the finished step."""
-    recorded = workspace.read_text_file(spark, _marker(run_dir, step))
+    recorded = storage.read_text_file(spark, _marker(run_dir, step))
     if recorded:
         return recorded.strip()
     out_dir = f"{run_dir}/{step}/{uuid.uuid4().hex}"
     body(out_dir)
-    workspace.write_text_file(spark, _marker(run_dir, step), out_dir)
+    storage.write_text_file(spark, _marker(run_dir, step), out_dir)
     return out_dir
 
 
@@ -56,14 +56,14 @@ def refresh_run(spark: SparkSession, new_ratings: DataFrame, base_dir: str, run_
     _run_step(spark, run_dir, "merge", merge)
     current = store.table()
     _run_step(spark, run_dir, "neighbours",
-              lambda out: workspace.publish(neighbour_table(current), neighbours_dir))
+              lambda out: storage.publish(neighbour_table(current), neighbours_dir))
     _run_step(spark, run_dir, "profile", lambda out: rating_profile_from(spark, current, out))
-    return workspace.read_current(spark, neighbours_dir)
+    return storage.read_current(spark, neighbours_dir)
 
 
 def rating_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """One refresh of an empty store with the whole ratings table as the night's batch."""
-    base = workspace.job_dir(spark, "rating_refresh")
+    base = storage.job_dir(spark, "rating_refresh")
     return refresh_run(spark, tables.ratings(spark, data_dir), base, "movie_ratings") \
         .select("movie_id", "rank", "neighbour_id", "score", "num_pairs")
 

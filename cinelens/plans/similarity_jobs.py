@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinelens.operators import catalog as C
 from cinelens.operators import ratings as R
 from cinelens.operators import similarity as S
-from cinelens.plans import workspace
+from cinelens.sources import storage
 from cinelens.sources import tables
 
 TARGET = 1
@@ -158,8 +158,8 @@ def co_rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-pairs similarity, written as a pair table for later lookups and read back."""
     sims = S.item_similarity(tables.ratings(spark, data_dir))
-    table_dir = workspace.job_dir(spark, "item_similarity", "pairs")
-    path = workspace.publish(sims, table_dir)
+    table_dir = storage.job_dir(spark, "item_similarity", "pairs")
+    path = storage.publish(sims, table_dir)
     return spark.read.parquet(path)
 
 
@@ -180,7 +180,7 @@ def neighbour_table(ratings: DataFrame, k: int = S.TOP_K) -> DataFrame:
 def similar_movies_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbour table keyed by movie, written partitioned for lookups and read back."""
     table = neighbour_table(tables.ratings(spark, data_dir))
-    path = workspace.publish(table, workspace.job_dir(spark, "similar_movies_all", "neighbours"))
+    path = storage.publish(table, storage.job_dir(spark, "similar_movies_all", "neighbours"))
     return spark.read.parquet(path).select("movie_id", "rank", "neighbour_id", "score", "num_pairs")
 
 
@@ -224,7 +224,7 @@ def recommendations(ratings: DataFrame, k: int = S.TOP_K, sims: DataFrame | None
 def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations written partitioned by a hash bucket of the user, and read back."""
     ratings = tables.ratings(spark, data_dir)
-    out = workspace.job_dir(spark, "user_recommendations")
+    out = storage.job_dir(spark, "user_recommendations")
     # The pair table is written once so the edge count and the join read it, not a recomputation.
     S.item_similarity(ratings).write.parquet(f"{out}/pairs")
     recs = recommendations(ratings, sims=spark.read.parquet(f"{out}/pairs"))
@@ -241,5 +241,5 @@ def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's ten best partners from sampled co-ratings (estimated score and support)."""
     sims = S.approx_item_similarity(tables.ratings(spark, data_dir))
     table = S.top_neighbours(S.qualifying(sims))
-    path = workspace.publish(table, workspace.job_dir(spark, "approx_similar_movies", "neighbours"))
+    path = storage.publish(table, storage.job_dir(spark, "approx_similar_movies", "neighbours"))
     return spark.read.parquet(path).select("movie_id", "rank", "neighbour_id", "score", "num_pairs")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelens.plans import workspace
+from cinelens.sources import storage
 from cinelens.plans.rating_jobs import RAW_RATING_HISTOGRAM_SQL
 from cinelens.plans.similarity_jobs import ITEM_SIMILARITY_SQL
 from cinelens.plans.summary_jobs import MIN_TEMPERATURE_BY_STATION_SQL, TOTAL_SPEND_BY_CUSTOMER_SQL
@@ -35,7 +35,7 @@ STREAMING_SIMILARITY_UPDATE_SQL = ITEM_SIMILARITY_SQL
 
 
 def _out(spark: SparkSession, name: str) -> str:
-    return workspace.job_dir(spark, name)
+    return storage.job_dir(spark, name)
 
 
 def streaming_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

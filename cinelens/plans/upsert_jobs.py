@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelens.operators.upsert import merge
-from cinelens.plans import workspace
+from cinelens.sources import storage
 from cinelens.sources import tables
 
 
@@ -27,7 +27,7 @@ class CurrentRatings:
         self.table_dir = table_dir.rstrip("/")
 
     def _state(self) -> dict:
-        text = workspace.read_text_file(self.spark, f"{self.table_dir}/_STATE")
+        text = storage.read_text_file(self.spark, f"{self.table_dir}/_STATE")
         return json.loads(text) if text else {"version": None, "batches": []}
 
     def table(self) -> DataFrame | None:
@@ -47,13 +47,13 @@ class CurrentRatings:
         version = f"v-{len(state['batches']):06d}-{uuid.uuid4().hex}"
         merge(self.table(), batch).write.mode("errorifexists").parquet(f"{self.table_dir}/{version}")
         state = {"version": version, "batches": state["batches"] + [batch_id]}
-        workspace.write_text_file(self.spark, f"{self.table_dir}/_STATE", json.dumps(state))
+        storage.write_text_file(self.spark, f"{self.table_dir}/_STATE", json.dumps(state))
         return True
 
 
 def latest_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the ratings table, as one batch, into a fresh current-ratings table."""
-    store = CurrentRatings(spark, workspace.job_dir(spark, "latest_ratings"))
+    store = CurrentRatings(spark, storage.job_dir(spark, "latest_ratings"))
     store.merge_batch(tables.ratings(spark, data_dir), "movie_ratings")
     return store.table()
 

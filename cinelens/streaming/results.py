@@ -16,7 +16,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelens.plans import workspace
+from cinelens.sources import storage
 
 
 class KeyedResultTable:
@@ -26,7 +26,7 @@ class KeyedResultTable:
         self.keys = keys
 
     def _state(self) -> dict:
-        text = workspace.read_text_file(self.spark, f"{self.table_dir}/_STATE")
+        text = storage.read_text_file(self.spark, f"{self.table_dir}/_STATE")
         return json.loads(text) if text else {"version": None, "batch_id": -1}
 
     def committed_batch(self) -> int:
@@ -50,5 +50,5 @@ class KeyedResultTable:
             merged = current.join(updates, cond, "left_anti").unionByName(updates)
         version = f"v-{batch_id:09d}-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(f"{self.table_dir}/{version}")
-        workspace.write_text_file(self.spark, f"{self.table_dir}/_STATE",
-                                  json.dumps({"version": version, "batch_id": batch_id}))
+        storage.write_text_file(self.spark, f"{self.table_dir}/_STATE",
+                                json.dumps({"version": version, "batch_id": batch_id}))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cinelens.functions.expressions import cosine
 from cinelens.operators import similarity as S
 from cinelens.operators.skew import salted_join
-from cinelens.plans import workspace
+from cinelens.sources import storage
 from cinelens.sources.schemas import RATINGS
 from cinelens.streaming.jobs import read_stream
 
@@ -69,7 +69,7 @@ class SimilarityState:
         self.compact_every = compact_every
 
     def _state(self) -> dict:
-        text = workspace.read_text_file(self.spark, f"{self.dir}/_STATE")
+        text = storage.read_text_file(self.spark, f"{self.dir}/_STATE")
         return json.loads(text) if text else {"batch_id": -1, "history": [], "deltas": []}
 
     def _read(self, paths: list[str]) -> DataFrame | None:
@@ -103,7 +103,7 @@ class SimilarityState:
             compact_path = f"{self.dir}/deltas/c-{batch_id:09d}-{attempt}"
             self.pair_sums({"deltas": deltas}).write.mode("errorifexists").parquet(compact_path)
             deltas = [compact_path]
-        workspace.write_text_file(self.spark, f"{self.dir}/_STATE", json.dumps(
+        storage.write_text_file(self.spark, f"{self.dir}/_STATE", json.dumps(
             {"batch_id": batch_id, "history": state["history"] + [new_path], "deltas": deltas}))
 
 
