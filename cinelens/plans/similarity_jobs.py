@@ -192,9 +192,9 @@ def recommendations(ratings: DataFrame, k: int = S.TOP_K, sims: DataFrame | None
     """``user_id, rank, movie_id, pred``: unrated movies scored by summed similarity.
 
     Each liked movie of a user (counted once) contributes the score of every
-    qualifying pair it forms.  The ratings are shuffled once, by user; the
-    per-(user, movie) flags, the candidate sums, the exclusion of rated movies
-    and the per-user top ``k`` all run inside that partitioning.  The
+    qualifying pair it forms.  The ratings are reduced to distinct (user, movie)
+    flags, which are shuffled by user; the candidate sums, the exclusion of
+    rated movies and the per-user top ``k`` all run inside that partitioning.  The
     qualifying pairs are broadcast when their row count, measured on the
     written pair table, is within ``BROADCAST_EDGE_ROWS``.
     """
@@ -206,8 +206,12 @@ def recommendations(ratings: DataFrame, k: int = S.TOP_K, sims: DataFrame | None
     if edges.count() <= BROADCAST_EDGE_ROWS:
         edges = F.broadcast(edges)
     keyed = (ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-             .select("user_id", "movie_id", "rating").repartition("user_id"))
-    seen = keyed.groupBy("user_id", "movie_id").agg(F.max(F.col("rating") > 3).alias("liked"))
+             .select("user_id", "movie_id", "rating"))
+    # Repeats collapse map-side while rows are spread by (user, movie); only the
+    # compact (user, movie) table, at most one row per catalogued movie per user,
+    # is then shuffled by user.
+    seen = (keyed.groupBy("user_id", "movie_id").agg(F.max(F.col("rating") > 3).alias("liked"))
+            .repartition("user_id"))
     cand = (seen.where(F.col("liked")).select("user_id", F.col("movie_id").alias("src"))
             .join(edges, "src").select("user_id", "movie_id", "score", F.lit(False).alias("rated")))
     both = cand.unionByName(seen.select("user_id", "movie_id", F.lit(None).cast("double").alias("score"),
