@@ -52,7 +52,9 @@ def new_pair_sums(new: DataFrame, history: DataFrame | None) -> DataFrame:
                                            F.col("rating2").alias("y"))
     pairs = within
     if history is not None:
-        crossed = salted_join(new, history, "user_id", F.col("p.movie_id") != F.col("b.movie_id"))
+        # The history is the large side: it is probed and salted by its own per-user
+        # counts, and a heavy user's few new rows are replicated per salt.
+        crossed = salted_join(history, new, "user_id", F.col("p.movie_id") != F.col("b.movie_id"))
         p_first = F.col("p_movie_id") < F.col("b_movie_id")
         pairs = pairs.unionByName(crossed.select(
             F.least("p_movie_id", "b_movie_id").alias("movie1"),
