@@ -56,30 +56,37 @@ UNION ALL SELECT 'per_movie', movie_id, count(*) FROM t GROUP BY movie_id
 
 
 def distinct_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (user, movie, rating) triples of rows with a user."""
     return R.distinct_ratings(tables.ratings(spark, data_dir))
 
 
 def rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw row count and distinct triple count, in one row."""
     return R.rating_totals(tables.ratings(spark, data_dir))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct triples per rating value."""
     return R.rating_histogram(tables.ratings(spark, data_dir))
 
 
 def raw_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rating rows per rating value."""
     return R.raw_rating_histogram(tables.ratings(spark, data_dir))
 
 
 def ratings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct triples per user, largest first."""
     return R.ratings_per_user(tables.ratings(spark, data_dir))
 
 
 def ratings_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct triples per movie id, largest first, NULL id last."""
     return R.ratings_per_movie(tables.ratings(spark, data_dir))
 
 
 def drop_null_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows that have a user, columns unchanged."""
     return R.drop_null_users(tables.ratings(spark, data_dir))
 
 
@@ -94,6 +101,7 @@ def write_split(split_triples: DataFrame, out_dir: str) -> tuple[str, str]:
 
 
 def read_split(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The written train and test tables as one labelled table."""
     return (spark.read.parquet(out_dir)
             .select("user_id", "movie_id", "rating", F.col("split").cast("string").alias("split")))
 
@@ -107,10 +115,12 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct triples in the train and in the test split."""
     return R.split_sizes(R.train_test_split(R.distinct_ratings(tables.ratings(spark, data_dir))))
 
 
 def split_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct triples per (split, rating)."""
     return R.split_rating_histogram(
         R.train_test_split(R.distinct_ratings(tables.ratings(spark, data_dir))))
 

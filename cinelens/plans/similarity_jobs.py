@@ -35,6 +35,7 @@ TITLES_SQL = "SELECT movie_id, max(title) AS title FROM movie_titles GROUP BY mo
 
 
 def pair_scores_sql(rows_sql: str) -> str:
+    """SQL of the pair scores over a query of (user_id, movie_id, rating) rows."""
     return PAIR_SCORES_TEMPLATE.format(sums=PAIR_SUMS_TEMPLATE.format(rows=rows_sql))
 
 
@@ -42,6 +43,7 @@ ITEM_SIMILARITY_SQL = pair_scores_sql(LIKED_ROWS_SQL)
 
 
 def neighbours_sql(pairs_sql: str, target: int = TARGET) -> str:
+    """SQL of the target's partners over a pair-score query."""
     return f"""
   SELECT CASE WHEN movie1 = {target} THEN movie2 ELSE movie1 END AS movie_id, score, num_pairs
   FROM ({pairs_sql}) WHERE movie1 = {target} OR movie2 = {target}
@@ -49,6 +51,7 @@ def neighbours_sql(pairs_sql: str, target: int = TARGET) -> str:
 
 
 def top_similar_sql(pairs_sql: str, target: int = TARGET) -> str:
+    """SQL of the target's ten best qualifying partners, with titles."""
     return f"""
   SELECT n.movie_id, t.title, n.score, n.num_pairs
   FROM ({neighbours_sql(pairs_sql, target)}) n LEFT JOIN ({TITLES_SQL}) t ON n.movie_id = t.movie_id
@@ -92,6 +95,7 @@ WHERE rank <= 10
 
 
 def top_neighbours_sql(pairs_sql: str) -> str:
+    """SQL of every movie's ten best qualifying partners."""
     qualifying = f"SELECT * FROM ({pairs_sql}) WHERE score > 0.97 AND num_pairs > 50"
     return f"WITH q AS ({qualifying}) " + TOP_NEIGHBOURS_TEMPLATE
 
@@ -129,29 +133,35 @@ def similar_to(ratings: DataFrame, movies: DataFrame, movie_id: int = TARGET,
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies most similar to movie 1 over raw liked co-ratings, with titles."""
     return similar_to(tables.ratings(spark, data_dir), tables.movies(spark, data_dir))
 
 
 def similar_movies_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies most similar to movie 1 over distinct rating triples, with titles."""
     triples = R.distinct_ratings(tables.ratings(spark, data_dir))
     return similar_to(triples, tables.movies(spark, data_dir))
 
 
 def similar_movies_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies most similar to movie 1 over the train split, with titles."""
     triples = R.train_test_split(R.distinct_ratings(tables.ratings(spark, data_dir)))
     train = triples.where(F.col("split") == "train").drop("split")
     return similar_to(train, tables.movies(spark, data_dir))
 
 
 def movie_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every movie with liked co-ratings with movie 1, with score and support, unthresholded."""
     return S.neighbour_sums(tables.ratings(spark, data_dir), TARGET)
 
 
 def liked_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows rated strictly above 3."""
     return S.liked_ratings(tables.ratings(spark, data_dir))
 
 
 def co_rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of one user's rating rows for two movies, smaller movie first."""
     return S.co_rating_pairs(tables.ratings(spark, data_dir))
 
 

@@ -39,34 +39,41 @@ def _out(spark: SparkSession, name: str) -> str:
 
 
 def streaming_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows per rating value, kept current over the streamed ratings."""
     return J.stream_rating_histogram(spark, table_path(data_dir, "movie_ratings"),
                                      _out(spark, "streaming_rating_histogram"))
 
 
 def streaming_movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows per movie, kept current over the streamed ratings."""
     return J.stream_movie_popularity(spark, table_path(data_dir, "movie_ratings"),
                                      _out(spark, "streaming_movie_popularity"))
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word frequencies, kept current over streamed book lines."""
     return J.stream_word_count(spark, table_path(data_dir, "book_lines"), _out(spark, "streaming_word_count"))
 
 
 def streaming_station_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest TMIN per station, kept current over streamed readings."""
     return J.stream_station_minimum(spark, table_path(data_dir, "station_readings"),
                                     _out(spark, "streaming_station_minimum"))
 
 
 def streaming_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact spend per customer, kept current over streamed purchase lines."""
     return J.stream_customer_spend(spark, table_path(data_dir, "customer_orders"),
                                    _out(spark, "streaming_customer_spend"))
 
 
 def streaming_ratings_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and liked rows per UTC day of rating time, late rows in their own day."""
     return J.stream_ratings_per_day(spark, table_path(data_dir, "movie_ratings"),
                                     _out(spark, "streaming_ratings_per_day"))
 
 
 def streaming_similarity_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-pairs similarity table, kept current as ratings stream in."""
     return stream_similarity_update(spark, table_path(data_dir, "movie_ratings"),
                                     _out(spark, "streaming_similarity_update"))

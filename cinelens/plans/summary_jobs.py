@@ -26,24 +26,30 @@ FROM ({TOTAL_SPEND_BY_CUSTOMER_SQL}) WHERE total_spend IS NOT NULL
 
 
 def friends_up_to_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People aged 18 or younger: id, name and age."""
     return U.people_up_to_age(tables.load_table(spark, data_dir, "friend_profiles"))
 
 
 def avg_friends_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean friend count per age (NULL age a group)."""
     return U.avg_friends_by_age(tables.load_table(spark, data_dir, "friend_profiles"))
 
 
 def readings_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather rows whose measure is exactly 'TMIN'."""
     return U.readings_of(tables.load_table(spark, data_dir, "station_readings"))
 
 
 def min_temperature_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest TMIN value per station, in tenths of a degree."""
     return U.min_temperature(tables.load_table(spark, data_dir, "station_readings"))
 
 
 def total_spend_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact two-decimal spend per customer."""
     return U.total_spend(tables.load_table(spark, data_dir, "customer_orders"))
 
 
 def customer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers ranked by total spend, largest first, ties by id."""
     return U.spend_ranking(tables.load_table(spark, data_dir, "customer_orders"))

@@ -28,17 +28,21 @@ def _book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per ASCII word occurrence in the book text."""
     return T.tokenize(_book(spark, data_dir))
 
 
 def book_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of every ASCII word, case kept."""
     return T.word_count(_book(spark, data_dir))
 
 
 def book_word_count_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of every word of Unicode letters, digits and underscore."""
     return T.word_count(_book(spark, data_dir), T.UNICODE_WORD)
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks 1..100 of lower-cased ASCII words by frequency."""
     from pyspark.sql import functions as F
     return T.top_words(_book(spark, data_dir), 100).select(F.col("rank").cast("int").alias("rank"), "word", "n")
