@@ -1,54 +1,70 @@
 """Result tables that streaming queries keep current, exactly once per micro-batch.
 
-A ``KeyedResultTable`` stores immutable Parquet versions plus a ``_STATE`` file
-naming the live version and the last committed batch id.  Each micro-batch
-brings the new values of the keys it changed; they replace the old rows of
-those keys in a new version, and the state file is swapped atomically after
-the version is complete.  A batch id at or below the committed one is skipped,
-so a micro-batch replayed after a restart is not applied twice.
+A ``KeyedResultTable`` is an append-only changelog: each micro-batch appends
+the new values of the keys it changed, tagged with its batch id, as one
+immutable Parquet folder.  Reading takes, per key, the values of the latest
+batch (``max_by`` per value column, a hash aggregate combined map-side), so a
+batch costs a write proportional to the keys it changed, not to the whole
+table.  Every ``compact_every`` batches the parts are folded into a new base.
+
+The ``_STATE`` file names the committed folders and the last batch id; it is
+replaced atomically after a batch's folder is complete.  A batch id at or
+below the committed one is skipped, so a micro-batch replayed after a restart
+is not applied twice, and an attempt cut short leaves only a folder that no
+state names.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelens.sources import storage
 
+BATCH = "_batch"
+
 
 class KeyedResultTable:
-    def __init__(self, spark: SparkSession, table_dir: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, table_dir: str, keys: list[str], compact_every: int = 16):
         self.spark = spark
         self.table_dir = table_dir.rstrip("/")
         self.keys = keys
+        self.compact_every = compact_every
 
     def _state(self) -> dict:
         text = storage.read_text_file(self.spark, f"{self.table_dir}/_STATE")
-        return json.loads(text) if text else {"version": None, "batch_id": -1}
+        return json.loads(text) if text else {"batch_id": -1, "parts": []}
 
     def committed_batch(self) -> int:
         return int(self._state()["batch_id"])
 
+    def _latest(self, paths: list[str]) -> DataFrame | None:
+        if not paths:
+            return None
+        log = self.spark.read.parquet(*paths)
+        values = [c for c in log.columns if c not in self.keys and c != BATCH]
+        return (log.groupBy(*self.keys)
+                .agg(*[F.max_by(c, BATCH).alias(c) for c in values], F.max(BATCH).alias(BATCH)))
+
     def read(self) -> DataFrame | None:
-        version = self._state()["version"]
-        return self.spark.read.parquet(f"{self.table_dir}/{version}") if version else None
+        latest = self._latest(self._state()["parts"])
+        return None if latest is None else latest.drop(BATCH)
 
     def replace_keys(self, updates: DataFrame, batch_id: int) -> None:
-        """Replace the rows of the keys in ``updates`` (NULL keys match NULL keys)."""
+        """Record the new values of the keys in ``updates`` (NULL is a key like any other)."""
         state = self._state()
         if batch_id <= int(state["batch_id"]):
             return
-        current = self.read()
-        if current is None:
-            merged = updates
-        else:
-            cond = reduce(lambda a, b: a & b,
-                          [current[k].eqNullSafe(updates[k]) for k in self.keys])
-            merged = current.join(updates, cond, "left_anti").unionByName(updates)
-        version = f"v-{batch_id:09d}-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(f"{self.table_dir}/{version}")
+        attempt = uuid.uuid4().hex
+        part = f"{self.table_dir}/parts/b-{batch_id:09d}-{attempt}"
+        updates.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(part)
+        parts = state["parts"] + [part]
+        if len(parts) > self.compact_every:
+            base = f"{self.table_dir}/base/c-{batch_id:09d}-{attempt}"
+            self._latest(parts).write.mode("errorifexists").parquet(base)
+            parts = [base]
         storage.write_text_file(self.spark, f"{self.table_dir}/_STATE",
-                                json.dumps({"version": version, "batch_id": batch_id}))
+                                json.dumps({"batch_id": batch_id, "parts": parts}))

@@ -60,3 +60,16 @@ def test_refresh_resumes_after_a_failed_step(spark, small_dir, monkeypatch):
     again = refresh.refresh_run(spark, ratings, base, "night-1")
     assert _rows(again) == _rows(resumed)
     assert store.merged_batches() == ["night-1"]
+
+
+def test_changelog_result_table_compacts_and_skips_replays(spark):
+    from cinelens.streaming.results import KeyedResultTable
+    table = KeyedResultTable(spark, tempfile.mkdtemp(prefix="result-"), ["k"], compact_every=2)
+    schema = "k int, n bigint"
+    batches = [[(1, 1), (None, 5)], [(2, 1)], [(1, 3)], [(None, 6), (3, None)], [(2, 2)]]
+    for i, rows in enumerate(batches):
+        table.replace_keys(spark.createDataFrame(rows, schema), i)
+    table.replace_keys(spark.createDataFrame([(1, 100)], schema), 2)  # a replayed batch id
+    got = sorted((tuple(r) for r in table.read().collect()), key=repr)
+    assert got == sorted([(1, 3), (2, 2), (None, 6), (3, None)], key=repr)
+    assert table.committed_batch() == 4
