@@ -13,26 +13,32 @@ from cinelens.sources import tables
 
 
 class CurrentRatings:
-    """A keyed current-ratings table stored as immutable versions in ``table_dir``.
-
-    ``_STATE`` records the live version and the ids of merged batches; it is
-    replaced atomically after a new version is fully written.  A batch id seen
+    """A keyed current-ratings table stored in ``table_dir`` as immutable parts.
+
+    A merge appends the batch's own winners per key as one part, so it costs a
+    write proportional to the batch, not to the table.  Because the winner is
+    a maximum (associative, commutative, idempotent), the table is the winner
+    per key over all parts; every ``compact_every`` merges the parts are
+    reduced into one.  ``_STATE`` lists the committed parts and merged batch
+    ids and is replaced atomically once a part is complete.  A batch id seen
     before is skipped, so re-running a batch or resuming after a stop neither
-    loses nor double-applies rows (and a repeated merge would be harmless
-    anyway, because the merge is idempotent).
+    loses nor double-applies rows (a repeated merge would be harmless anyway).
     """
 
-    def __init__(self, spark: SparkSession, table_dir: str):
+    def __init__(self, spark: SparkSession, table_dir: str, compact_every: int = 8):
         self.spark = spark
         self.table_dir = table_dir.rstrip("/")
+        self.compact_every = compact_every
 
     def _state(self) -> dict:
         text = storage.read_text_file(self.spark, f"{self.table_dir}/_STATE")
-        return json.loads(text) if text else {"version": None, "batches": []}
+        return json.loads(text) if text else {"parts": [], "batches": []}
+
+    def _reduce(self, parts: list[str]) -> DataFrame | None:
+        return merge(None, self.spark.read.parquet(*parts)) if parts else None
 
     def table(self) -> DataFrame | None:
-        version = self._state()["version"]
-        return self.spark.read.parquet(f"{self.table_dir}/{version}") if version else None
+        return self._reduce(self._state()["parts"])
 
     def merged_batches(self) -> list[str]:
         return list(self._state()["batches"])
@@ -42,12 +48,18 @@ class CurrentRatings:
         state = self._state()
         if batch_id in state["batches"]:
             return False
-        # A fresh version folder per attempt: an attempt cut short leaves an
-        # orphan folder that no state file names, and nothing is overwritten.
-        version = f"v-{len(state['batches']):06d}-{uuid.uuid4().hex}"
-        merge(self.table(), batch).write.mode("errorifexists").parquet(f"{self.table_dir}/{version}")
-        state = {"version": version, "batches": state["batches"] + [batch_id]}
-        storage.write_text_file(self.spark, f"{self.table_dir}/_STATE", json.dumps(state))
+        # A fresh folder per attempt: an attempt cut short leaves an orphan
+        # folder that no state file names, and nothing is overwritten.
+        attempt = f"{len(state['batches']):06d}-{uuid.uuid4().hex}"
+        part = f"{self.table_dir}/parts/p-{attempt}"
+        merge(None, batch).write.mode("errorifexists").parquet(part)
+        parts = state["parts"] + [part]
+        if len(parts) > self.compact_every:
+            base = f"{self.table_dir}/base/c-{attempt}"
+            self._reduce(parts).write.mode("errorifexists").parquet(base)
+            parts = [base]
+        storage.write_text_file(self.spark, f"{self.table_dir}/_STATE",
+                                json.dumps({"parts": parts, "batches": state["batches"] + [batch_id]}))
         return True
 
 

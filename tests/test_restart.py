@@ -73,3 +73,12 @@ def test_changelog_result_table_compacts_and_skips_replays(spark):
     got = sorted((tuple(r) for r in table.read().collect()), key=repr)
     assert got == sorted([(1, 3), (2, 2), (None, 6), (3, None)], key=repr)
     assert table.committed_batch() == 4
+
+
+def test_current_ratings_compaction_keeps_the_winners(spark, small_dir):
+    ratings = tables.ratings(spark, small_dir)
+    store = CurrentRatings(spark, tempfile.mkdtemp(prefix="current-"), compact_every=2)
+    for i in range(5):
+        store.merge_batch(ratings.where(F.pmod(F.xxhash64(*ratings.columns), F.lit(5)) == i), f"b{i}")
+    assert len(store._state()["parts"]) <= 3
+    assert _rows(store.table()) == _rows(UP.merge(None, ratings))
