@@ -35,7 +35,12 @@ class CurrentRatings:
         return json.loads(text) if text else {"parts": [], "batches": []}
 
     def _reduce(self, parts: list[str]) -> DataFrame | None:
-        return merge(None, self.spark.read.parquet(*parts)) if parts else None
+        if not parts:
+            return None
+        if len(parts) == 1:
+            # A part (or a compacted base) already holds one winner per key.
+            return self.spark.read.parquet(parts[0])
+        return merge(None, self.spark.read.parquet(*parts))
 
     def table(self) -> DataFrame | None:
         return self._reduce(self._state()["parts"])
