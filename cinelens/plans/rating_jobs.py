@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from cinelens.operators import ratings as R
 from cinelens.sources import storage
 from cinelens.sources import tables
-from cinelens.sources.readers import conform
 from cinelens.sources.schemas import RATINGS
 
 TRIPLES_SQL = """
@@ -144,5 +143,5 @@ def rating_profile_from(spark: SparkSession, ratings: DataFrame, out_dir: str) -
 
 def rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating profile job: declared-schema ratings in, split tables and counts out."""
-    ratings = conform(tables.ratings(spark, data_dir), RATINGS)
+    ratings = tables.declared(spark, data_dir, "movie_ratings", RATINGS)
     return rating_profile_from(spark, ratings, storage.job_dir(spark, "rating_profile"))

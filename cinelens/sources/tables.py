@@ -22,5 +22,10 @@ def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "movie_ratings")
 
 
+def declared(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """A table read under a declared schema: columns are resolved by name, never inferred."""
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+
+
 def movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "movie_titles")
