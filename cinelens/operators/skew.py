@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 4096
 # Largest heavy-key table sent whole to every task.
-BROADCAST_KEYS = 1_000_000
+BROADCAST_KEYS = 100_000
 
 
 def key_salts(probe: DataFrame, key: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:

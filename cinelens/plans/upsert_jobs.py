@@ -19,8 +19,8 @@ class CurrentRatings:
     write proportional to the batch, not to the table.  Because the winner is
     a maximum (associative, commutative, idempotent), the table is the winner
     per key over all parts; every ``compact_every`` merges the parts are
-    reduced into one.  ``_STATE`` lists the committed parts and merged batch
-    ids and is replaced atomically once a part is complete.  A batch id seen
+    reduced into one.  Numbered ``_STATE`` files list the committed parts and merged batch
+    ids; a new one is created atomically once a part is complete.  A batch id seen
     before is skipped, so re-running a batch or resuming after a stop neither
     loses nor double-applies rows (a repeated merge would be harmless anyway).
     """
@@ -31,7 +31,7 @@ class CurrentRatings:
         self.compact_every = compact_every
 
     def _state(self) -> dict:
-        text = storage.read_text_file(self.spark, f"{self.table_dir}/_STATE")
+        text = storage.read_pointer(self.spark, self.table_dir, "_STATE")
         return json.loads(text) if text else {"parts": [], "batches": []}
 
     def _reduce(self, parts: list[str]) -> DataFrame | None:
@@ -63,7 +63,7 @@ class CurrentRatings:
             base = f"{self.table_dir}/base/c-{attempt}"
             self._reduce(parts).write.mode("errorifexists").parquet(base)
             parts = [base]
-        storage.write_text_file(self.spark, f"{self.table_dir}/_STATE",
+        storage.write_pointer(self.spark, self.table_dir, "_STATE",
                                 json.dumps({"parts": parts, "batches": state["batches"] + [batch_id]}))
         return True
 

@@ -6,11 +6,12 @@ setting is absent and Spark runs in local mode, a fresh local folder is taken;
 on a cluster an absent setting is an error, because a machine-local folder
 would not survive the loss of an executor.
 
-A published table is a folder of immutable versions ``v-<n>`` plus a
-``_CURRENT`` file naming the live one.  A new version is fully written (Spark's
-commit protocol makes the folder appear only when all tasks succeeded) before
-the pointer is swapped with a file-system rename, so readers see the old or the
-new table, never a half-written one.
+A published table is a folder of immutable versions plus numbered
+``_CURRENT-<n>`` pointer files; the highest names the live version.  A new
+version is fully written (Spark's commit protocol makes the folder appear only
+when all tasks succeeded) before its pointer file is created with a
+file-system rename, so readers see the old or the new table, never a
+half-written one, and nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -51,15 +52,17 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file atomically: write a temporary sibling, then rename over."""
+    """Create a small file atomically: write a temporary sibling, then rename it into place.
+
+    The target must not exist yet; nothing is overwritten or deleted.
+    """
     fs, hpath, jvm = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    if not fs.rename(tmp, hpath):
+        raise RuntimeError(f"could not create {path}: it exists already")
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
@@ -77,6 +80,36 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def _pointer_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
+    fs, _, jvm = _fs(spark, folder)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}-*"))
+    numbers = []
+    for status in found or []:
+        suffix = status.getPath().getName()[len(name) + 1:]
+        if suffix.isdigit():
+            numbers.append(int(suffix))
+    return sorted(numbers)
+
+
+def write_pointer(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Record a new value of the pointer ``name`` in ``folder`` as the next numbered file.
+
+    Readers take the highest number, so switching to the new value is the
+    atomic creation of one file; earlier values stay as they were.
+    """
+    numbers = _pointer_numbers(spark, folder, name)
+    following = (numbers[-1] + 1) if numbers else 0
+    write_text_file(spark, f"{folder}/{name}-{following:012d}", text)
+
+
+def read_pointer(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The latest value of the pointer ``name`` in ``folder``, or None."""
+    numbers = _pointer_numbers(spark, folder, name)
+    if not numbers:
+        return None
+    return read_text_file(spark, f"{folder}/{name}-{numbers[-1]:012d}")
+
+
 def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of ``table_dir`` and make it current; returns its path."""
     spark = df.sparkSession
@@ -86,13 +119,13 @@ def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    write_text_file(spark, f"{table_dir}/_CURRENT", version)
+    write_pointer(spark, table_dir, "_CURRENT", version)
     return path
 
 
 def current(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the live version of ``table_dir``, or None if nothing was published."""
-    version = read_text_file(spark, f"{table_dir}/_CURRENT")
+    version = read_pointer(spark, table_dir, "_CURRENT")
     return f"{table_dir}/{version.strip()}" if version else None
 
 

@@ -7,8 +7,8 @@ batch (``max_by`` per value column, a hash aggregate combined map-side), so a
 batch costs a write proportional to the keys it changed, not to the whole
 table.  Every ``compact_every`` batches the parts are folded into a new base.
 
-The ``_STATE`` file names the committed folders and the last batch id; it is
-replaced atomically after a batch's folder is complete.  A batch id at or
+Numbered ``_STATE`` files name the committed folders and the last batch id;
+a new one is created atomically after a batch's folder is complete.  A batch id at or
 below the committed one is skipped, so a micro-batch replayed after a restart
 is not applied twice, and an attempt cut short leaves only a folder that no
 state names.
@@ -35,7 +35,7 @@ class KeyedResultTable:
         self.compact_every = compact_every
 
     def _state(self) -> dict:
-        text = storage.read_text_file(self.spark, f"{self.table_dir}/_STATE")
+        text = storage.read_pointer(self.spark, self.table_dir, "_STATE")
         return json.loads(text) if text else {"batch_id": -1, "parts": []}
 
     def committed_batch(self) -> int:
@@ -66,5 +66,5 @@ class KeyedResultTable:
             base = f"{self.table_dir}/base/c-{batch_id:09d}-{attempt}"
             self._latest(parts).write.mode("errorifexists").parquet(base)
             parts = [base]
-        storage.write_text_file(self.spark, f"{self.table_dir}/_STATE",
+        storage.write_pointer(self.spark, self.table_dir, "_STATE",
                                 json.dumps({"batch_id": batch_id, "parts": parts}))

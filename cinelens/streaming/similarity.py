@@ -9,8 +9,8 @@ per movie pair into one new delta.  Sums add, so the pair table is the sum of
 the deltas, and the scores are computed from it on read.  Deltas are compacted
 into one table every ``compact_every`` batches.
 
-The ``_STATE`` file lists the committed history and delta folders and the last
-batch id, and is swapped atomically after a batch's folders are complete; a
+Numbered ``_STATE`` files list the committed history and delta folders and the
+last batch id; a new one is created atomically after a batch's folders are complete; a
 replayed batch id is skipped, so a restart neither loses nor double-counts
 pairs.
 """
@@ -71,7 +71,7 @@ class SimilarityState:
         self.compact_every = compact_every
 
     def _state(self) -> dict:
-        text = storage.read_text_file(self.spark, f"{self.dir}/_STATE")
+        text = storage.read_pointer(self.spark, self.dir, "_STATE")
         return json.loads(text) if text else {"batch_id": -1, "history": [], "deltas": []}
 
     def _read(self, paths: list[str]) -> DataFrame | None:
@@ -105,7 +105,7 @@ class SimilarityState:
             compact_path = f"{self.dir}/deltas/c-{batch_id:09d}-{attempt}"
             self.pair_sums({"deltas": deltas}).write.mode("errorifexists").parquet(compact_path)
             deltas = [compact_path]
-        storage.write_text_file(self.spark, f"{self.dir}/_STATE", json.dumps(
+        storage.write_pointer(self.spark, self.dir, "_STATE", json.dumps(
             {"batch_id": batch_id, "history": state["history"] + [new_path], "deltas": deltas}))
 
 
