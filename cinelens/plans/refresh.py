@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelens.operators import validation as V
 from cinelens.sources import storage
 from cinelens.plans.rating_jobs import rating_profile_from
-from cinelens.plans.similarity_jobs import neighbour_table, pair_scores_sql, top_neighbours_sql
+from cinelens.plans.similarity_jobs import keyed_by_movie, neighbour_table, pair_scores_sql, top_neighbours_sql
 from cinelens.plans.upsert_jobs import RATING_TIME_SQL, CurrentRatings
 from cinelens.sources import tables
 
@@ -56,7 +56,7 @@ def refresh_run(spark: SparkSession, new_ratings: DataFrame, base_dir: str, run_
     _run_step(spark, run_dir, "merge", merge)
     current = store.table()
     _run_step(spark, run_dir, "neighbours",
-              lambda out: storage.publish(neighbour_table(current), neighbours_dir))
+              lambda out: storage.publish(keyed_by_movie(neighbour_table(current)), neighbours_dir))
     _run_step(spark, run_dir, "profile", lambda out: rating_profile_from(spark, current, out))
     return storage.read_current(spark, neighbours_dir)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelens.operators import catalog as C
@@ -187,9 +187,15 @@ def neighbour_table(ratings: DataFrame, k: int = S.TOP_K) -> DataFrame:
     return S.top_neighbours(S.qualifying(S.item_similarity(ratings)), k)
 
 
+def keyed_by_movie(table: DataFrame) -> DataFrame:
+    """Rows sorted by movie within each file (the window already grouped them by
+    movie), so Parquet min/max statistics let a lookup of one movie skip row groups."""
+    return table.sortWithinPartitions("movie_id", "rank")
+
+
 def similar_movies_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The neighbour table keyed by movie, written partitioned for lookups and read back."""
-    table = neighbour_table(tables.ratings(spark, data_dir))
+    """The neighbour table keyed by movie, written for lookups and read back."""
+    table = keyed_by_movie(neighbour_table(tables.ratings(spark, data_dir)))
     path = storage.publish(table, storage.job_dir(spark, "similar_movies_all", "neighbours"))
     return spark.read.parquet(path).select("movie_id", "rank", "neighbour_id", "score", "num_pairs")
 
@@ -229,7 +235,6 @@ def recommendations(ratings: DataFrame, k: int = S.TOP_K, sims: DataFrame | None
     preds = (both.groupBy("user_id", "movie_id")
              .agg(F.sum("score").alias("pred"), F.max("rated").alias("rated"))
              .where(~F.col("rated") & F.col("pred").isNotNull()))
-    from pyspark.sql import Window
     w = Window.partitionBy("user_id").orderBy(F.desc("pred"), F.asc("movie_id"))
     return (preds.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("user_id", "rank", "movie_id", "pred"))
@@ -254,6 +259,6 @@ def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's ten best partners from sampled co-ratings (estimated score and support)."""
     sims = S.approx_item_similarity(tables.ratings(spark, data_dir))
-    table = S.top_neighbours(S.qualifying(sims))
+    table = keyed_by_movie(S.top_neighbours(S.qualifying(sims)))
     path = storage.publish(table, storage.job_dir(spark, "approx_similar_movies", "neighbours"))
     return spark.read.parquet(path).select("movie_id", "rank", "neighbour_id", "score", "num_pairs")
