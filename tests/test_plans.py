@@ -65,3 +65,15 @@ def test_top_k_uses_take_ordered(spark, small_dir):
 def test_top_k_titles_read_only_the_chosen_ids(spark, small_dir):
     text = plan_text(catalog_jobs.most_popular_movie(spark, small_dir))
     assert "LeftSemi" in text and "movie_ratings" not in text
+
+
+def test_recommendations_stay_partitioned_by_user(spark, small_dir):
+    from cinelens.plans.similarity_jobs import recommendations
+    ratings = tables.ratings(spark, small_dir)
+    text = plan_text(recommendations(ratings, sims=S.item_similarity(ratings)))
+    tree = text.split("\n\n")[0]
+    lines = [line for line in tree.splitlines() if line.strip()]
+    union_at = next(i for i, line in enumerate(lines) if "Union" in line)
+    above = lines[:union_at]
+    assert not any("Exchange" in line for line in above), "\n".join(above)
+    assert "WindowGroupLimit" in text

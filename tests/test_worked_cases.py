@@ -191,3 +191,11 @@ def test_split_is_disjoint_exhaustive_and_partition_independent(spark, sf_dir):
     assert a.select(cols).exceptAll(b.select(cols)).count() == 0
     assert a.count() == R.distinct_ratings(r).count()
     assert set(x.split for x in a.select("split").distinct().collect()) == {"train", "test"}
+
+
+def test_histograms_sum_to_totals(spark, sf_dir):
+    r = spark.read.parquet(f"{sf_dir}/movie_ratings.parquet")
+    totals = R.rating_totals(r).first()
+    assert sum(x.n for x in R.rating_histogram(r).collect()) == totals.n_distinct
+    assert sum(x.n for x in R.raw_rating_histogram(r).collect()) == totals.n_total
+    assert sum(x.n for x in R.split_sizes(R.train_test_split(R.distinct_ratings(r))).collect()) == totals.n_distinct
