@@ -1,2 +1,19 @@
 """Jobs: functions of ``(spark, data_dir)`` that read the Parquet tables of a folder
 and return a DataFrame, composing the operators of :mod:`cinelens.operators`."""
+
+import inspect
+from collections.abc import Callable
+
+
+def jobs() -> dict[str, Callable]:
+    """Every job of the plan modules by name: the public functions taking ``(spark, data_dir)``."""
+    from cinelens.plans import (approx_jobs, catalog_jobs, graph_jobs, model_jobs, quality_jobs, rating_jobs,
+                                refresh, similarity_jobs, streaming_jobs, summary_jobs, text_jobs, upsert_jobs)
+    found = {}
+    for module in (approx_jobs, catalog_jobs, graph_jobs, model_jobs, quality_jobs, rating_jobs, refresh,
+                   similarity_jobs, streaming_jobs, summary_jobs, text_jobs, upsert_jobs):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ == module.__name__ and not name.startswith("_") \
+                    and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+                found[name] = fn
+    return found
