@@ -56,25 +56,46 @@ def pair_products(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"xx": x * x, "yy": y * y, "xy": x * y})
 
 
-def _pair_sums(pairs: DataFrame) -> DataFrame:
-    return (pair_products(pairs).groupBy("movie1", "movie2")
-            .agg(F.sum("xy").alias("sxy"), F.sum("xx").alias("sxx"), F.sum("yy").alias("syy"),
-                 F.count(F.lit(1)).alias("num_pairs")))
-
-
 def _scored(sums: DataFrame) -> DataFrame:
     return sums.select("movie1", "movie2",
                        cosine(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"),
                        F.col("num_pairs").cast("bigint").alias("num_pairs"))
 
 
+def weighted_triples(rows: DataFrame) -> DataFrame:
+    """``user_id, movie_id, rating, w``: pairable rows collapsed to triples with their multiplicity.
+
+    Identical rows form identical pairs, so pairing triples and weighting each
+    pair by ``w1 * w2`` gives the same sums as pairing the raw rows.  The
+    collapse is a partial aggregate shuffled by the triple, which spreads a
+    heavy user's rows over many tasks and removes repeats before the quadratic
+    pairing.
+    """
+    return (_pairable(rows).groupBy("user_id", "movie_id", "rating")
+            .agg(F.count(F.lit(1)).alias("w")))
+
+
+def _weighted_sums(x, y, w) -> list:
+    return [F.sum(w * x * y).alias("sxy"), F.sum(w * x * x).alias("sxx"), F.sum(w * y * y).alias("syy"),
+            F.sum(w).alias("num_pairs")]
+
+
 def item_similarity(ratings: DataFrame, above: int = LIKED_ABOVE, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Score and support of every movie pair with a liked co-rating.
 
     The liked filter runs before the self-join, so it reaches the scan and only
-    liked rows are paired.  The pair sums are a partial plus final aggregate.
+    liked rows are paired; repeated rows are paired once as weighted triples
+    (:func:`weighted_triples`).  The pair sums are a partial plus final
+    aggregate over exact 64-bit integers.
     """
-    return _scored(_pair_sums(co_rating_pairs(liked_ratings(ratings, above), chunk)))
+    triples = weighted_triples(liked_ratings(ratings, above))
+    joined = salted_join(triples, triples, "user_id", F.col("p.movie_id") < F.col("b.movie_id"), chunk)
+    x = F.col("p_rating").cast("bigint")
+    y = F.col("b_rating").cast("bigint")
+    w = F.col("p_w") * F.col("b_w")
+    sums = (joined.groupBy(F.col("p_movie_id").alias("movie1"), F.col("b_movie_id").alias("movie2"))
+            .agg(*_weighted_sums(x, y, w)))
+    return _scored(sums)
 
 
 def neighbour_sums(ratings: DataFrame, movie_id: int, above: int = LIKED_ABOVE,
@@ -85,17 +106,17 @@ def neighbour_sums(ratings: DataFrame, movie_id: int, above: int = LIKED_ABOVE,
     liked rows and grouped by the other movie, so pairs not involving the target
     are never formed.  The cosine is symmetric in its two sides, so the result
     equals filtering :func:`item_similarity` to pairs that contain the target.
+    Rows are paired as weighted triples, as there.
     """
-    liked = _pairable(liked_ratings(ratings, above))
+    liked = weighted_triples(liked_ratings(ratings, above))
     target = liked.where(F.col("movie_id") == F.lit(movie_id))
     others = liked.where(F.col("movie_id") != F.lit(movie_id))
     # Probe with the (large) other rows; the target rows per user are few and replicated.
     joined = salted_join(others, target, "user_id", None, chunk)
     x = F.col("b_rating").cast("bigint")
     y = F.col("p_rating").cast("bigint")
-    sums = (joined.groupBy(F.col("p_movie_id").alias("movie_id"))
-            .agg(F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"),
-                 F.count(F.lit(1)).alias("num_pairs")))
+    w = F.col("p_w") * F.col("b_w")
+    sums = joined.groupBy(F.col("p_movie_id").alias("movie_id")).agg(*_weighted_sums(x, y, w))
     return sums.select("movie_id", cosine(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"),
                        F.col("num_pairs").cast("bigint").alias("num_pairs"))
 
@@ -153,10 +174,11 @@ def approx_item_similarity(ratings: DataFrame, gamma: float = APPROX_GAMMA, abov
                            seed: int = 17, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Estimated score and support of movie pairs, forming only a sample of the co-ratings.
 
-    Each liked row of movie ``m`` is kept with probability
-    ``q_m = min(1, sqrt(gamma / n_m))`` (``n_m``: the movie's liked rows), decided
-    by a hash of the row so that reruns agree.  Pairs are formed among kept rows
-    only and weighted by ``1 / (q_a * q_b)``, which makes the weighted pair sums
+    Each liked (user, movie, rating) triple of movie ``m`` is kept with
+    probability ``q_m = min(1, sqrt(gamma / n_m))`` (``n_m``: the movie's liked
+    rows), decided by a hash of the triple so that reruns agree.  Pairs are
+    formed among kept triples only and weighted by their multiplicities over
+    ``q_a * q_b``, which makes the weighted pair sums
     unbiased (Horvitz-Thompson) estimates of the exact sums; the score is their
     ratio.  Movies with at most ``gamma`` liked rows are never thinned, so their
     pairs with each other are exact; the pairs of two popular movies, whose
@@ -164,13 +186,13 @@ def approx_item_similarity(ratings: DataFrame, gamma: float = APPROX_GAMMA, abov
     number of pairs a user contributes no longer grows with the popularity of
     the movies they rated.
     """
-    liked = _pairable(liked_ratings(ratings, above))
-    keep = (liked.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"))
+    triples = weighted_triples(liked_ratings(ratings, above))
+    keep = (triples.groupBy("movie_id").agg(F.sum("w").alias("_n"))
             .select("movie_id", F.least(F.lit(1.0), F.sqrt(F.lit(gamma) / F.col("_n"))).alias("q")))
-    kept = (liked.join(keep, "movie_id")
+    kept = (triples.join(keep, "movie_id")
             .where(_unit_hash("user_id", "movie_id", "rating", seed=seed) < F.col("q")))
     joined = salted_join(kept, kept, "user_id", F.col("p.movie_id") < F.col("b.movie_id"), chunk)
-    w = F.lit(1.0) / (F.col("p_q") * F.col("b_q"))
+    w = (F.col("p_w") * F.col("b_w")).cast("double") / (F.col("p_q") * F.col("b_q"))
     x = F.col("p_rating").cast("double")
     y = F.col("b_rating").cast("double")
     sums = (joined.groupBy(F.col("p_movie_id").alias("movie1"), F.col("b_movie_id").alias("movie2"))

@@ -1,7 +1,8 @@
 """Keep the all-pairs movie similarity current while new ratings stream in.
 
 Liked rows are the only rows that pair, so the state is (a) the liked rows seen
-so far, kept per micro-batch as append-only Parquet folders, and (b) the pair
+so far, as weighted (user, movie, rating) triples kept per micro-batch in
+append-only Parquet folders, and (b) the pair
 sums ``sxy, sxx, syy, num_pairs`` as a list of delta tables.  A micro-batch of
 new liked rows ``N`` adds the pairs of ``N`` with the history ``H`` of the same
 users (a salted join on the user) and the pairs within ``N``; both are summed
@@ -34,33 +35,36 @@ SUM_COLUMNS = ["sxy", "sxx", "syy", "num_pairs"]
 
 
 def _liked(rows: DataFrame) -> DataFrame:
-    return (S.liked_ratings(rows).where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-            .select("user_id", "movie_id", "rating"))
+    """Liked rows of a batch as weighted triples (identical rows pair identically)."""
+    return S.weighted_triples(S.liked_ratings(rows))
 
 
 def _sums(pairs: DataFrame) -> DataFrame:
     x = F.col("x").cast("bigint")
     y = F.col("y").cast("bigint")
+    w = F.col("w")
     return (pairs.groupBy("movie1", "movie2")
-            .agg(F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"),
-                 F.count(F.lit(1)).alias("num_pairs")))
+            .agg(F.sum(w * x * y).alias("sxy"), F.sum(w * x * x).alias("sxx"), F.sum(w * y * y).alias("syy"),
+                 F.sum(w).alias("num_pairs")))
 
 
 def new_pair_sums(new: DataFrame, history: DataFrame | None) -> DataFrame:
-    """Pair sums contributed by the new liked rows (with history and among themselves)."""
-    within = S.co_rating_pairs(new).select("movie1", "movie2", F.col("rating1").alias("x"),
-                                           F.col("rating2").alias("y"))
-    pairs = within
+    """Pair sums contributed by the new liked triples (with history and among themselves)."""
+    within = salted_join(new, new, "user_id", F.col("p.movie_id") < F.col("b.movie_id"))
+    pairs = within.select(F.col("p_movie_id").alias("movie1"), F.col("b_movie_id").alias("movie2"),
+                          F.col("p_rating").alias("x"), F.col("b_rating").alias("y"),
+                          (F.col("p_w") * F.col("b_w")).alias("w"))
     if history is not None:
         # The history is the large side: it is probed and salted by its own per-user
-        # counts, and a heavy user's few new rows are replicated per salt.
+        # counts, and a heavy user's few new triples are replicated per salt.
         crossed = salted_join(history, new, "user_id", F.col("p.movie_id") != F.col("b.movie_id"))
         p_first = F.col("p_movie_id") < F.col("b_movie_id")
         pairs = pairs.unionByName(crossed.select(
             F.least("p_movie_id", "b_movie_id").alias("movie1"),
             F.greatest("p_movie_id", "b_movie_id").alias("movie2"),
             F.when(p_first, F.col("p_rating")).otherwise(F.col("b_rating")).alias("x"),
-            F.when(p_first, F.col("b_rating")).otherwise(F.col("p_rating")).alias("y")))
+            F.when(p_first, F.col("b_rating")).otherwise(F.col("p_rating")).alias("y"),
+            (F.col("p_w") * F.col("b_w")).alias("w")))
     return _sums(pairs)
 
 
