@@ -88,8 +88,10 @@ def item_similarity(ratings: DataFrame, above: int = LIKED_ABOVE, chunk: int = D
     (:func:`weighted_triples`).  The pair sums are a partial plus final
     aggregate over exact 64-bit integers.
     """
-    triples = weighted_triples(liked_ratings(ratings, above))
-    joined = salted_join(triples, triples, "user_id", F.col("p.movie_id") < F.col("b.movie_id"), chunk)
+    liked = liked_ratings(ratings, above)
+    triples = weighted_triples(liked)
+    joined = salted_join(triples, triples, "user_id", F.col("p.movie_id") < F.col("b.movie_id"), chunk,
+                         upper=_pairable(liked))
     x = F.col("p_rating").cast("bigint")
     y = F.col("b_rating").cast("bigint")
     w = F.col("p_w") * F.col("b_w")
@@ -108,11 +110,13 @@ def neighbour_sums(ratings: DataFrame, movie_id: int, above: int = LIKED_ABOVE,
     equals filtering :func:`item_similarity` to pairs that contain the target.
     Rows are paired as weighted triples, as there.
     """
-    liked = weighted_triples(liked_ratings(ratings, above))
+    raw = _pairable(liked_ratings(ratings, above))
+    liked = weighted_triples(raw)
     target = liked.where(F.col("movie_id") == F.lit(movie_id))
     others = liked.where(F.col("movie_id") != F.lit(movie_id))
     # Probe with the (large) other rows; the target rows per user are few and replicated.
-    joined = salted_join(others, target, "user_id", None, chunk)
+    joined = salted_join(others, target, "user_id", None, chunk,
+                         upper=raw.where(F.col("movie_id") != F.lit(movie_id)))
     x = F.col("b_rating").cast("bigint")
     y = F.col("p_rating").cast("bigint")
     w = F.col("p_w") * F.col("b_w")
@@ -186,12 +190,14 @@ def approx_item_similarity(ratings: DataFrame, gamma: float = APPROX_GAMMA, abov
     number of pairs a user contributes no longer grows with the popularity of
     the movies they rated.
     """
-    triples = weighted_triples(liked_ratings(ratings, above))
+    liked = liked_ratings(ratings, above)
+    triples = weighted_triples(liked)
     keep = (triples.groupBy("movie_id").agg(F.sum("w").alias("_n"))
             .select("movie_id", F.least(F.lit(1.0), F.sqrt(F.lit(gamma) / F.col("_n"))).alias("q")))
     kept = (triples.join(keep, "movie_id")
             .where(_unit_hash("user_id", "movie_id", "rating", seed=seed) < F.col("q")))
-    joined = salted_join(kept, kept, "user_id", F.col("p.movie_id") < F.col("b.movie_id"), chunk)
+    joined = salted_join(kept, kept, "user_id", F.col("p.movie_id") < F.col("b.movie_id"), chunk,
+                         upper=_pairable(liked))
     w = (F.col("p_w") * F.col("b_w")).cast("double") / (F.col("p_q") * F.col("b_q"))
     x = F.col("p_rating").cast("double")
     y = F.col("b_rating").cast("double")

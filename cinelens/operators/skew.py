@@ -26,8 +26,24 @@ DEFAULT_CHUNK = 4096
 BROADCAST_KEYS = 100_000
 
 
-def key_salts(probe: DataFrame, key: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """``key, salts`` for keys whose probe-side row count exceeds ``chunk``."""
+def key_salts(probe: DataFrame, key: str, chunk: int = DEFAULT_CHUNK, upper: DataFrame | None = None) -> DataFrame:
+    """``key, salts`` for keys whose probe-side row count exceeds ``chunk``.
+
+    ``upper``, when given, is a cheaper table with at least as many rows per
+    key as ``probe`` (for example the raw rows that ``probe`` collapses): its
+    per-key counts are a map-side combined count without a large shuffle, and
+    only keys above ``chunk`` there are counted exactly in ``probe``.  Without
+    such keys ``probe`` is not evaluated at all.
+    """
+    if upper is not None:
+        counts = upper.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        candidates = counts.where(F.col("_rows") > chunk).select(key).limit(BROADCAST_KEYS + 1).collect()
+        spark = probe.sparkSession
+        if not candidates:
+            return spark.createDataFrame([], f"{key} {probe.schema[key].dataType.simpleString()}, _salts int")
+        if len(candidates) <= BROADCAST_KEYS:
+            keep = F.broadcast(spark.createDataFrame(candidates, counts.select(key).schema))
+            probe = probe.join(keep, key, "left_semi")
     counts = probe.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     return (counts.where(F.col("_rows") > chunk)
             .select(key, F.ceil(F.col("_rows") / F.lit(chunk)).cast("int").alias("_salts")))
@@ -68,7 +84,7 @@ def _salted_join(probe: DataFrame, build: DataFrame, key: str, condition, salts:
 
 
 def salted_join(probe: DataFrame, build: DataFrame, key: str, condition: Column | None = None,
-                chunk: int = DEFAULT_CHUNK) -> DataFrame:
+                chunk: int = DEFAULT_CHUNK, upper: DataFrame | None = None) -> DataFrame:
     """Inner join of ``probe`` and ``build`` on ``key`` plus an optional ``condition``.
 
     The condition refers to the sides as ``F.col("p.<column>")`` and
@@ -80,10 +96,11 @@ def salted_join(probe: DataFrame, build: DataFrame, key: str, condition: Column
     small table (at most ``BROADCAST_KEYS`` rows, broadcast) and their rows
     alone take the salted join; the two results are concatenated.  If there
     are more heavy keys than that, the heavy-key table is checkpointed and
-    every row takes the salted path through a shuffled join.
+    every row takes the salted path through a shuffled join.  ``upper`` is
+    passed on to :func:`key_salts`.
     """
     spark = probe.sparkSession
-    salts = key_salts(probe, key, chunk)
+    salts = key_salts(probe, key, chunk, upper)
     rows = salts.limit(BROADCAST_KEYS + 1).collect()
     if not rows:
         return _plain_join(probe, build, key, condition)
