@@ -199,3 +199,21 @@ def test_histograms_sum_to_totals(spark, sf_dir):
     assert sum(x.n for x in R.rating_histogram(r).collect()) == totals.n_distinct
     assert sum(x.n for x in R.raw_rating_histogram(r).collect()) == totals.n_total
     assert sum(x.n for x in R.split_sizes(R.train_test_split(R.distinct_ratings(r))).collect()) == totals.n_distinct
+
+
+def test_rating_time_ignores_the_session_time_zone(spark):
+    from cinelens.functions.expressions import rating_time, utc_day
+    rows = spark.createDataFrame([("1489512345",), ("2017-03-14 17:25:45",), ("2017-02-30 00:00:00",),
+                                  ("bad",), (None,), ("2024-12-31 23:59:59",)], "ts string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "Asia/Kolkata", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            out = rows.select(rating_time(F.col("ts")).alias("t"))
+            results.append([(r.t, r.d) for r in out.select("t", utc_day(F.col("t")).alias("d")).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
+    assert [t for t, _ in results[0]] == [1489512345, 1489512345, None, None, None, 1735689599]
+    assert str(results[0][5][1]) == "2024-12-31"
