@@ -57,3 +57,17 @@ def test_top_words(spark, data_dir):
         "SELECT w, count(*) FROM (SELECT unnest(regexp_extract_all(value, '[A-Za-z0-9_]+')) AS w FROM book_lines) "
         "GROUP BY 1").fetchall())
     _check_top(got, exact, sum(exact.values()), 0.0005, 0.001)
+
+
+def test_sketches_are_exact_on_a_small_table(spark):
+    from cinelens.operators import approx as A
+    rows = spark.createDataFrame([
+        (1, 10, 5, "a"), (1, 10, 5, "a"), (2, 10, 4, "b"), (None, 10, 5, "c"), (3, 11, 1, "d"),
+        (3, None, 1, "e"), (3, None, None, "f"), (None, None, None, "TimeStamp")],
+        "user_id bigint, movie_id bigint, rating int, ts string")
+    raters = {r.movie_id: r.raters for r in A.distinct_raters_per_movie(rows).collect()}
+    assert raters == {10: 2.0, 11: 1.0}
+    totals = A.rating_totals(rows).first()
+    assert totals.n_total == 8 and totals.n_distinct == 5.0
+    top = {r.movie_id: r.n_est for r in A.movie_popularity_top(rows, 100).collect()}
+    assert top == {10: 4.0, 11: 1.0}
