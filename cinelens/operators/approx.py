@@ -24,6 +24,19 @@ PER_GROUP_LG_K = 14
 GLOBAL_LG_K = 16
 # Items tracked by the frequent-items sketch; the count error stays below 0.01% of the total.
 MAX_TRACKED = 65536
+# Partial sketches merged per group in the first level of a global merge.
+MERGE_FANIN = 256
+
+
+def _merge_group() -> Column:
+    """A first-level merge group: the task's partition id modulo ``MERGE_FANIN``.
+
+    A single global group would send one partial sketch per map task to one
+    reducer; grouping by this column first merges the map tasks' sketches in
+    up to ``MERGE_FANIN`` reducers, and only those sketches meet in the last
+    one (a two-level tree).
+    """
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_FANIN))
 
 
 def _null_safe_key(*cols: str) -> Column:
@@ -43,14 +56,24 @@ def distinct_raters_per_movie(ratings: DataFrame, lg_k: int = PER_GROUP_LG_K) ->
 def rating_totals(ratings: DataFrame, lg_k: int = GLOBAL_LG_K) -> DataFrame:
     """Exact raw row count and estimated distinct (user, movie, rating) triples with a user."""
     key = F.when(F.col("user_id").isNotNull(), _null_safe_key("user_id", "movie_id", "rating"))
-    return ratings.agg(F.count(F.lit(1)).alias("n_total"),
-                       F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("double").alias("n_distinct"))
+    level = (ratings.select(_merge_group().alias("_g"), key.alias("_key")).groupBy("_g")
+             .agg(F.count(F.lit(1)).alias("_n"), F.hll_sketch_agg("_key", lg_k).alias("_sk")))
+    return level.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_total"),
+                     F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("_sk")), F.lit(0)).cast("double")
+                     .alias("n_distinct"))
 
 
 def heavy_hitters(values: DataFrame, column: str, k: int = 100, max_tracked: int = MAX_TRACKED) -> DataFrame:
-    """``column, n_est``: the ``k`` most frequent non-NULL values with estimated counts."""
-    top = values.where(F.col(column).isNotNull()).agg(
-        F.expr(f"approx_top_k({column}, {int(k)}, {int(max_tracked)})").alias("top"))
+    """``column, n_est``: the ``k`` most frequent non-NULL values with estimated counts.
+
+    Frequent-items sketches are mergeable: per-task sketches are combined per
+    merge group, then once more, keeping the sketch's error bound.
+    """
+    level = (values.where(F.col(column).isNotNull())
+             .select(_merge_group().alias("_g"), F.col(column))
+             .groupBy("_g").agg(F.expr(f"approx_top_k_accumulate({column}, {int(max_tracked)})").alias("_sk")))
+    top = level.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(_sk, {int(max_tracked)}), {int(k)})")
+                    .alias("top"))
     return top.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias(column), F.col("t.count").cast("double").alias("n_est"))
 
