@@ -77,3 +77,11 @@ def test_recommendations_stay_partitioned_by_user(spark, small_dir):
     above = lines[:union_at]
     assert not any("Exchange" in line for line in above), "\n".join(above)
     assert "WindowGroupLimit" in text
+
+
+def test_global_sketches_merge_in_two_levels(spark, small_dir):
+    from cinelens.operators import approx as A
+    ratings = tables.ratings(spark, small_dir)
+    for df in (A.rating_totals(ratings), A.movie_popularity_top(ratings, 100)):
+        text = plan_text(df)
+        assert "hashpartitioning(_g" in text and "SinglePartition" in text
