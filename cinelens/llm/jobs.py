@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelens.llm import decontamination, near_duplicates, packing, quality, secrets
+from cinelens.llm import decontamination, near_duplicates, packing, quality, repeated_text, secrets
 from cinelens.sources.tables import load_table
 
 
@@ -31,3 +31,8 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of copies and near copies."""
     return near_duplicates.duplicate_classes(load_table(spark, data_dir, "documents"))
+
+
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is repeated elsewhere, and the digest of the rest."""
+    return repeated_text.remove_repeats(load_table(spark, data_dir, "documents"))

@@ -10,6 +10,7 @@ on a whole band of registers are compared by signature, and likely pairs are ver
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ REGISTERS = BANDS * ROWS
 LIKELY = 0.64
 #: Rows of one band value that are compared with each other at once.
 BLOCK_ROWS = 4096
+#: Earlier groups that a leader of one band value is paired with; other bands bring it together with others.
+NEAREST = 8
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,27 +98,37 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _likely_pairs(digests: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pairs (centre, member) of one band value whose signatures agree enough to be verified.
+    """Pairs of one band value's rows whose signatures agree enough to be verified, without forming all pairs.
 
-    The centre is the row that agrees most with the majority of each register, which is the common original of
-    a group of copies.  Rows that surely belong to it are done; the others stay for a next centre.
+    Rows lead in the order of how well they agree with the majority of each register, so the common original
+    of a group of copies comes first.  A leader takes the rows that surely are its near copies, which then need
+    not lead themselves, and is paired with the most similar rows of the NEAREST groups of earlier leaders.
     """
-    left = np.arange(len(digests))
-    while len(left) > 1:
-        now = digests[left]
-        if len(left) > 2:
-            votes = np.zeros((REGISTERS, 256), np.int32)
-            np.add.at(votes, (np.arange(REGISTERS), now), 1)
-            centre = int((now == votes.argmax(axis=1)).sum(axis=1).argmax())
-        else:
-            centre = 0
-        equal = (now == now[centre]).mean(axis=1)
-        equal[centre] = 0
-        for k in np.flatnonzero(equal >= LIKELY):
-            yield int(left[centre]), int(left[k])
-        stay = equal < SIMILARITY + 0.1
-        stay[centre] = False
-        left = left[stay]
+    if len(digests) == 2:
+        if (digests[0] == digests[1]).mean() >= LIKELY:
+            yield 0, 1
+        return
+    places = np.arange(REGISTERS)
+    votes = np.bincount((digests + places * 256).ravel(), minlength=REGISTERS * 256).reshape(REGISTERS, 256)
+    order = np.argsort(-(digests == votes.argmax(axis=1)).sum(axis=1), kind="stable")
+    group = np.full(len(digests), -1)
+    for leader in order:
+        if group[leader] >= 0:
+            continue
+        equal = (digests == digests[leader]).sum(axis=1) / REGISTERS
+        own = (group < 0) & (equal >= SIMILARITY + 0.1)
+        group[own] = leader
+        for k in np.flatnonzero(own):
+            if k != leader:
+                yield int(leader), int(k)
+        near = np.flatnonzero((equal >= LIKELY) & (group >= 0) & (group != leader))
+        taken: dict[int, int] = {}
+        for k in near[np.argsort(-equal[near], kind="stable")].tolist():
+            if taken.setdefault(group[k], 0) < 2:
+                taken[group[k]] += 1
+                yield int(leader), k
+            if len(taken) == NEAREST:
+                break
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,12 +167,17 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield found
 
 
+@lru_cache(maxsize=4096)
+def _shingle_set(text: str) -> np.ndarray:
+    return shingles(*buffers(pa.array([text])))[0]
+
+
 @F.arrow_udf(DoubleType())
 def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     """Jaccard similarity of the two texts' sets of five-word shingles, ignoring ASCII case; 0 without words."""
     out = []
     for x, y in zip(a, b, strict=True):
-        one, two = (shingles(*buffers(pa.array([t.as_py()], pa.string())))[0] for t in (x, y))
+        one, two = _shingle_set(x.as_py()), _shingle_set(y.as_py())
         both = len(np.intersect1d(one, two, assume_unique=True))
         out.append(both / max(1, len(one) + len(two) - both))
     return pa.array(out, pa.float64())
