@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelens.llm import decontamination, near_duplicates, packing, quality, repeated_text, secrets
+from cinelens.llm import decontamination, language_model, licenses, near_duplicates, packing, quality, repeated_text, secrets, token_counts
 from cinelens.sources.tables import load_table
 
 
@@ -36,3 +36,18 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is repeated elsewhere, and the digest of the rest."""
     return repeated_text.remove_repeats(load_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a bigram model trained on six sevenths of the documents."""
+    return language_model.score_documents(load_table(spark, data_dir, "documents"))
+
+
+def token_counts_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens before and after its failed lines are deleted."""
+    return token_counts.count_tokens(load_table(spark, data_dir, "documents"))
+
+
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's stated licences."""
+    return licenses.license_scan(load_table(spark, data_dir, "documents"))

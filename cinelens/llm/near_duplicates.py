@@ -195,9 +195,10 @@ def near_links(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
                     .repartitionByRange("band", "digest").sortWithinPartitions("band", "digest")
                     .mapInArrow(_candidates, "a binary, b binary")
                     .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near_duplicates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    # Merge joins at every size: the wanted keys and texts grow with the corpus, so none is ever broadcast.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().hint("merge")
     some = written(texts.join(wanted, "key", "left_semi").dropDuplicates(["key"]), "near_duplicates")
-    compared = (pairs.join(some.toDF("a", "text_a"), "a").join(some.toDF("b", "text_b"), "b")
+    compared = (pairs.join(some.toDF("a", "text_a").hint("merge"), "a").join(some.toDF("b", "text_b").hint("merge"), "b")
                 .select("a", "b", similarity("text_a", "text_b").alias("jaccard")))
     return compared.where(F.col("jaccard") >= threshold)
 
