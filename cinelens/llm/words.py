@@ -14,7 +14,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 BLOCK = 1 << 18
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 _powers: list[np.ndarray] = []
 
