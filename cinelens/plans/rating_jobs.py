@@ -101,8 +101,7 @@ def write_split(split_triples: DataFrame, out_dir: str) -> tuple[str, str]:
 
 def read_split(spark: SparkSession, out_dir: str) -> DataFrame:
     """The written train and test tables as one labelled table."""
-    return (spark.read.parquet(out_dir)
-            .select("user_id", "movie_id", "rating", F.col("split").cast("string").alias("split")))
+    return spark.read.schema("user_id bigint, movie_id bigint, rating int, split string").parquet(out_dir)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

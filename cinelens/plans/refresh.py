@@ -24,6 +24,10 @@ from cinelens.plans.upsert_jobs import RATING_TIME_SQL, CurrentRatings
 from cinelens.sources import tables
 
 
+#: What a refresh reads of the labelled ratings; declared, so a night without valid rows reads as an empty table.
+LABELLED = "user_id bigint, movie_id bigint, rating int, ts string, valid boolean"
+
+
 def _marker(run_dir: str, step: str) -> str:
     return f"{run_dir}/_DONE_{step}"
 
@@ -50,13 +54,18 @@ def refresh_run(spark: SparkSession, new_ratings: DataFrame, base_dir: str, run_
                           lambda out: V.write_validated(V.validate(new_ratings), out))
 
     def merge(out: str) -> None:
-        valid = spark.read.parquet(f"{validated}/labelled/valid=true")
+        valid = spark.read.schema(LABELLED).parquet(f"{validated}/labelled").where("valid")
         store.merge_batch(valid.select("user_id", "movie_id", "rating", "ts"), run_id)
 
     _run_step(spark, run_dir, "merge", merge)
     current = store.table()
-    _run_step(spark, run_dir, "neighbours",
-              lambda out: storage.publish(keyed_by_movie(neighbour_table(current)), neighbours_dir))
+
+    def publish(out: str) -> None:
+        live = storage.current(spark, neighbours_dir) or ""
+        if not live.startswith(f"{neighbours_dir}/v-{run_id}-"):
+            storage.publish(keyed_by_movie(neighbour_table(current)), neighbours_dir, label=f"{run_id}-")
+
+    _run_step(spark, run_dir, "neighbours", publish)
     _run_step(spark, run_dir, "profile", lambda out: rating_profile_from(spark, current, out))
     return storage.read_current(spark, neighbours_dir)
 

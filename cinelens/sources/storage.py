@@ -110,10 +110,13 @@ def read_pointer(spark: SparkSession, folder: str, name: str) -> str | None:
     return read_text_file(spark, f"{folder}/{name}-{numbers[-1]:012d}")
 
 
-def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of ``table_dir`` and make it current; returns its path."""
+def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None, label: str = "") -> str:
+    """Write ``df`` as a new version of ``table_dir`` and make it current; returns its path.
+
+    ``label`` starts the version's name, so a resumed job can tell whether its version is live.
+    """
     spark = df.sparkSession
-    version = f"v-{uuid.uuid4().hex}"
+    version = f"v-{label}{uuid.uuid4().hex}"
     path = f"{table_dir}/{version}"
     writer = df.write.mode("errorifexists")
     if partition_by:

@@ -26,8 +26,6 @@ from cinelens.operators.text import ASCII_WORD, tokenize
 from cinelens.sources.schemas import BOOK_LINES, PURCHASES, RATINGS, STATION_READINGS
 from cinelens.streaming.results import KeyedResultTable
 
-# Rows may arrive up to this long after their rating time and still count in their day.
-LATENESS = "60 days"
 
 
 def stream_path(path: str) -> str:
@@ -83,23 +81,16 @@ def customer_spend(purchases: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("amount").cast("decimal(18,2)")).cast("decimal(18,2)").alias("total_spend")))
 
 
-def ratings_per_day(ratings: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Rows and liked rows per UTC day of rating time, late rows counted in their own day.
+def ratings_per_day(ratings: DataFrame) -> DataFrame:
+    """Rows and liked rows per UTC day of rating time, however late a row arrives.
 
-    The watermark (``lateness`` behind the latest rating time seen) lets Spark
-    drop the state of a day once no row can still be late for it.  Rows are
-    promised to arrive at most that late in input order; a row arriving later
-    than the watermark would be dropped by Spark, so ``lateness`` must cover
-    the input's real disorder.  A day window is aligned to the epoch, so days
-    are UTC days whatever the session time zone.
+    There is no watermark: the state is one row per calendar day, so it stays
+    small without dropping any, and no row is ever too late to be counted.
     """
-    timed = (ratings.withColumn("_secs", rating_time(F.col("ts"))).where(F.col("_secs").isNotNull())
-             .withColumn("event_time", F.timestamp_seconds(F.col("_secs"))))
-    grouped = (timed.withWatermark("event_time", lateness)
-               .groupBy(F.window("event_time", "1 day"))
-               .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("rating") > 3).alias("liked")))
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / SECONDS_PER_DAY).cast("int"))
-    return grouped.select(day.alias("day"), "n", "liked")
+    seconds = rating_time(F.col("ts"))
+    day = F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
+    return (ratings.where(seconds.isNotNull()).groupBy(day.alias("day"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("rating") > 3).alias("liked")))
 
 
 def stream_rating_histogram(spark: SparkSession, source: str, out_dir: str,

@@ -45,7 +45,7 @@ def test_recommendations_by_shuffle_match_sql(spark, sf_dir, monkeypatch):
 def test_movie_factors_scored_in_chunks(spark, small_dir, monkeypatch):
     ratings = tables.ratings(spark, small_dir)
     train, _ = model_jobs.train_and_test(ratings)
-    model = M.fit(train, max_sweeps=2)
+    model = M.fit(train, tol=1.0)
     rated = ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
     whole = _rows(M.top_unrated(model, rated, 10).select("user_id", "rank", "movie_id"))
     monkeypatch.setattr(M, "ITEM_CHUNK", 7)
