@@ -167,7 +167,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield found
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=64)
 def _shingle_set(text: str) -> np.ndarray:
     return shingles(*buffers(pa.array([text])))[0]
 
