@@ -113,7 +113,8 @@ def quality(text: Column | str, max_lost: float = 0.3, with_text: bool = False)
                 [field.split()[0] for field in SCHEMA.split(", ")]))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([]))
 
-    return measure(text)
+    # Not a pure function to the optimizer, which else evaluates it once for a filter on the verdict and once for the text.
+    return measure.asNondeterministic()(text)
 
 
 def judge_documents(docs: DataFrame, max_lost: float = 0.3) -> DataFrame:
@@ -126,5 +127,6 @@ def keep_prose(docs: DataFrame, max_lost: float = 0.3) -> DataFrame:
 
     ``n_chars``, where the table has it, follows the new text.
     """
-    kept = docs.withColumn("text", F.when((q := quality("text", max_lost, True))["kept"], q["cleaned"])).where("text IS NOT NULL")
+    judged = docs.select("*", quality("text", max_lost, True).alias("_quality")).where("_quality.kept")
+    kept = judged.withColumn("text", F.col("_quality.cleaned")).drop("_quality")
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
