@@ -39,14 +39,12 @@ def _pairable(ratings: DataFrame) -> DataFrame:
 def co_rating_pairs(ratings: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Every pair of one user's rows for movies ``movie1 < movie2``, any ratings.
 
-    A self-join on the user, salted so that a user with many rows is spread
-    over several tasks (see :mod:`cinelens.operators.skew`).
+    Identical rows are paired once, as weighted triples, and each pair is then
+    repeated for every combination of the rows behind it.
     """
-    rows = _pairable(ratings)
-    joined = salted_join(rows, rows, "user_id",
-                         F.col("p.movie_id") < F.col("b.movie_id"), chunk)
-    return joined.select(F.col("p_movie_id").alias("movie1"), F.col("b_movie_id").alias("movie2"),
-                         F.col("p_rating").alias("rating1"), F.col("b_rating").alias("rating2"))
+    copies = [F.explode(F.sequence(F.lit(1), F.col(w).cast("int"))).alias("_copy") for w in ("w1", "w2")]
+    once = _weighted_pairs(ratings, chunk)
+    return once.select("*", copies[0]).drop("_copy").select("*", copies[1]).drop("_copy", "w1", "w2")
 
 
 def pair_products(pairs: DataFrame) -> DataFrame:
@@ -75,9 +73,18 @@ def weighted_triples(rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("w")))
 
 
-def _weighted_sums(x, y, w) -> list:
-    return [F.sum(w * x * y).alias("sxy"), F.sum(w * x * x).alias("sxx"), F.sum(w * y * y).alias("syy"),
-            F.sum(w).alias("num_pairs")]
+def _weighted_pairs(rows: DataFrame, chunk: int) -> DataFrame:
+    """``movie1, movie2, rating1, rating2, w1, w2``: every pair of one user's triples for two movies.
+
+    A self-join on the user, salted so that a user with many triples is spread
+    over several tasks (see :mod:`cinelens.operators.skew`).
+    """
+    triples = weighted_triples(rows)
+    joined = salted_join(triples, triples, "user_id", F.col("p.movie_id") < F.col("b.movie_id"), chunk,
+                         upper=_pairable(rows))
+    return joined.select(*[F.col(f"{side}_{c}").alias(f"{name}{n}")
+                           for c, name in (("movie_id", "movie"), ("rating", "rating"), ("w", "w"))
+                           for n, side in ((1, "p"), (2, "b"))])
 
 
 def item_similarity(ratings: DataFrame, above: int = LIKED_ABOVE, chunk: int = DEFAULT_CHUNK) -> DataFrame:
@@ -88,41 +95,31 @@ def item_similarity(ratings: DataFrame, above: int = LIKED_ABOVE, chunk: int = D
     (:func:`weighted_triples`).  The pair sums are a partial plus final
     aggregate over exact 64-bit integers.
     """
-    liked = liked_ratings(ratings, above)
-    triples = weighted_triples(liked)
-    joined = salted_join(triples, triples, "user_id", F.col("p.movie_id") < F.col("b.movie_id"), chunk,
-                         upper=_pairable(liked))
-    x = F.col("p_rating").cast("bigint")
-    y = F.col("b_rating").cast("bigint")
-    w = F.col("p_w") * F.col("b_w")
-    sums = (joined.groupBy(F.col("p_movie_id").alias("movie1"), F.col("b_movie_id").alias("movie2"))
-            .agg(*_weighted_sums(x, y, w)))
+    pairs = pair_products(_weighted_pairs(liked_ratings(ratings, above), chunk))
+    w = F.col("w1") * F.col("w2")
+    sums = pairs.groupBy("movie1", "movie2").agg(
+        *[F.sum(w * F.col(c)).alias(f"s{c}") for c in ("xy", "xx", "yy")], F.sum(w).alias("num_pairs"))
     return _scored(sums)
 
 
-def neighbour_sums(ratings: DataFrame, movie_id: int, above: int = LIKED_ABOVE,
-                   chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def neighbour_sums(ratings: DataFrame, movie_id: int, above: int = LIKED_ABOVE) -> DataFrame:
     """``movie_id, score, num_pairs`` of every movie with liked co-ratings with ``movie_id``.
 
-    Anchored plan: the target's liked rows are joined to the same users' other
-    liked rows and grouped by the other movie, so pairs not involving the target
-    are never formed.  The cosine is symmetric in its two sides, so the result
-    equals filtering :func:`item_similarity` to pairs that contain the target.
-    Rows are paired as weighted triples, as there.
+    The target's liked rows are first reduced to one row per user: their count
+    and the sums of their ratings and squares.  Every other liked row meets at
+    most that one row, so the work is linear in the ratings, repeated rows and
+    heavy users included, and pairs without the target are never formed.  The
+    result equals filtering :func:`item_similarity` to pairs that contain the
+    target, as the cosine is symmetric in its two sides.
     """
-    raw = _pairable(liked_ratings(ratings, above))
-    liked = weighted_triples(raw)
-    target = liked.where(F.col("movie_id") == F.lit(movie_id))
-    others = liked.where(F.col("movie_id") != F.lit(movie_id))
-    # Probe with the (large) other rows; the target rows per user are few and replicated.
-    joined = salted_join(others, target, "user_id", None, chunk,
-                         upper=raw.where(F.col("movie_id") != F.lit(movie_id)))
-    x = F.col("b_rating").cast("bigint")
-    y = F.col("p_rating").cast("bigint")
-    w = F.col("p_w") * F.col("b_w")
-    sums = joined.groupBy(F.col("p_movie_id").alias("movie_id")).agg(*_weighted_sums(x, y, w))
-    return sums.select("movie_id", cosine(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"),
-                       F.col("num_pairs").cast("bigint").alias("num_pairs"))
+    liked = _pairable(liked_ratings(ratings, above)).withColumn("rating", F.col("rating").cast("bigint"))
+    x = F.col("rating")
+    target = (liked.where(F.col("movie_id") == F.lit(movie_id)).groupBy("user_id")
+              .agg(F.count("*").alias("n"), F.sum(x).alias("sy"), F.sum(x * x).alias("syy")))
+    met = liked.where(F.col("movie_id") != F.lit(movie_id)).join(target, "user_id")
+    sums = met.groupBy("movie_id").agg(F.sum(x * F.col("sy")).alias("sxy"), F.sum(x * x * F.col("n")).alias("sxx"),
+                                       F.sum("syy").alias("syy"), F.sum("n").alias("num_pairs"))
+    return sums.select("movie_id", cosine(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"), "num_pairs")
 
 
 def strong_pairs(sims: DataFrame, movie_id: int = 1, min_score: float = MIN_SCORE,

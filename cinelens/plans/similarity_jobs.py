@@ -127,9 +127,7 @@ def _titled_top(neighbours: DataFrame, movies: DataFrame, k: int = S.TOP_K) -> D
 def similar_to(ratings: DataFrame, movies: DataFrame, movie_id: int = TARGET,
                min_score: float = S.MIN_SCORE, min_pairs: int = S.MIN_PAIRS, k: int = S.TOP_K) -> DataFrame:
     """The ``k`` movies most similar to ``movie_id`` above the thresholds, with titles."""
-    n = S.neighbour_sums(ratings, movie_id)
-    n = n.where((F.col("score") > F.lit(min_score)) & (F.col("num_pairs") > F.lit(min_pairs)))
-    return _titled_top(n, movies, k)
+    return _titled_top(S.qualifying(S.neighbour_sums(ratings, movie_id), min_score, min_pairs), movies, k)
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,11 +173,10 @@ def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strong_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of the target above the thresholds, from the anchored neighbour sums."""
-    n = S.neighbour_sums(tables.ratings(spark, data_dir), TARGET)
-    n = n.where((F.col("score") > F.lit(S.MIN_SCORE)) & (F.col("num_pairs") > F.lit(S.MIN_PAIRS)))
-    return n.select(F.least(F.lit(TARGET).cast("bigint"), F.col("movie_id")).alias("movie1"),
-                    F.greatest(F.lit(TARGET).cast("bigint"), F.col("movie_id")).alias("movie2"),
-                    "score", "num_pairs")
+    target = F.lit(TARGET).cast("bigint")
+    pairs = S.neighbour_sums(tables.ratings(spark, data_dir), TARGET).select(
+        F.least(target, "movie_id").alias("movie1"), F.greatest(target, "movie_id").alias("movie2"), "score", "num_pairs")
+    return S.strong_pairs(pairs, TARGET)
 
 
 def neighbour_table(ratings: DataFrame, k: int = S.TOP_K) -> DataFrame:

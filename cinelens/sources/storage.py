@@ -46,11 +46,6 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file atomically: write a temporary sibling, then rename it into place.
 

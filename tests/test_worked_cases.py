@@ -97,7 +97,16 @@ def test_salting_keeps_every_pair(spark, ratings):
         salted = sorted(tuple(r) for r in S.co_rating_pairs(ratings, chunk=chunk).collect())
         assert plain == salted
     anchored = {(x.movie_id, x.num_pairs) for x in S.neighbour_sums(ratings, 1).collect()}
-    assert anchored == {(x.movie_id, x.num_pairs) for x in S.neighbour_sums(ratings, 1, chunk=1).collect()}
+    salted = S.neighbours_of(S.item_similarity(ratings, chunk=1), 1)
+    assert anchored == {(x.movie_id, x.num_pairs) for x in salted.collect()}
+
+
+def test_identical_rows_pair_in_full(spark):
+    rows = spark.createDataFrame([(1, 10, 5)] * 3000 + [(1, 20, 4)] * 2 + [(1, 30, None)], "user_id long, movie_id long, rating int")
+    pairs = S.co_rating_pairs(rows, chunk=1).groupBy("movie1", "movie2", "rating1", "rating2").count().collect()
+    assert {tuple(r) for r in pairs} == {(10, 20, 5, 4, 6000), (10, 30, 5, None, 3000), (20, 30, 4, None, 2)}
+    near = S.neighbour_sums(rows, 10).collect()
+    assert [(r.movie_id, r.num_pairs) for r in near] == [(20, 6000)] and math.isclose(near[0].score, 1.0)
 
 
 def test_strict_lookup_raises_naming_the_id(ratings, movies):
