@@ -46,8 +46,8 @@ def spend_ranking(purchases: DataFrame) -> DataFrame:
     """``rank, customer_id, total_spend``: customers with a total, largest first.
 
     The ranking is a global order, computed with a range-partitioned sort
-    (``orderBy``) and a zipped row index, so no single task holds all
-    customers.
+    (``orderBy``) and positions counted per partition, so no single task holds
+    all customers.
     """
     totals = total_spend(purchases).where(F.col("total_spend").isNotNull())
     ordered = totals.orderBy(F.desc("total_spend"), F.asc("customer_id"))
