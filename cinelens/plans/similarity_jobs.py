@@ -199,6 +199,22 @@ def similar_movies_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Largest qualifying-pair table sent whole to every task; larger ones are joined by a shuffle.
 BROADCAST_EDGE_ROWS = 2_000_000
+# Rating rows from which one user's candidates are spread over many tasks.
+HEAVY_USER_ROWS = 20_000
+
+
+def _best_unrated(seen: DataFrame, edges: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` best unrated movies, from ``seen`` (``user_id, movie_id, liked``) and scored ``edges``."""
+    cand = (seen.where(F.col("liked")).select("user_id", F.col("movie_id").alias("src"))
+            .join(edges, "src").select("user_id", "movie_id", "score", F.lit(False).alias("rated")))
+    both = cand.unionByName(seen.select("user_id", "movie_id", F.lit(None).cast("double").alias("score"),
+                                        F.lit(True).alias("rated")))
+    preds = (both.groupBy("user_id", "movie_id")
+             .agg(F.sum("score").alias("pred"), F.max("rated").alias("rated"))
+             .where(~F.col("rated") & F.col("pred").isNotNull()))
+    w = Window.partitionBy("user_id").orderBy(F.desc("pred"), F.asc("movie_id"))
+    return (preds.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("user_id", "rank", "movie_id", "pred"))
 
 
 def recommendations(ratings: DataFrame, k: int = S.TOP_K, sims: DataFrame | None = None) -> DataFrame:
@@ -207,9 +223,11 @@ def recommendations(ratings: DataFrame, k: int = S.TOP_K, sims: DataFrame | None
     Each liked movie of a user (counted once) contributes the score of every
     qualifying pair it forms.  The ratings are reduced to distinct (user, movie)
     flags, which are shuffled by user; the candidate sums, the exclusion of
-    rated movies and the per-user top ``k`` all run inside that partitioning.  The
-    qualifying pairs are broadcast when their row count, measured on the
-    written pair table, is within ``BROADCAST_EDGE_ROWS``.
+    rated movies and the per-user top ``k`` all run inside that partitioning.
+    Users with more than ``HEAVY_USER_ROWS`` rating rows take another way: their
+    candidates are summed by (user, movie) in many tasks, and only the best ``k``
+    of each task meet.  The qualifying pairs are broadcast when their row count,
+    measured on the written pair table, is within ``BROADCAST_EDGE_ROWS``.
     """
     if sims is None:
         sims = S.item_similarity(ratings)
@@ -223,18 +241,14 @@ def recommendations(ratings: DataFrame, k: int = S.TOP_K, sims: DataFrame | None
     # Repeats collapse map-side while rows are spread by (user, movie); only the
     # compact (user, movie) table, at most one row per catalogued movie per user,
     # is then shuffled by user.
-    seen = (keyed.groupBy("user_id", "movie_id").agg(F.max(F.col("rating") > 3).alias("liked"))
-            .repartition("user_id"))
-    cand = (seen.where(F.col("liked")).select("user_id", F.col("movie_id").alias("src"))
-            .join(edges, "src").select("user_id", "movie_id", "score", F.lit(False).alias("rated")))
-    both = cand.unionByName(seen.select("user_id", "movie_id", F.lit(None).cast("double").alias("score"),
-                                        F.lit(True).alias("rated")))
-    preds = (both.groupBy("user_id", "movie_id")
-             .agg(F.sum("score").alias("pred"), F.max("rated").alias("rated"))
-             .where(~F.col("rated") & F.col("pred").isNotNull()))
-    w = Window.partitionBy("user_id").orderBy(F.desc("pred"), F.asc("movie_id"))
-    return (preds.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("user_id", "rank", "movie_id", "pred"))
+    seen = keyed.groupBy("user_id", "movie_id").agg(F.max(F.col("rating") > 3).alias("liked"))
+    heavy = keyed.groupBy("user_id").count().where(F.col("count") > HEAVY_USER_ROWS).select("user_id")
+    if heavy.isEmpty():
+        return _best_unrated(seen.repartition("user_id"), edges, k)
+    light = seen.join(heavy, "user_id", "left_anti").repartition("user_id")
+    # Dealt by both columns, so that Spark cannot keep a heavy user's rows together after the join.
+    spread = seen.join(heavy, "user_id", "left_semi").repartition("user_id", "movie_id")
+    return _best_unrated(light, edges, k).unionByName(_best_unrated(spread, edges, k))
 
 
 def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

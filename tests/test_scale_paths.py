@@ -42,6 +42,11 @@ def test_recommendations_by_shuffle_match_sql(spark, sf_dir, monkeypatch):
     same_rows(sj.user_recommendations(spark, sf_dir), sj.USER_RECOMMENDATIONS_SQL, sf_dir)
 
 
+def test_heavy_users_get_the_same_recommendations(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(sj, "HEAVY_USER_ROWS", 12)
+    same_rows(sj.user_recommendations(spark, sf_dir), sj.USER_RECOMMENDATIONS_SQL, sf_dir)
+
+
 def test_movie_factors_scored_in_chunks(spark, small_dir, monkeypatch):
     ratings = tables.ratings(spark, small_dir)
     train, _ = model_jobs.train_and_test(ratings)
