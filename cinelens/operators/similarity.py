@@ -162,7 +162,7 @@ def top_k_neighbours(neighbours: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 # Expected liked rows kept per movie when its rows are thinned (see approx_item_similarity).
-APPROX_GAMMA = 16000.0
+APPROX_GAMMA = 4000.0
 
 
 def _unit_hash(*cols: str, seed: int) -> F.Column:
@@ -171,8 +171,26 @@ def _unit_hash(*cols: str, seed: int) -> F.Column:
     return F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(modulus)) / F.lit(float(modulus))
 
 
+def sampled_triples(ratings: DataFrame, gamma: float = APPROX_GAMMA, above: int = LIKED_ABOVE,
+                    seed: int = 17, min_pairs: int = 0) -> DataFrame:
+    """Liked triples ``user_id, movie_id, rating, w`` to pair, with the rate ``q`` their movie is sampled at.
+
+    Movies that cannot have more than ``min_pairs`` co-ratings with any other are
+    left out.  A user's ``n`` rows for a movie meet at most as many rows of
+    another movie as the user has for any single one, which bounds the support.
+    """
+    triples = weighted_triples(liked_ratings(ratings, above))
+    rows = triples.groupBy("user_id", "movie_id").agg(F.sum("w").alias("_n"))
+    most = rows.groupBy("user_id").agg(F.max("_n").alias("_most"))
+    keep = (rows.join(most, "user_id").groupBy("movie_id")
+            .agg(F.sum("_n").alias("_n"), F.sum(F.col("_n") * F.col("_most")).alias("_bound"))
+            .where(F.col("_bound") > min_pairs)
+            .select("movie_id", F.least(F.lit(1.0), F.sqrt(F.lit(gamma) / F.col("_n"))).alias("q")))
+    return triples.join(keep, "movie_id").where(_unit_hash("user_id", "movie_id", "rating", seed=seed) < F.col("q"))
+
+
 def approx_item_similarity(ratings: DataFrame, gamma: float = APPROX_GAMMA, above: int = LIKED_ABOVE,
-                           seed: int = 17, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+                           seed: int = 17, chunk: int = DEFAULT_CHUNK, min_pairs: int = 0) -> DataFrame:
     """Estimated score and support of movie pairs, forming only a sample of the co-ratings.
 
     Each liked (user, movie, rating) triple of movie ``m`` is kept with
@@ -185,16 +203,12 @@ def approx_item_similarity(ratings: DataFrame, gamma: float = APPROX_GAMMA, abov
     pairs with each other are exact; the pairs of two popular movies, whose
     exact support is large, are estimated from about ``gamma`` co-ratings.  The
     number of pairs a user contributes no longer grows with the popularity of
-    the movies they rated.
+    the movies they rated.  Pairs of movies that cannot have more than
+    ``min_pairs`` co-ratings are not formed (see :func:`sampled_triples`).
     """
-    liked = liked_ratings(ratings, above)
-    triples = weighted_triples(liked)
-    keep = (triples.groupBy("movie_id").agg(F.sum("w").alias("_n"))
-            .select("movie_id", F.least(F.lit(1.0), F.sqrt(F.lit(gamma) / F.col("_n"))).alias("q")))
-    kept = (triples.join(keep, "movie_id")
-            .where(_unit_hash("user_id", "movie_id", "rating", seed=seed) < F.col("q")))
+    kept = sampled_triples(ratings, gamma, above, seed, min_pairs)
     joined = salted_join(kept, kept, "user_id", F.col("p.movie_id") < F.col("b.movie_id"), chunk,
-                         upper=_pairable(liked))
+                         upper=_pairable(liked_ratings(ratings, above)))
     w = (F.col("p_w") * F.col("b_w")).cast("double") / (F.col("p_q") * F.col("b_q"))
     x = F.col("p_rating").cast("double")
     y = F.col("b_rating").cast("double")

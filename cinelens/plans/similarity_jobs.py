@@ -269,7 +269,7 @@ def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's ten best partners from sampled co-ratings (estimated score and support)."""
-    sims = S.approx_item_similarity(tables.ratings(spark, data_dir))
+    sims = S.approx_item_similarity(tables.ratings(spark, data_dir), min_pairs=S.MIN_PAIRS)
     table = keyed_by_movie(S.top_neighbours(S.qualifying(sims)))
     path = storage.publish(table, storage.job_dir(spark, "approx_similar_movies", "neighbours"))
     return spark.read.parquet(path).select("movie_id", "rank", "neighbour_id", "score", "num_pairs")
