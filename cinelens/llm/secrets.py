@@ -18,15 +18,19 @@ KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: A word that announces a credential, up to three joining marks or words, and the value.
-CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|credentials?|login|auth|bearer|secret|token|api[_ -]?key|private[_ -]?key)\b"""
-    r"""(?:["'`\s:=>,-]+|\s+(?:is|was|to)\s+){1,3}([^\s"'`<>]{6,128})""", re.I | re.A)
+WORD = r"(?:pass(?:word|wd|phrase|code)?|pwd|credentials?|login|auth|bearer|secret|token|api[_ -]?key|private[_ -]?key)"
+#: A word that announces a credential, up to three joining marks or words, and where the value starts.  What
+#: follows the word is only looked at, so a second such word behind it announces its own value.
+CONTEXT = re.compile(rf"""\b{WORD}\b(?=(?:["'`\s:=>,-]+|\s+(?:is|was|to)\s+){{1,3}}([^\s"'`<>]{{6}}))""", re.I | re.A)
+LABEL = re.compile(WORD, re.I | re.A)
+VALUE = re.compile(r"""[^\s"'`<>]+""", re.A)
 
 KEY_ROWS = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./")
 LEET = str.maketrans("4@310$57!", "aaeiossti")
 DATE = re.compile(r"(?:(?:19|20)\d\d[-/.]?[01]?\d[-/.]?[0-3]?\d|[0-3]?\d[-/.]?[01]?\d[-/.]?(?:19|20)\d\d|(?:19|20)\d\d)$")
 LONGEST_WORD = 24
+#: Characters of a value that are judged at once; a value is at least as hard to guess as any part of it.
+PIECE = 128
 
 
 @lru_cache(maxsize=2)
@@ -65,20 +69,21 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
     """log10 of the guesses that an attacker needs who combines words, dates, repeats, keyboard walks and brute force.
 
     ``best[j]`` is the cheapest segmentation of the first ``j`` characters; every segment adds the cost of
-    choosing where it ends.
+    choosing where it ends.  ``brute`` is the cheapest one that ends in a brute-force segment.  The work grows
+    linearly with the value: a repeat is followed to its end only from where it starts.
     """
     n, low = len(value), value.lower()
     plain = low.translate(LEET)
     best = [0.0] + [math.inf] * n
     join = math.log10(2)
-    per_char = brute_cost(value) / max(n, 1)
+    per_char, brute = brute_cost(value) / max(n, 1), math.inf
     for i in range(n):
         here = best[i] + (join if i else 0)
-        walk = same = i + 1
-        while walk < n and low[walk] in NEAR.get(low[walk - 1], ()):
+        walk = i + 1
+        while walk < min(n, i + LONGEST_WORD) and low[walk] in NEAR.get(low[walk - 1], ()):
             walk += 1
-        for j in range(i + 1, n + 1):
-            best[j] = min(best[j], here + per_char * (j - i))
+        brute = min(brute, here) + per_char
+        best[i + 1] = min(best[i + 1], brute)
         for j in range(i + 3, min(n, i + LONGEST_WORD) + 1):
             part = low[i:j]
             rank, cost = ranks.get(part), 0.0
@@ -93,7 +98,8 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
                 best[j] = min(best[j], here + math.log10(50 * (j - i) * 4))
         for size in range(1, min(8, (n - i) // 2) + 1):
             same, unit = i + size, value[i: i + size]
-            while value.startswith(unit, same):
+            stop = i + PIECE if i >= size and value.startswith(unit, i - size) else n
+            while same < stop and value.startswith(unit, same):
                 same += size
                 best[same] = min(best[same], here + brute_cost(unit) + math.log10((same - i) // size))
     return best[n]
@@ -108,13 +114,24 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def hard_to_guess(value: str, ranks: dict[str, int], min_cost: float) -> bool:
+    """Whether the value, or already a piece of it, costs at least ``min_cost``."""
+    pieces = range(0, len(value), PIECE) if len(value) > PIECE else ()
+    return any(guess_cost(value[k: k + PIECE], ranks) >= min_cost for k in pieces) or guess_cost(value, ranks) >= min_cost
+
+
 def guess_spans(text: str, known: list[tuple[int, int, str]], ranks: dict[str, int], min_cost: float) -> list[tuple[int, int, str]]:
-    """Values after credential words that cost at least ``min_cost`` and are not in a known span yet."""
-    found = []
-    for m in CONTEXT.finditer(text):
-        value = m[1].rstrip(".,;:!?)]}")
-        start, end = m.start(1), m.start(1) + len(value)
-        if len(value) >= 6 and not any(s < end and start < e for s, e, _ in known) and guess_cost(value, ranks) >= min_cost:
+    """Whole values of credentials that cost at least ``min_cost`` and are not inside a known span."""
+    found, reached = [], 0
+    for start in sorted({m.start(1) for m in CONTEXT.finditer(text)} | {m.start(2) for m in ASSIGN.finditer(text)}):
+        if start < reached:
+            continue
+        reached = VALUE.match(text, start).end()
+        value = text[start:reached].rstrip(".,;:!?)]}")
+        end = start + len(value)
+        if len(value) < 6 or LABEL.fullmatch(value) or any(s <= start and end <= e for s, e, _ in known):
+            continue
+        if hard_to_guess(value, ranks, min_cost):
             found.append((start, end, "guess"))
     return found
 
