@@ -1,10 +1,11 @@
-"""Near-duplicate documents by weighted min-hashing of word shingles.
+"""Near-duplicate documents by min-hashing of word shingles.
 
 Each text's five-word shingles, weighted by how often they occur, run through ProbMinHash: every shingle is a
 Poisson process whose rate is its weight, each arrival falls on a random register, and a register keeps the
 shingle that came first.  A text stops drawing arrivals once they come later than all of its registers.  Two
 texts agree on a register with the probability Jaccard similarity of their weighted shingles.  Texts that agree
 on a whole band of registers are compared by signature, and likely pairs are verified on the exact shingle sets.
+Because sets are what is verified, a text with repeated shingles is also signed with all weights 1.
 """
 
 from __future__ import annotations
@@ -80,21 +81,30 @@ def text_key(text: Column | str = "text") -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")))).alias("key")
 
 
+def _signed(keys: pa.Array, registers: np.ndarray, some: np.ndarray, weighted: bool) -> pa.RecordBatch:
+    """The keys, band values and digests of the texts in ``some``."""
+    bands = np.zeros((len(keys), BANDS), np.uint64)
+    for k in range(ROWS):
+        bands = mix(bands + registers[:, k::ROWS] + np.arange(BANDS, dtype=np.uint64))
+    digest = np.ascontiguousarray(registers.astype(np.uint8)).view(f"V{REGISTERS}").ravel()
+    return pa.RecordBatch.from_arrays(
+        [keys, pa.array(np.full(len(keys), weighted)),
+         pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.view(np.int64).ravel()),
+         pa.array([x.tobytes() for x in digest], pa.binary())], ["key", "weighted", "bands", "digest"]).filter(pa.array(some))
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lo, hi in slices(batch.column("text")):
             part = batch.slice(lo, hi - lo)
             data, bounds = buffers(part.column("text"))
             hashes, text, weight = shingles(data, bounds)
-            registers = signatures(hashes, text, weight, hi - lo)
-            bands = np.zeros((hi - lo, BANDS), np.uint64)
-            for k in range(ROWS):
-                bands = mix(bands + registers[:, k::ROWS] + np.arange(BANDS, dtype=np.uint64))
-            some = pa.array(np.bincount(text, minlength=hi - lo) > 0)
-            digest = np.ascontiguousarray(registers.astype(np.uint8)).view(f"V{REGISTERS}").ravel()
-            yield pa.RecordBatch.from_arrays(
-                [part.column("key"), pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.view(np.int64).ravel()),
-                 pa.array([x.tobytes() for x in digest], pa.binary())], ["key", "bands", "digest"]).filter(some)
+            some = np.bincount(text, minlength=hi - lo) > 0
+            yield _signed(part.column("key"), signatures(hashes, text, np.ones_like(weight), hi - lo), some, False)
+            again = np.bincount(text[weight > 1], minlength=hi - lo) > 0
+            own = again[text]
+            if own.any():
+                yield _signed(part.column("key"), signatures(hashes[own], text[own], weight[own], hi - lo), again, True)
 
 
 def _likely_pairs(digests: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -189,11 +199,11 @@ def near_links(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     Groups of copies are linked through their centres, not as all pairs.
     """
     texts = docs.select(text_key(), F.coalesce("text", F.lit("")).alias("text"))
-    signed = texts.mapInArrow(_sign, "key binary, bands array<long>, digest binary")
-    unique = written(signed.groupBy("key").agg(F.first("bands").alias("bands"), F.first("digest").alias("digest")), "near_duplicates")
+    signed = texts.mapInArrow(_sign, "key binary, weighted boolean, bands array<long>, digest binary")
+    unique = written(signed.groupBy("key", "weighted").agg(F.first("bands").alias("bands"), F.first("digest").alias("digest")), "near_duplicates")
     pairs = written(unique.select(F.explode("bands").alias("band"), "digest", "key")
                     .repartitionByRange("band", "digest").sortWithinPartitions("band", "digest")
-                    .mapInArrow(_candidates, "a binary, b binary")
+                    .mapInArrow(_candidates, "a binary, b binary").where("a != b")
                     .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near_duplicates")
     # Merge joins at every size: the wanted keys and texts grow with the corpus, so none is ever broadcast.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().hint("merge")
