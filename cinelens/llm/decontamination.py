@@ -17,7 +17,10 @@ from cinelens.llm.words import BASE, buffers, lower, mix, slices, word_hashes
 
 #: Word positions that a seed reads (1) and ignores (0).
 MASKS = ("111111", "1101011001", "10110010111")
-SHORTEST = len(MASKS[0])
+#: Masks for items that are shorter than a stretch.  Items of up to EXACT words must occur as they are.  Longer ones
+#: may differ in one word, or in two from ten words on, so one of their first two or three runs of RUN words is intact.
+SHORT_MASKS = ("1", "11", "111", "1111", "11111")
+EXACT, RUN = 5, 3
 #: Words that are compared around a hit, and the share of them that must agree.
 STRETCH, AGREE = 13, 0.8
 FILTER_BITS = 22
@@ -37,6 +40,12 @@ def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     return mix(total)
 
 
+def short_seeds(size: np.ndarray, place: np.ndarray, mask: str) -> np.ndarray:
+    """Which windows of items of ``size`` words, starting at word ``place`` of the item, are seeds of a short mask."""
+    whole = size == len(mask)
+    return whole | ((size > EXACT) & (size < STRETCH) & (place % RUN == 0)) if len(mask) == RUN else whole
+
+
 class SeedIndex:
     """Sorted seed hashes of benchmark texts, with the text and word where each starts."""
 
@@ -44,10 +53,13 @@ class SeedIndex:
         data, bounds = buffers(pa.array(texts, pa.string()))
         self.words, self.first, _ = word_hashes(lower(data), bounds)
         self.tables = []
-        for mask in MASKS:
+        for mask in MASKS + SHORT_MASKS:
             found = seeds(self.words, mask)
             at = np.arange(len(found))
-            inside = np.searchsorted(self.first, at, "right") == np.searchsorted(self.first, at + len(mask) - 1, "right")
+            item = np.searchsorted(self.first, at, "right") - 1
+            inside = item == np.searchsorted(self.first, at + len(mask) - 1, "right") - 1
+            if mask in SHORT_MASKS:
+                inside &= short_seeds(np.diff(self.first)[item], at - self.first[item], mask)
             found, at = found[inside], at[inside]
             order = np.argsort(found, kind="stable")
             seen = np.zeros(1 << FILTER_BITS, bool)
@@ -57,7 +69,9 @@ class SeedIndex:
     def overlaps(self, words: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         """(text, benchmark text, first word, words, equal words) of each verified overlap."""
         places = set()
-        for mask, (known, at, seen) in zip(MASKS, self.tables, strict=True):
+        for mask, (known, at, seen) in zip(MASKS + SHORT_MASKS, self.tables, strict=True):
+            if not len(known):
+                continue
             found = seeds(words, mask)
             maybe = np.flatnonzero(seen[found >> np.uint64(64 - FILTER_BITS)])
             lo, hi = (np.searchsorted(known, found[maybe], side) for side in ("left", "right"))
@@ -75,7 +89,7 @@ class SeedIndex:
             if hi - lo < size:
                 continue
             total = np.concatenate([[0], np.cumsum(equal)])
-            good = np.flatnonzero(total[size:] - total[:-size] >= math.ceil(AGREE * size))
+            good = np.flatnonzero(total[size:] - total[:-size] >= (size if size <= EXACT else math.ceil(AGREE * size)))
             if len(good):
                 a, b = int(good[0]), int(good[-1]) + size
                 out.append((doc, item, int(lo + shift - first[doc]) + a, b - a, int(total[b] - total[a])))
@@ -99,8 +113,7 @@ def leaks(text: Column | str, index: Broadcast) -> Column:
     """The benchmark passages in each text: item, first word, length and equal words of every overlap.
 
     An overlap is a stretch of at least 13 aligned words (or the whole item, if shorter) of which four fifths
-    agree, ignoring ASCII case.  Items under 6 words are too short to tell from common phrases and are ignored,
-    as are null texts.
+    agree, ignoring ASCII case.  Items under 6 words must occur word for word.  Null texts are ignored.
     """
     kind = pa.list_(pa.struct([("item", pa.int64()), ("start_word", pa.int64()), ("n_words", pa.int64()), ("n_equal", pa.int64())]))
 
