@@ -8,21 +8,38 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Licence sentences by identifier, as patterns over lower-case words and numbers with single spaces.
+#: A version number as two groups; the second is empty if only the main version is named.
+VERSION = r"(\d)(?: (\d))?"
+LATER = rf"version {VERSION} (?:of the license )?or (?:at your option )?any later version(?: .*)?"
+UNDER = r".*\b(?:released|licensed|distributed|available) under (?:the |a )?(?:terms of (?:the )?)?"
+PUBLISHED = "as published by the free software foundation(?: inc)?"
+GNU = {"gpl": "gnu general public license", "lgpl": "gnu (?:lesser|library) general public license", "agpl": "gnu affero general public license"}
+
+#: Licence sentences by identifier, as patterns over lower-case words and numbers with single spaces; the first that
+#: fits counts.  A notice that a semicolon cuts in two has an identifier for each half.
 SENTENCES = {
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy .*",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all .*",
-    "as-is": r"(?:the|this) software is provided (?:by .* )?as is (?:and any|without warranty) .*",
-    "mit-name": r".*\b(?:released|licensed|distributed|available) under (?:the terms of )?the mit license",
+    "isc-grant": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that .*",
+    "as-is": r"(?:the|this) software is provided (?:by .* )?as is (?:and (?:any|the author)|without warranty) .*",
+    "mit-name": UNDER + "mit license",
+    "isc-name": UNDER + "isc license",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted provided that .*",
     "bsd-source": r"(?:\d )?redistributions of source code must retain the above copyright notice .*",
     "bsd-binary": r"(?:\d )?redistributions in binary form must reproduce the above copyright notice .*",
     "bsd-names": r"(?:\d )?neither the names? of .* may be used to endorse or promote products .*",
+    "bsd-clauses": UNDER + r"(?=.*\bbsd\b)(?:bsd )?(\d) clause(?: bsd)?(?: license)?",
+    "bsd-name": UNDER + "bsd(?: style)? license",
     "apache-2": r".*\blicensed under the apache license version 2 0(?: the license)?",
     "apache-use": r"you may not use this file except in compliance with the license",
-    "gpl-later": r".*\bgnu general public license .*version (\d) (?:of the license )?or (?:at your option )?any later version",
-    "gpl-name": r".*\blicensed under the (?:terms of the )?gnu general public license (?:version |v)(\d)(?: 0)?",
-    "lgpl-name": r".*\bgnu lesser general public license (?:version |v)(\d(?: \d)?).*",
+    **{f"{k}-later": rf".*\b{name} .*{LATER}" for k, name in GNU.items()},
+    **{f"{k}-terms": rf".*\b{name} {PUBLISHED}" for k, name in GNU.items()},
+    **{f"{k}-before": rf".*\b{name} (?:version |v){VERSION} (?:only )?{PUBLISHED}" for k, name in GNU.items()},
+    **{f"{k}-after": rf".*\b{name} {PUBLISHED} version {VERSION}(?: of the license)?(?: only)?" for k, name in GNU.items()},
+    "later": rf"(?:either )?{LATER}",
+    "version": rf"version {VERSION}(?: of the license)?(?: only)?",
+    "gpl-name": rf"{UNDER}{GNU['gpl']} (?:version |v){VERSION}",
+    **{f"{k}-name": rf".*\b{GNU[k]} (?:version |v){VERSION}(?: .*)?" for k in ("lgpl", "agpl")},
     "cc": r".*\blicensed under (?:a |the )?(?:cc|creative commons) (by(?: nc| sa| nd){0,2}|zero|0) (\d) (\d)(?: license)?",
     "mpl-2": r".*\bsubject to the terms of the mozilla public license v(?:ersion)? ?2 0",
     "reserved": r"(?:copyright .*)?all rights reserved",
@@ -30,22 +47,33 @@ SENTENCES = {
 #: Identifier sequences and the licence that they state; the first rule that fits at a place wins.
 RULES = (
     (("mit-grant", "mit-notice", "as-is"), "MIT"),
+    (("isc-grant", "as-is"), "ISC"),
+    (("isc-grant",), "ISC"),
+    (("bsd-grant", "bsd-source", "bsd-binary", "bsd-names", "as-is"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"), "BSD-3-Clause"),
+    (("bsd-grant", "bsd-source", "bsd-binary", "as-is"), "BSD-2-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
+    (("bsd-clauses",), "BSD-{}-Clause"),
+    (("bsd-name",), "BSD"),
     (("apache-2", "apache-use"), "Apache-2.0"),
     (("apache-2",), "Apache-2.0"),
     (("mit-grant",), "MIT"),
     (("mit-name",), "MIT"),
-    (("gpl-later",), "GPL-{}.0-or-later"),
-    (("gpl-name",), "GPL-{}.0-only"),
-    (("lgpl-name",), "LGPL-{}"),
+    (("isc-name",), "ISC"),
+    *(rule for k in GNU for rule in (
+        ((f"{k}-terms", "later"), f"{k.upper()}-{{}}.{{}}-or-later"),
+        ((f"{k}-terms", "version"), f"{k.upper()}-{{}}.{{}}-only"),
+        ((f"{k}-terms",), k.upper()),
+        ((f"{k}-later",), f"{k.upper()}-{{}}.{{}}-or-later"),
+        *(((f"{k}-{form}",), f"{k.upper()}-{{}}.{{}}-only") for form in ("before", "after", "name")))),
     (("cc",), "CC-{}-{}.{}"),
     (("mpl-2",), "MPL-2.0"),
     (("reserved",), "proprietary"),
 )
 KNOWN = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
-CUE = re.compile(r"licen[cs]e|permi(?:ssion|tted)|redistributi|as is|all rights reserved|names? of", re.I | re.A)
-SENTENCE_END = re.compile(r"(?<=[.!?;:])\s+(?=\S)|\n\s*\n")
+CUE = re.compile(r"licen[cs]e|permi(?:ssion|tted)|redistributi|as\s+is|all\s+rights\s+reserved|names?\s+of|version\s+\d", re.I | re.A)
+#: The full stop of "v. 2.0" ends no sentence.
+SENTENCE_END = re.compile(r"(?<=[.!?;:])(?<!\b[vV]\.)\s+(?=\S)|\n\s*\n")
 SCHEMA = "licenses array<string>, sentences array<string>, n_unread long"
 
 
@@ -71,7 +99,7 @@ def conclude(found: list[tuple[str, tuple[str, ...]]]) -> tuple[list[str], int]:
     while at < len(found):
         for sequence, license_name in RULES:
             if tuple(name for name, _ in found[at: at + len(sequence)]) == sequence:
-                parts = [p.upper().replace(" ", "-") for p in found[at][1]]
+                parts = [(p or "0").upper().replace(" ", "-") for _, groups in found[at: at + len(sequence)] for p in groups]
                 names.append(license_name.format(*parts))
                 at += len(sequence)
                 break
