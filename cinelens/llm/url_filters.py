@@ -38,11 +38,39 @@ def verdict_of(rule: Column, rules: dict[str, str]) -> Column:
     return reduce(lambda so_far, r: so_far.when(rule == r, rules[r]), rules, F.when(F.lit(False), ""))
 
 
+def attribute(tag: Column | str, name: str) -> Column:
+    """The value of an HTML tag's attribute without its quotes; empty if the tag has none."""
+    value = F.regexp_extract(tag, rf"""(?i)[\s"'/]{name}\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", 1)
+    return F.trim(F.regexp_replace(value, r"""^["']|["']$""", ""))
+
+
+def without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"(/\.{1,2})$", "$1/"), "/")
+    return F.array_join(F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step))))), "/")
+
+
+def resolved(url: Column | str, target: Column | str) -> Column:
+    """The absolute url of a link ``target`` on the page ``url``; null if it leads to the page itself."""
+    url, target = (F.col(c) if isinstance(c, str) else c for c in (url, target))
+    place, rest = F.regexp_extract(target, r"^[^?#]*", 0), F.regexp_extract(target, r"^[^?#]*((?s:.*))", 1)
+    folder = F.regexp_extract(path_of(url), r"^(?s:.*)/", 0)
+    path = F.when(target.startswith("/"), place).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), place))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(url, r"^(?s:.*?:)(?=//)", 0), target))
+            .when(place != "", F.concat(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*", 0), without_dots(path), rest)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``source`` and ``target`` urls of the canonical links and refresh redirects in the pages' HTML."""
-    canonical = F.regexp_extract("html", r"""(?i)<link[^>]*\brel=["']?canonical["']?[^>]*\bhref=["']?([^"' >]+)""", 1)
-    refresh = F.regexp_extract("html", r"""(?i)<meta[^>]*\bhttp-equiv=["']?refresh["']?[^>]*\burl=["']?([^"' >]+)""", 1)
-    return (pages.select(F.col("url").alias("source"), F.explode(F.array(canonical, refresh)).alias("target")).where("target LIKE '%://%'"))
+    tags = pages.select("url", F.explode(F.regexp_extract_all("html", F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0))).alias("tag"))
+    canonical = F.col("tag").rlike(r"(?i)^<link") & attribute("tag", "rel").rlike(r"(?i)(?:^|\s)canonical(?:\s|$)")
+    refresh = F.col("tag").rlike(r"(?i)^<meta") & (F.lower(attribute("tag", "http-equiv")) == "refresh")
+    moved = F.trim(F.regexp_extract(attribute("tag", "content"), r"""(?i)^[\s\d.]*[;,]?\s*(?:url\s*=)?\s*["']?([^"']*)""", 1))
+    return (tags.select("url", F.when(canonical, attribute("tag", "href")).when(refresh, moved).alias("to"))
+            .select(F.col("url").alias("source"), resolved("url", "to").alias("target")).where("target LIKE '%://%'"))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
