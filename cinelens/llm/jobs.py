@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinelens.llm import decontamination, language_model, licenses, near_duplicates, packing, quality, repeated_text, secrets, token_counts
+from cinelens.llm import alignment, decontamination, language_model, languages, licenses, near_duplicates, packing, quality, repeated_text, secrets, token_counts
 from cinelens.sources.tables import load_table
 
 
@@ -51,3 +52,15 @@ def token_counts_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame
 def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's stated licences."""
     return licenses.license_scan(load_table(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return alignment.alignment_scores(load_table(spark, data_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, learned from the labels of two thirds of the documents."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    docs = load_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    return languages.predict(docs, ~F.col("held_out"), ["doc_id", "held_out"])
