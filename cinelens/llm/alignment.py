@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -53,11 +54,16 @@ class Sides:
         # An id is followed by a comma within its group, and by the sign of its side at the end of it.
         self.written = [np.array([[f"{i}{end}" for i in range(len(side))] for end in (",", sign)], object) for side, sign in zip(self.bytes, "|;")]
 
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """The ids of both sides for a blank and the text; none if a side does not give back its bytes."""
-        ids = self.byte_level.ids(" " + text), self.pieces.model.encode(text, num_threads=1)
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of both sides for a blank and the text; none if a side does not give back its bytes.
+
+        Byte-level tokens are parts of the text, so all of its bytes are there if their number is.
+        """
+        a, pieces = self.byte_level.array(" " + text).astype(np.int64), self.pieces.model.encode(text, num_threads=1)
         whole = (" " + text).encode()
-        return ids if text and all(b"".join(map(side.__getitem__, i)) == whole for side, i in zip(self.bytes, ids)) else ([], [])
+        if not text or self.sizes[0][a].sum() != len(whole) or b"".join(map(self.bytes[1].__getitem__, pieces)) != whole:
+            return np.zeros((2, 0), np.int64)
+        return a, np.array(pieces, np.int64)
 
 
 @lru_cache(maxsize=2)
@@ -68,9 +74,16 @@ def sides(folder: str) -> Sides:
 
 def groups(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the groups of two token lists end, as positions in each list (exclusive)."""
-    a_at, b_at = ({end: k for k, end in enumerate(np.cumsum(sizes).tolist(), 1)} for sizes in (a_sizes, b_sizes))
-    ends = sorted(a_at.keys() & b_at.keys())
-    return np.array([a_at[e] for e in ends], np.int64), np.array([b_at[e] for e in ends], np.int64)
+    index = dict(zip(np.cumsum(a_sizes).tolist(), range(1, len(a_sizes) + 1)))
+    met = np.fromiter(map(index.get, np.cumsum(b_sizes).tolist(), repeat(0)), np.int64, len(b_sizes))
+    shared = np.flatnonzero(met)
+    return met[shared], shared + 1
+
+
+def group_sizes(ends: np.ndarray) -> np.ndarray:
+    sizes = ends.copy()
+    sizes[1:] -= ends[:-1]
+    return sizes
 
 
 def linked_pairs(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +91,7 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.nd
 
     Groups are expanded slice by slice; one with very many links is first reduced to its distinct ids.
     """
-    a_sizes, b_sizes = np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0)
+    a_sizes, b_sizes = group_sizes(a_ends), group_sizes(b_ends)
     links = a_sizes * b_sizes
     keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     large = np.flatnonzero(links > LINKS_AT_ONCE)
@@ -108,7 +121,7 @@ def group_text(tokens: Sides, a: np.ndarray, b: np.ndarray, a_ends: np.ndarray,
     for side, ids, ends, others in ((0, a, a_ends, np.append(0, b_ends[:-1])), (1, b, b_ends, a_ends)):
         last = np.zeros(len(ids), np.int64)
         last[ends - 1] = 1
-        out[np.arange(len(ids)) + np.repeat(others, np.diff(ends, prepend=0))] = tokens.written[side][last, ids]
+        out[np.arange(len(ids)) + np.repeat(others, group_sizes(ends))] = tokens.written[side][last, ids]
     return "".join(out.tolist())[:-1]
 
 
@@ -126,7 +139,7 @@ def align(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
         for batch in batches:
             rows, held = [], 0
             for k, (doc, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1), strict=True), 1):
-                a, b = (np.array(ids, np.int64) for ids in tokens.encode(text.as_py() or ""))
+                a, b = tokens.encode(text.as_py() or "")
                 a_ends, b_ends = groups(tokens.sizes[0][a], tokens.sizes[1][b])
                 pairs, times = linked_pairs(a, b, a_ends, b_ends)
                 digest = hashlib.sha256(group_text(tokens, a, b, a_ends, b_ends).encode()).hexdigest() if len(a) else ""
