@@ -67,7 +67,7 @@ def rating_time(ts: Column) -> Column:
 
 def utc_day(seconds: Column) -> Column:
     """Calendar day (UTC) of epoch seconds."""
-    return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).try_cast("int"))
 
 
 def cosine(sum_xy: Column, sum_xx: Column, sum_yy: Column) -> Column:

@@ -8,10 +8,10 @@ profile.  NULL movie ids and ratings are kept as values in the triples.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelens.functions.expressions import SPLIT_SEED, SPLIT_TRAIN_CUT, split_label
+from cinelens.functions.expressions import SPLIT_SEED, SPLIT_TRAIN_CUT, rating_time, split_label, utc_day
 
 TRIPLE = ["user_id", "movie_id", "rating"]
 
@@ -125,3 +125,20 @@ def rating_profile(ratings: DataFrame) -> DataFrame:
     total = per_triple.agg(F.lit("total").alias("measure"), F.lit(None).cast("bigint").alias("key"),
                            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("n"))
     return total.unionByName(profile_counts(train_test_split(per_triple.where(~F.col("no_user")))))
+
+
+def retention(ratings: DataFrame) -> DataFrame:
+    """``cohort, month_no, active, cohort_size``: users who rate again in the months after their first.
+
+    A user's cohort is the UTC month of their first row; rows without a user or a readable time are left out.
+    Each task reduces its rows to a user's months, so repeats and heavy users cost no more than one row a month.
+    """
+    month = F.trunc(utc_day(rating_time(F.col("ts"))), "month")
+    months = (ratings.where(F.col("user_id").isNotNull()).select("user_id", month.alias("month")).where(F.col("month").isNotNull())
+              .groupBy("user_id").agg(F.collect_set("month").alias("months")))
+    month_no = F.months_between("month", "cohort").cast("int")
+    active = (months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+              .groupBy("cohort", month_no.alias("month_no")).agg(F.count(F.lit(1)).alias("active")))
+    # Every user of a cohort is active in its month 0.
+    size = F.max(F.when(F.col("month_no") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return active.select("cohort", "month_no", "active", size.alias("cohort_size"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelens.operators.ranking import global_rank
@@ -52,3 +52,33 @@ def spend_ranking(purchases: DataFrame) -> DataFrame:
     totals = total_spend(purchases).where(F.col("total_spend").isNotNull())
     ordered = totals.orderBy(F.desc("total_spend"), F.asc("customer_id"))
     return global_rank(ordered, "rank").select("rank", "customer_id", "total_spend")
+
+
+READING = ["station_id", "ts", "measure", "temperature", "col1", "col2", "col3"]
+# The value that stands for a missing measurement.
+MISSING = -9999
+
+
+def usable_readings(weather: DataFrame) -> DataFrame:
+    """Distinct readings with a ``day``: a valid date, no failed quality check (``col2``), and a value."""
+    day = F.when(F.col("ts").rlike("^[0-9]{8}$"), F.try_to_date("ts", "yyyyMMdd"))
+    passed = F.coalesce("col2", F.lit("")) == ""
+    return (weather.select(*READING, day.alias("day"))
+            .where(F.col("day").isNotNull() & passed & F.col("temperature").isNotNull() & (F.col("temperature") != MISSING)).distinct())
+
+
+def monthly_climate(weather: DataFrame) -> DataFrame:
+    """``station_id, month, mean_high, mean_low, wet_days, usual_low`` per station and calendar month with readings.
+
+    ``mean_high`` and ``mean_low`` are the means of the month's TMAX and TMIN values, ``wet_days`` the days with
+    precipitation, and ``usual_low`` the mean of the station's TMIN values in that month of the year over all years.
+    Means are NULL without values.  The yearly means come from the monthly sums, so the readings are grouped once.
+    """
+    value = lambda measure: F.when(F.col("measure") == measure, F.col("temperature"))
+    monthly = (usable_readings(weather).where(F.col("measure").isin("TMAX", "TMIN", "PRCP"))
+               .groupBy("station_id", F.trunc("day", "month").alias("month"))
+               .agg(F.avg(value("TMAX")).alias("mean_high"), F.sum(value("TMIN")).alias("_lows"), F.count(value("TMIN")).alias("_n"),
+                    F.count_distinct(F.when(value("PRCP") > 0, F.col("day"))).alias("wet_days")))
+    years = Window.partitionBy("station_id", F.month("month"))
+    return monthly.select("station_id", "month", "mean_high", F.try_divide("_lows", "_n").alias("mean_low"), "wet_days",
+                          F.try_divide(F.sum("_lows").over(years), F.sum("_n").over(years)).alias("usual_low"))

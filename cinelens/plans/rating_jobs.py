@@ -52,6 +52,17 @@ UNION ALL SELECT 'per_rating', rating, count(*) FROM t GROUP BY rating
 UNION ALL SELECT 'per_user', user_id, count(*) FROM t GROUP BY user_id
 UNION ALL SELECT 'per_movie', movie_id, count(*) FROM t GROUP BY movie_id
 """
+RATER_RETENTION_SQL = """
+WITH seen AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', CASE
+    WHEN regexp_full_match(ts, '[0-9]+') THEN make_timestamp(CAST(ts AS BIGINT) * 1000000)
+    WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN TRY_CAST(ts AS TIMESTAMP) END) AS DATE) AS month
+  FROM movie_ratings WHERE user_id IS NOT NULL),
+first AS (SELECT user_id, min(month) AS cohort FROM seen WHERE month IS NOT NULL GROUP BY user_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM first GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INT) AS month_no, count(*) AS active, any_value(cohort_size) AS cohort_size
+FROM seen JOIN first USING (user_id) JOIN sizes USING (cohort) WHERE month IS NOT NULL GROUP BY ALL
+"""
 
 
 def distinct_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +155,8 @@ def rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating profile job: declared-schema ratings in, split tables and counts out."""
     ratings = tables.declared(spark, data_dir, "movie_ratings", RATINGS)
     return rating_profile_from(spark, ratings, storage.job_dir(spark, "rating_profile"))
+
+
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each starting month still rate movies in the months that follow."""
+    return R.retention(tables.ratings(spark, data_dir))

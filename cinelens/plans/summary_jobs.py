@@ -23,6 +23,21 @@ SELECT CAST(row_number() OVER (ORDER BY total_spend DESC, customer_id) AS BIGINT
        customer_id, total_spend
 FROM ({TOTAL_SPEND_BY_CUSTOMER_SQL}) WHERE total_spend IS NOT NULL
 """
+STATION_MONTHLY_CLIMATE_SQL = """
+WITH used AS (
+  SELECT DISTINCT station_id, ts, measure, temperature, col1, col2, col3, CAST(try_strptime(ts, '%Y%m%d') AS DATE) AS day
+  FROM station_readings
+  WHERE regexp_full_match(ts, '[0-9]{8}') AND try_strptime(ts, '%Y%m%d') IS NOT NULL AND col2 = '' AND temperature <> -9999
+    AND measure IN ('TMAX', 'TMIN', 'PRCP')),
+lows AS (SELECT station_id, month(day) AS m, avg(temperature) AS usual_low FROM used WHERE measure = 'TMIN' GROUP BY ALL),
+months AS (
+  SELECT station_id, CAST(date_trunc('month', day) AS DATE) AS month,
+         avg(temperature) FILTER (measure = 'TMAX') AS mean_high, avg(temperature) FILTER (measure = 'TMIN') AS mean_low,
+         count(DISTINCT day) FILTER (measure = 'PRCP' AND temperature > 0) AS wet_days
+  FROM used GROUP BY ALL)
+SELECT a.station_id, a.month, mean_high, mean_low, wet_days, usual_low
+FROM months a LEFT JOIN lows b ON a.station_id = b.station_id AND month(a.month) = b.m
+"""
 
 
 def friends_up_to_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +68,8 @@ def total_spend_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers ranked by total spend, largest first, ties by id."""
     return U.spend_ranking(tables.load_table(spark, data_dir, "customer_orders"))
+
+
+def station_monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean highs and lows, wet days and the usual low of every station and month."""
+    return U.monthly_climate(tables.load_table(spark, data_dir, "station_readings"))

@@ -58,6 +58,10 @@ CASES = {
     "min_temperature_by_station": (uj.min_temperature_by_station, uj.MIN_TEMPERATURE_BY_STATION_SQL, False),
     "total_spend_by_customer": (uj.total_spend_by_customer, uj.TOTAL_SPEND_BY_CUSTOMER_SQL, False),
     "customer_spend_ranking": (uj.customer_spend_ranking, uj.CUSTOMER_SPEND_RANKING_SQL, True),
+    "hero_separation": (gj.hero_separation, gj.HERO_SEPARATION_SQL, False),
+    "distinctive_book_words": (tj.distinctive_book_words, tj.DISTINCTIVE_BOOK_WORDS_SQL, False),
+    "station_monthly_climate": (uj.station_monthly_climate, uj.STATION_MONTHLY_CLIMATE_SQL, False),
+    "rater_retention": (rj.rater_retention, rj.RATER_RETENTION_SQL, False),
     "validate_ratings": (qj.validate_ratings, qj.VALIDATE_RATINGS_SQL, False),
     "conform_ratings": (qj.conform_ratings, qj.CONFORM_RATINGS_SQL, False),
     "latest_ratings_upsert": (up.latest_ratings_upsert, up.LATEST_RATINGS_UPSERT_SQL, False),
