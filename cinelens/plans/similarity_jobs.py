@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinelens.operators import backtest as B
 from cinelens.operators import catalog as C
 from cinelens.operators import ratings as R
 from cinelens.operators import similarity as S
@@ -116,6 +117,36 @@ SELECT user_id, rank, movie_id, pred FROM (
   FROM cand c WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.user_id = c.user_id AND s.movie_id = c.movie_id))
 WHERE rank <= 10
 """
+SPLIT_TRIPLES_SQL = """
+  SELECT DISTINCT user_id, movie_id, rating,
+         CAST('0x' || substr(md5(concat_ws(':', '42', user_id, movie_id, rating)), 1, 8) AS BIGINT) < 3221225472 AS in_train
+  FROM movie_ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
+"""
+SIMILARITY_RECOMMENDER_BACKTEST_SQL = f"""
+WITH split AS ({SPLIT_TRIPLES_SQL}),
+train AS (SELECT user_id, movie_id, rating FROM split WHERE in_train),
+seen AS (SELECT DISTINCT user_id, movie_id FROM train),
+held AS (SELECT DISTINCT user_id, movie_id FROM split WHERE NOT in_train AND rating > 3
+         EXCEPT SELECT user_id, movie_id FROM seen),
+q AS (SELECT * FROM ({pair_scores_sql("SELECT * FROM train WHERE rating > 3")}) WHERE score > 0.97 AND num_pairs > 50),
+edges AS (SELECT movie1 AS src, movie2 AS dst, score FROM q UNION ALL SELECT movie2, movie1, score FROM q),
+summed AS (
+  SELECT user_id, dst AS movie_id, sum(score) AS value
+  FROM (SELECT DISTINCT user_id, movie_id FROM train WHERE rating > 3) l JOIN edges ON l.movie_id = src
+  GROUP BY ALL),
+popular AS (
+  SELECT u.user_id, m.movie_id, m.value
+  FROM (SELECT DISTINCT user_id FROM held) u, (SELECT movie_id, count(*) AS value FROM train GROUP BY movie_id) m),
+ranked AS (
+  SELECT name, user_id, movie_id, row_number() OVER (PARTITION BY name, user_id ORDER BY value DESC, movie_id) AS position
+  FROM (SELECT 'similarity' AS name, * FROM summed UNION ALL SELECT 'popularity', * FROM popular) c
+  WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.user_id = c.user_id AND s.movie_id = c.movie_id)),
+hits AS (SELECT name, position FROM ranked JOIN held USING (user_id, movie_id))
+SELECT CAST(k AS INT) AS k, (SELECT count(*) FROM held) AS held_out,
+       (SELECT count(*) FROM hits WHERE name = 'similarity' AND position <= k) AS similarity_hits,
+       (SELECT count(*) FROM hits WHERE name = 'popularity' AND position <= k) AS popularity_hits
+FROM range(1, 11) t(k)
+"""
 
 
 def _titled_top(neighbours: DataFrame, movies: DataFrame, k: int = S.TOP_K) -> DataFrame:
@@ -273,3 +304,37 @@ def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     table = keyed_by_movie(S.top_neighbours(S.qualifying(sims)))
     path = storage.publish(table, storage.job_dir(spark, "approx_similar_movies", "neighbours"))
     return spark.read.parquet(path).select("movie_id", "rank", "neighbour_id", "score", "num_pairs")
+
+
+def similarity_recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many held-out liked movies the similarity recommender finds among a user's first k, beside a popularity list.
+
+    Both lists are learned from the train split; recommendations are made for users with a held-out movie only.
+    """
+    out = storage.job_dir(spark, "similarity_recommender_backtest")
+    triples = R.train_test_split(R.distinct_ratings(tables.ratings(spark, data_dir)).where(F.col("movie_id").isNotNull()))
+    triples.write.parquet(f"{out}/split")
+    split = spark.read.schema("user_id bigint, movie_id bigint, rating int, split string").parquet(f"{out}/split")
+    train, test = (split.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+    B.held_out_likes(train, test).write.parquet(f"{out}/held_out")
+    held = spark.read.schema("user_id bigint, movie_id bigint").parquet(f"{out}/held_out")
+    S.item_similarity(train).write.parquet(f"{out}/pairs")
+    sims = spark.read.schema("movie1 bigint, movie2 bigint, score double, num_pairs bigint").parquet(f"{out}/pairs")
+    listed = recommendations(train.join(held.select("user_id").distinct(), "user_id", "left_semi"), sims=sims)
+    found = listed.join(held, ["user_id", "movie_id"]).withColumnRenamed("rank", "position")
+    return B.hits_at(held, {"similarity_hits": found, "popularity_hits": B.popularity_positions(train, held)})
+
+
+def approx_similar_movies_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's approximate partners, and how many of them are in its exact top ten.
+
+    One row per movie with an exact list: the approximate partners, best first, the exact list's length, and the
+    partners found in it.
+    """
+    exact = similar_movies_all(spark, data_dir).groupBy("movie_id").agg(F.collect_set("neighbour_id").alias("_exact"))
+    found = approx_similar_movies(spark, data_dir).groupBy("movie_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "neighbour_id"))), lambda x: x.neighbour_id).alias("neighbours"))
+    neighbours = F.coalesce("neighbours", F.array().cast("array<bigint>"))
+    return exact.join(found, "movie_id", "left").select(
+        "movie_id", neighbours.alias("neighbours"), F.size("_exact").cast("bigint").alias("n_exact"),
+        F.size(F.array_intersect("_exact", neighbours)).cast("bigint").alias("n_found"))
