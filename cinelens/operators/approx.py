@@ -67,12 +67,13 @@ def heavy_hitters(values: DataFrame, column: str, k: int = 100, max_tracked: int
     """``column, n_est``: the ``k`` most frequent non-NULL values with estimated counts.
 
     Frequent-items sketches are mergeable: per-task sketches are combined per
-    merge group, then once more, keeping the sketch's error bound.
+    merge group, then once more, keeping the sketch's error bound.  Without
+    values there is no sketch to merge, and no row.
     """
     level = (values.where(F.col(column).isNotNull())
              .select(_merge_group().alias("_g"), F.col(column))
              .groupBy("_g").agg(F.expr(f"approx_top_k_accumulate({column}, {int(max_tracked)})").alias("_sk")))
-    top = level.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(_sk, {int(max_tracked)}), {int(k)})")
+    top = level.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(_sk, {int(max_tracked)}), {int(k)})")
                     .alias("top"))
     return top.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias(column), F.col("t.count").cast("double").alias("n_est"))

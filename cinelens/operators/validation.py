@@ -47,7 +47,6 @@ def write_validated(validated: DataFrame, out_dir: str) -> dict[str, str]:
     spark = validated.sparkSession
     labelled = f"{out_dir}/labelled"
     validated.write.mode("errorifexists").partitionBy("valid").parquet(labelled)
-    written = spark.read.parquet(labelled)
-    reason_counts(written.withColumn("valid", F.col("valid").cast("string") == "true")).write.mode("errorifexists").parquet(f"{out_dir}/reason_counts")
+    reason_counts(spark.read.schema(validated.schema).parquet(labelled)).write.mode("errorifexists").parquet(f"{out_dir}/reason_counts")
     return {"ratings": f"{labelled}/valid=true", "quarantine": f"{labelled}/valid=false",
             "reason_counts": f"{out_dir}/reason_counts"}

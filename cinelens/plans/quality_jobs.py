@@ -32,7 +32,5 @@ def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled rows; the usable and quarantined tables and reason counts are written too."""
     labelled = V.validate(tables.ratings(spark, data_dir))
     paths = V.write_validated(labelled, storage.job_dir(spark, "validate_ratings"))
-    from pyspark.sql import functions as F
-    return (spark.read.parquet(paths["ratings"].rsplit("/", 1)[0])
-            .select("user_id", "movie_id", "rating", "ts",
-                    (F.col("valid").cast("string") == "true").alias("valid"), "reason"))
+    return (spark.read.schema(labelled.schema).parquet(paths["ratings"].rsplit("/", 1)[0])
+            .select("user_id", "movie_id", "rating", "ts", "valid", "reason"))

@@ -2,13 +2,14 @@
 
 Liked rows are the only rows that pair, so the state is (a) the liked rows seen
 so far, as weighted (user, movie, rating) triples kept per micro-batch in
-append-only Parquet folders, and (b) the pair
+append-only Parquet folders, dealt to buckets by a hash of the user, and (b) the pair
 sums ``sxy, sxx, syy, num_pairs`` as a list of delta tables.  A micro-batch of
 new liked rows ``N`` adds the pairs of ``N`` with the history ``H`` of the same
 users (a salted join on the user) and the pairs within ``N``; both are summed
 per movie pair into one new delta.  Sums add, so the pair table is the sum of
 the deltas, and the scores are computed from it on read.  Deltas are compacted
-into one table every ``compact_every`` batches.
+into one table every ``compact_every`` batches.  A batch reads only the history
+buckets of its own users, so a small batch reads a small part of the history.
 
 Numbered ``_STATE`` files list the committed history and delta folders and the
 last batch id; a new one is created atomically after a batch's folders are complete; a
@@ -32,6 +33,9 @@ from cinelens.sources.schemas import RATINGS
 from cinelens.streaming.jobs import read_stream
 
 SUM_COLUMNS = ["sxy", "sxx", "syy", "num_pairs"]
+# Parts that the history of liked rows is kept in, by a hash of the user.
+HISTORY_BUCKETS = 64
+HISTORY = "user_id bigint, movie_id bigint, rating int, w bigint, batch string, bucket int"
 
 
 def _liked(rows: DataFrame) -> DataFrame:
@@ -94,16 +98,30 @@ class SimilarityState:
         return sums.select("movie1", "movie2", cosine(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"),
                            F.col("num_pairs").cast("bigint").alias("num_pairs"))
 
+    def history_of(self, new: DataFrame, state: dict | None = None) -> DataFrame | None:
+        """The earlier liked triples in the buckets that the users of ``new`` fall in."""
+        paths = (state or self._state())["history"]
+        if not paths:
+            return None
+        buckets = [r.bucket for r in new.select("bucket").distinct().collect()]
+        return self._triples(paths).where(F.col("bucket").isin(buckets))
+
+    def _triples(self, paths: list[str]) -> DataFrame:
+        """Liked triples of the given batches; ``batch`` and ``bucket`` are the names of their folders."""
+        return self.spark.read.schema(HISTORY).option("basePath", f"{self.dir}/history").parquet(*paths).drop("batch")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         state = self._state()
         if batch_id <= state["batch_id"]:
             return
         attempt = uuid.uuid4().hex
-        new_path = f"{self.dir}/history/b-{batch_id:09d}-{attempt}"
-        _liked(batch).write.mode("errorifexists").parquet(new_path)
-        new = self.spark.read.parquet(new_path)
+        new_path = f"{self.dir}/history/batch={batch_id:09d}-{attempt}"
+        bucket = F.pmod(F.xxhash64("user_id"), F.lit(HISTORY_BUCKETS)).cast("int")
+        (_liked(batch).withColumn("bucket", bucket).repartition("bucket")
+         .write.mode("errorifexists").partitionBy("bucket").parquet(new_path))
+        new = self._triples([new_path])
         delta_path = f"{self.dir}/deltas/b-{batch_id:09d}-{attempt}"
-        new_pair_sums(new, self._read(state["history"])).write.mode("errorifexists").parquet(delta_path)
+        new_pair_sums(new, self.history_of(new, state)).write.mode("errorifexists").parquet(delta_path)
         deltas = state["deltas"] + [delta_path]
         if len(deltas) > self.compact_every:
             compact_path = f"{self.dir}/deltas/c-{batch_id:09d}-{attempt}"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cinelens.plans import streaming_jobs as sj
 from cinelens.sources import tables
 from cinelens.streaming import jobs as J
-from cinelens.streaming.similarity import stream_similarity_update
+from cinelens.streaming.similarity import HISTORY_BUCKETS, SimilarityState, stream_similarity_update
 
 from oracle import same_rows
 
@@ -77,3 +77,19 @@ def test_restart_neither_loses_nor_double_counts(spark, small_dir, kind):
     run[0]()
     result = run[0]()  # nothing new: a replayed run changes nothing
     same_rows(result, run[1], small_dir)
+
+
+def test_a_small_batch_reads_a_small_part_of_the_history(spark, tmp_path):
+    state = SimilarityState(spark, str(tmp_path))
+    rows = spark.range(20_000).selectExpr("id % 2000 AS user_id", "id % 97 AS movie_id", "5 AS rating", "'1' AS ts")
+    state.apply(rows.where("movie_id < 50"), 0)
+    state.apply(rows.where("movie_id >= 50"), 1)
+    new = spark.createDataFrame([(7, 200, 4, "2")], "user_id long, movie_id long, rating int, ts string")
+    state.apply(new, 2)
+    near = state.history_of(spark.createDataFrame([(state_bucket(spark, 7),)], "bucket int"))
+    assert near.where("user_id = 7").count() == 11 and near.count() < 700 and len(near.inputFiles()) <= 600
+    assert state.similarity().where("movie2 = 200").count() == 10
+
+
+def state_bucket(spark, user):
+    return spark.range(1).select(F.pmod(F.xxhash64(F.lit(user).cast("long")), F.lit(HISTORY_BUCKETS)).cast("int")).first()[0]
