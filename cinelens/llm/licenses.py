@@ -31,6 +31,7 @@ SENTENCES = {
     "bsd-clauses": UNDER + r"(?=.*\bbsd\b)(?:bsd )?(\d) clause(?: bsd)?(?: license)?",
     "bsd-name": UNDER + "bsd(?: style)? license",
     "apache-2": r".*\blicensed under the apache license version 2 0(?: the license)?",
+    "apache-name": UNDER + r"apache(?: software)?(?: license)? (?:version |v)?2(?: 0)?(?: license)?",
     "apache-use": r"you may not use this file except in compliance with the license",
     **{f"{k}-later": rf".*\b{name} .*{LATER}" for k, name in GNU.items()},
     **{f"{k}-terms": rf".*\b{name} {PUBLISHED}" for k, name in GNU.items()},
@@ -40,7 +41,7 @@ SENTENCES = {
     "version": rf"version {VERSION}(?: of the license)?(?: only)?",
     "gpl-name": rf"{UNDER}{GNU['gpl']} (?:version |v){VERSION}",
     **{f"{k}-name": rf".*\b{GNU[k]} (?:version |v){VERSION}(?: .*)?" for k in ("lgpl", "agpl")},
-    "cc": r".*\blicensed under (?:a |the )?(?:cc|creative commons) (by(?: nc| sa| nd){0,2}|zero|0) (\d) (\d)(?: license)?",
+    "cc": r".*\blicensed under (?:a |the )?(?:cc|creative commons) (by(?: nc| sa| nd){0,2}|zero|0) (\d) (\d)(?: (?:international|unported|generic))?(?: public)?(?: license)?",
     "mpl-2": r".*\bsubject to the terms of the mozilla public license v(?:ersion)? ?2 0",
     "reserved": r"(?:copyright .*)?all rights reserved",
 }
@@ -57,6 +58,7 @@ RULES = (
     (("bsd-name",), "BSD"),
     (("apache-2", "apache-use"), "Apache-2.0"),
     (("apache-2",), "Apache-2.0"),
+    (("apache-name",), "Apache-2.0"),
     (("mit-grant",), "MIT"),
     (("mit-name",), "MIT"),
     (("isc-name",), "ISC"),
@@ -68,44 +70,65 @@ RULES = (
         *(((f"{k}-{form}",), f"{k.upper()}-{{}}.{{}}-only") for form in ("before", "after", "name")))),
     (("cc",), "CC-{}-{}.{}"),
     (("mpl-2",), "MPL-2.0"),
+    (("spdx",), "{}"),
     (("reserved",), "proprietary"),
 )
 KNOWN = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
 CUE = re.compile(r"licen[cs]e|permi(?:ssion|tted)|redistributi|as\s+is|all\s+rights\s+reserved|names?\s+of|version\s+\d", re.I | re.A)
 #: The full stop of "v. 2.0" ends no sentence.
 SENTENCE_END = re.compile(r"(?<=[.!?;:])(?<!\b[vV]\.)\s+(?=\S)|\n\s*\n")
+#: A line that states the licence by its identifier.
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+-]*[A-Za-z0-9+](?:[ \t]+(?:AND|OR|WITH)[ \t]+[A-Za-z0-9.+-]*[A-Za-z0-9+])*)")
+DENIED = re.compile(r"\b(?:not|never|no longer)(?: \w+)? (?:released|licensed|distributed|available) under\b")
+#: What may follow a licence's name.
+POINTER = re.compile(r"(?<=[a-z0-9]) (?:please )?(?:see|refer to|as found in) (?:the )?(?:\w+ )?(?:licen[cs]e|copying|file)\b.*")
+#: The parts of a Creative Commons licence's full name and their short forms.
+COMMONS = {"attribution": "by", "non ?commercial": "nc", "share ?alike": "sa", "no ?deriv(?:ative)?s": "nd"}
 SCHEMA = "licenses array<string>, sentences array<string>, n_unread long"
 
 
 def normalise(sentence: str) -> str:
-    return " ".join(re.findall(r"[a-z0-9]+", sentence.lower()))
+    plain = POINTER.sub("", " ".join(re.findall(r"[a-z0-9]+", sentence.lower())))
+    if "creative commons" in plain:
+        for name, short in COMMONS.items():
+            plain = re.sub(rf"\b{name}\b", short, plain)
+    return plain
 
 
 def recognise(text: str) -> list[tuple[str, tuple[str, ...]]]:
-    """Identifiers of the text's licence sentences in order, each with the versions it names."""
+    """Identifiers of the text's licence sentences in order, each with the versions it names.
+
+    A sentence that denies a licence has none.
+    """
     found = []
     if CUE.search(text):
-        for sentence in SENTENCE_END.split(text):
-            if CUE.search(sentence):
-                plain = normalise(sentence)
-                hit = next(((name, m.groups()) for name, known in KNOWN.items() if (m := known.fullmatch(plain))), None)
-                found += [hit] if hit else []
+        for k, part in enumerate(SPDX.split(text)):
+            if k % 2:
+                found.append(("spdx", (part,)))
+                continue
+            for sentence in SENTENCE_END.split(part):
+                if CUE.search(sentence) and not DENIED.search(plain := normalise(sentence)):
+                    hit = next(((name, m.groups()) for name, known in KNOWN.items() if (m := known.fullmatch(plain))), None)
+                    found += [hit] if hit else []
     return found
 
 
 def conclude(found: list[tuple[str, tuple[str, ...]]]) -> tuple[list[str], int]:
-    """The licences that the rules read from an identifier sequence, and how many identifiers no rule took."""
+    """The licences that the rules read from an identifier sequence, and how many identifiers no rule took.
+
+    Reserved rights count only where no licence is stated.
+    """
     names, at, unread = [], 0, 0
     while at < len(found):
         for sequence, license_name in RULES:
             if tuple(name for name, _ in found[at: at + len(sequence)]) == sequence:
-                parts = [(p or "0").upper().replace(" ", "-") for _, groups in found[at: at + len(sequence)] for p in groups]
+                parts = [p if name == "spdx" else (p or "0").upper().replace(" ", "-") for name, groups in found[at: at + len(sequence)] for p in groups]
                 names.append(license_name.format(*parts))
                 at += len(sequence)
                 break
         else:
             unread, at = unread + 1, at + 1
-    return list(dict.fromkeys(names)), unread
+    return [name for name in dict.fromkeys(names) if name != "proprietary" or set(names) == {name}], unread
 
 
 def licenses(text: Column | str) -> Column:

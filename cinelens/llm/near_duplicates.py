@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from cinelens.llm.components import components
-from cinelens.llm.storage import written
+from cinelens.llm.storage import new_name, written
 from cinelens.llm.words import buffers, lower, mix, slices, windows, word_hashes
 
 SHINGLE = 5
@@ -32,8 +32,11 @@ REGISTERS = BANDS * ROWS
 LIKELY = 0.64
 #: Rows of one band value that are compared with each other at once.
 BLOCK_ROWS = 4096
-#: Earlier groups that a leader of one band value is paired with; other bands bring it together with others.
+#: Earlier groups that a leader of one band value is paired with, by likeness and again by size; other bands bring it
+#: together with others.
 NEAREST = 8
+#: Leaders of the largest groups that a block of one band value passes on to the next block.
+CENTRES = 64
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,17 +110,20 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield _signed(part.column("key"), signatures(hashes[own], text[own], weight[own], hi - lo), again, True)
 
 
-def _likely_pairs(digests: np.ndarray) -> Iterator[tuple[int, int]]:
+def _likely_pairs(digests: np.ndarray) -> tuple[list[tuple[int, int]], list[int]]:
     """Pairs of one band value's rows whose signatures agree enough to be verified, without forming all pairs.
 
     Rows lead in the order of how well they agree with the majority of each register, so the common original
     of a group of copies comes first.  A leader takes the rows that surely are its near copies, which then need
-    not lead themselves, and is paired with the most similar rows of the NEAREST groups of earlier leaders.
+    not lead themselves, and is paired with the most similar rows of the NEAREST groups of earlier leaders, and
+    with the leaders of the NEAREST largest groups that are like it: the original of many copies is among these,
+    however many copies are about as similar.  Also returns the leaders of the largest groups.
     """
     if len(digests) == 2:
-        if (digests[0] == digests[1]).mean() >= LIKELY:
-            yield 0, 1
-        return
+        return [(0, 1)] * bool((digests[0] == digests[1]).mean() >= LIKELY), [0, 1]
+    found: list[tuple[int, int]] = []
+    leaders, sizes = np.zeros(len(digests), np.int64), np.zeros(len(digests), np.int64)
+    n_leaders = 0
     places = np.arange(REGISTERS)
     votes = np.bincount((digests + places * 256).ravel(), minlength=REGISTERS * 256).reshape(REGISTERS, 256)
     order = np.argsort(-(digests == votes.argmax(axis=1)).sum(axis=1), kind="stable")
@@ -128,21 +134,27 @@ def _likely_pairs(digests: np.ndarray) -> Iterator[tuple[int, int]]:
         equal = (digests == digests[leader]).sum(axis=1) / REGISTERS
         own = (group < 0) & (equal >= SIMILARITY + 0.1)
         group[own] = leader
-        for k in np.flatnonzero(own):
-            if k != leader:
-                yield int(leader), int(k)
+        found += [(int(leader), k) for k in np.flatnonzero(own).tolist() if k != leader]
+        earlier = np.flatnonzero(equal[leaders[:n_leaders]] >= LIKELY)
+        found += [(int(leader), k) for k in leaders[earlier[np.argsort(-sizes[earlier], kind="stable")[:NEAREST]]].tolist()]
+        leaders[n_leaders], sizes[n_leaders] = leader, own.sum()
+        n_leaders += 1
         near = np.flatnonzero((equal >= LIKELY) & (group >= 0) & (group != leader))
         taken: dict[int, int] = {}
         for k in near[np.argsort(-equal[near], kind="stable")].tolist():
             if taken.setdefault(group[k], 0) < 2:
                 taken[group[k]] += 1
-                yield int(leader), k
+                found.append((int(leader), k))
             if len(taken) == NEAREST:
                 break
+    return found, leaders[np.argsort(-sizes[:n_leaders], kind="stable")[:CENTRES]].tolist()
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs of rows (band, digest, key) that come sorted by band; runs over a batch's end are carried on."""
+    """Likely pairs of rows (band, digest, key) that come sorted by band; runs over a batch's end are carried on.
+
+    A long run is compared block by block, each block together with the centres of the earlier ones.
+    """
     held: pa.Table | None = None
 
     def pairs(table: pa.Table, whole: bool) -> tuple[pa.RecordBatch | None, pa.Table]:
@@ -154,16 +166,19 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         else:
             rest = len(band)
         keys, digests = table.column("key"), table.column("digest")
-        a, b = [], []
+        a, b, centres = [], [], []
         for lo, hi in zip(starts[:-1], starts[1:], strict=True):
+            centres = []
             for at in range(lo, hi, BLOCK_ROWS) if hi - lo > 1 else ():
-                to = min(hi, at + BLOCK_ROWS)
-                rows = np.frombuffer(b"".join(digests.slice(at, to - at).to_pylist()), np.uint8).reshape(-1, REGISTERS)
-                for x, y in _likely_pairs(rows):
-                    a.append(at + x)
-                    b.append(at + y)
+                here = np.array([*centres, *range(at, min(hi, at + BLOCK_ROWS))])
+                rows = np.frombuffer(b"".join(digests.take(pa.array(here)).to_pylist()), np.uint8).reshape(-1, REGISTERS)
+                likely, leaders = _likely_pairs(rows)
+                a += [here[x] for x, _ in likely]
+                b += [here[y] for _, y in likely]
+                centres = here[leaders].tolist()
         found = pa.table({"a": keys.take(pa.array(a, pa.int64())), "b": keys.take(pa.array(b, pa.int64()))}).combine_chunks()
-        return (found.to_batches()[0] if a else None), table.slice(rest)
+        left = table.slice(rest) if whole or rest < len(band) else table.take(pa.array(centres, pa.int64()))
+        return (found.to_batches()[0] if a else None), left
 
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -228,6 +243,6 @@ def duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFra
 def keep_one(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """One document of each class of copies and near copies, all columns as they are."""
     roots = components(near_links(docs, threshold).select("a", "b"))
-    names = docs.columns
-    one = docs.select(*names, text_key("text").alias("_text_key")).dropDuplicates(["_text_key"])
-    return one.join(roots.select(F.col("node").alias("_text_key")), "_text_key", "left_anti").select(*names)
+    names, own = docs.columns, new_name(docs, "text_key")
+    one = docs.select(*names, text_key("text").alias(own)).dropDuplicates([own])
+    return one.join(roots.select(F.col("node").alias(own)), own, "left_anti").select(*names)

@@ -129,7 +129,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY,
         for batch in batches:
             rows: list[tuple] = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = tokenizer.array(text.as_py() or "", END_ID)
+                ids = tokenizer.array(text.as_py() or "", END_ID, marks=True)
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     part = ids[max(0, end - capacity) if piece else 0: end]

@@ -9,19 +9,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelens.llm.storage import new_name
 from cinelens.llm.words import buffers, slices, sums, white, windows, word_hashes
 
 #: Characters that mark markup, prices and decoration rather than prose.
 SYMBOLS = "#*$%&|<>"
-#: A prose line holds the end of a sentence, maybe behind closing quotes and brackets.
-SENTENCE_END = re.compile(r"""[.!?…:;。！？]["'”’»)\]*_]*(?:\s|$)""")
+#: White space that makes no line of its own.
+BLANK = " \t\n\r\x0b\x0c"
+#: A prose line holds the end of a sentence: marks that a blank or the line's end follows, maybe behind closing quotes
+#: and brackets, or full-width marks.
+SENTENCE_END = re.compile(r"""[.!?…:;।॥؟۔։።។။]["'”’»)\]*_]*(?:\s|$)|[。！？｡：；]""")
 #: Separators between the entries of a menu or breadcrumb line.
 SEPARATORS = "|•·›»"
-#: Phrases of page furniture; a line of at most FURNITURE_WORDS words that has one is boilerplate.
+#: Phrases of page furniture; a line of which one makes up half of the words or more is boilerplate.
 FURNITURE = ("all rights reserved", "accept cookies", "cookie policy", "privacy policy", "terms of use",
              "terms of service", "enable javascript", "click here", "read more", "sign up", "log in",
              "subscribe to", "share this", "skip to content", "back to top", "powered by")
-FURNITURE_WORDS = 15
+FURNITURE_PHRASE = re.compile(rf"\b(?:{'|'.join(FURNITURE)})\b")
 
 SCHEMA = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "base_failed boolean, kept boolean, n_lines long, n_failed_lines long, cleaned string")
@@ -37,10 +41,8 @@ def line_fault(line: str) -> str | None:
         return "symbols"
     if n >= 5 and 2 * line.count("!!") >= n:
         return "shouting"
-    if n <= FURNITURE_WORDS:
-        low = line.lower()
-        if any(phrase in low for phrase in FURNITURE):
-            return "boilerplate"
+    if 2 * sum(len(m[0].split()) for m in FURNITURE_PHRASE.finditer(line.lower())) >= n:
+        return "boilerplate"
     if not SENTENCE_END.search(line):
         return "punctuation"
     return None
@@ -52,7 +54,7 @@ def clean_text(text: str, max_lost: float) -> tuple[int, int, int, bool, str]:
     seen: set[str] = set()
     kept: list[str] = []
     for line in text.split("\n"):
-        if not line.strip(" \t\n\r\x0b\x0c"):
+        if not line.strip(BLANK):
             kept.append(line)
             continue
         n_lines += 1
@@ -127,6 +129,7 @@ def keep_prose(docs: DataFrame, max_lost: float = 0.3) -> DataFrame:
 
     ``n_chars``, where the table has it, follows the new text.
     """
-    judged = docs.select("*", quality("text", max_lost, True).alias("_quality")).where("_quality.kept")
-    kept = judged.withColumn("text", F.col("_quality.cleaned")).drop("_quality")
+    own = new_name(docs, "quality")
+    judged = docs.select("*", quality("text", max_lost, True).alias(own)).where(F.col(own)["kept"])
+    kept = judged.withColumn("text", F.col(own)["cleaned"]).drop(own)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept

@@ -21,9 +21,15 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 WORD = r"(?:pass(?:word|wd|phrase|code)?|pwd|credentials?|login|auth|bearer|secret|token|api[_ -]?key|private[_ -]?key)"
 #: A word that announces a credential, up to three joining marks or words, and where the value starts.  What
 #: follows the word is only looked at, so a second such word behind it announces its own value.
-CONTEXT = re.compile(rf"""\b{WORD}\b(?=(?:["'`\s:=>,-]+|\s+(?:is|was|to)\s+){{1,3}}([^\s"'`<>]{{6}}))""", re.I | re.A)
+#: The word may be part of a name such as DB_PASS or client_secret_key.
+CONTEXT = re.compile(rf"""(?<![A-Za-z0-9])(?:{WORD}(?:[_-][a-z]+){{0,3}}|authorization["']?\s*[:=]\s*["']?(?:basic|token))(?![A-Za-z0-9_])"""
+                     r"""(?=(?:["'`\s:=>,-]+|\s+(?:is|was|to)\s+){1,3}([^\s"'`<>]{6}|(?<=["'])[^"'`<>\n]{6}))""", re.I | re.A)
 LABEL = re.compile(WORD, re.I | re.A)
 VALUE = re.compile(r"""[^\s"'`<>]+""", re.A)
+#: A value in quotes after a colon or equals sign runs to the closing quote, blanks included.
+QUOTED = re.compile(r"""(?<=[:=])\s*(["'])(?P<value>[^"'`<>\n]{6,64})\1""")
+#: A link is no secret unless it holds a password.
+LINK = re.compile(r"[a-z][a-z0-9+.-]*://(?![^/\s@]*:[^/\s@]+@)", re.I)
 
 KEY_ROWS = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./")
 LEET = str.maketrans("4@310$57!", "aaeiossti")
@@ -123,13 +129,14 @@ def hard_to_guess(value: str, ranks: dict[str, int], min_cost: float) -> bool:
 def guess_spans(text: str, known: list[tuple[int, int, str]], ranks: dict[str, int], min_cost: float) -> list[tuple[int, int, str]]:
     """Whole values of credentials that cost at least ``min_cost`` and are not inside a known span."""
     found, reached = [], 0
+    quoted = {m.start("value"): m.end("value") for m in QUOTED.finditer(text)} if '"' in text or "'" in text else {}
     for start in sorted({m.start(1) for m in CONTEXT.finditer(text)} | {m.start(2) for m in ASSIGN.finditer(text)}):
         if start < reached:
             continue
-        reached = VALUE.match(text, start).end()
+        reached = quoted.get(start) or VALUE.match(text, start).end()
         value = text[start:reached].rstrip(".,;:!?)]}")
         end = start + len(value)
-        if len(value) < 6 or LABEL.fullmatch(value) or any(s <= start and end <= e for s, e, _ in known):
+        if len(value) < 6 or LABEL.fullmatch(value) or LINK.match(value) or any(s <= start and end <= e for s, e, _ in known):
             continue
         if hard_to_guess(value, ranks, min_cost):
             found.append((start, end, "guess"))

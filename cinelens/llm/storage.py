@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame
 from cinelens.sources.storage import job_dir
 
 
+def new_name(df: DataFrame, name: str) -> str:
+    """A column name that ``df`` does not have yet; Spark tells names apart without regard to case."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and return the reread table.
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelens.llm.quality import line_fault
+from cinelens.llm.quality import BLANK, line_fault
 from cinelens.llm.tokens import encoder
 
 SEGMENT = 256
@@ -131,18 +131,22 @@ def edited(tree: Column | str, edits: Column | str, tokenizer_dir: str | None =
 
 
 def failed_line_edits(text: Column | str) -> Column:
-    """Edits that delete the lines which the document cleaning rejects, each with its line break."""
+    """Edits that delete the lines which the document cleaning rejects, and leave what it keeps.
+
+    Up to the first kept line a line goes with the break after it, later ones with the break before.
+    """
 
     @F.arrow_udf(EDITS)
     def find(texts: pa.Array) -> pa.Array:
         rows = []
         for value in texts:
-            at, edits = 0, []
+            at, edits, kept = 0, [], False
             text = value.as_py() or ""
             for line in text.split("\n"):
-                stop = min(len(text), at + len(line) + 1)
-                if line.strip() and line_fault(line):
-                    edits.append({"start": at, "stop": stop, "text": ""})
+                if line.strip(BLANK) and line_fault(line):
+                    edits.append({"start": at - kept, "stop": min(len(text), at - kept + len(line) + 1), "text": ""})
+                else:
+                    kept = True
                 at += len(line) + 1
             rows.append(edits)
         return pa.array(rows, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("text", pa.string())])))

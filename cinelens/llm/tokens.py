@@ -27,25 +27,29 @@ class Encoder:
     """Ids as ``Tokenizer.from_file(...).encode(text, add_special_tokens=False)`` gives them.
 
     The vocabulary's merges are ranked by id, so the faster encoder that works on ranks gives the same ids.
-    The names of special tokens in a text are ordinary text.
+    With ``marks``, the name of a special token in a text stands for that token, as in a plain call of the library;
+    else it is ordinary text.
     """
 
     def __init__(self, folder: str):
-        self.exact = Tokenizer.from_file(os.path.join(folder, VOCABULARY))
+        path = os.path.join(folder, VOCABULARY)
+        self.marked, self.exact = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self.exact.encode_special_tokens = True
         values = byte_values()
-        special = {t.content for t in self.exact.get_added_tokens_decoder().values()}
-        ranks = {bytes(map(values.__getitem__, piece)): i for piece, i in self.exact.get_vocab(False).items() if piece not in special}
+        self.special = {t.content for t in self.exact.get_added_tokens_decoder().values()}
+        ranks = {bytes(map(values.__getitem__, piece)): i for piece, i in self.exact.get_vocab(False).items() if piece not in self.special}
         self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def ids(self, text: str) -> list[int]:
+    def ids(self, text: str, marks: bool = False) -> list[int]:
+        if marks and any(name in text for name in self.special):
+            return self.marked.encode(text, add_special_tokens=False).ids
         if LONG_GAP.search(text):
             return self.exact.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
-    def array(self, text: str, end: int | None = None) -> np.ndarray:
+    def array(self, text: str, end: int | None = None, marks: bool = False) -> np.ndarray:
         """Ids as little-endian 32-bit integers, with ``end`` after them if given."""
-        ids = self.ids(text)
+        ids = self.ids(text, marks)
         if end is not None:
             ids.append(end)
         return np.array(ids, "<u4")

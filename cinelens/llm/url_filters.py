@@ -25,6 +25,12 @@ def path_of(url: Column | str) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def place_of(url: Column | str) -> Column:
+    """Host and the rest of the url without its fragment, which names a page; a query may lead to another one."""
+    rest = F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^#]*)", 1), F.lit(""))
+    return F.struct(host_of(url).alias("host"), rest.alias("rest"))
+
+
 def rule_of(host: Column, path: Column, rules: dict[str, str]) -> Column:
     """The longest rule for the host or a parent domain whose path starts the page's path, or null."""
     fits = []
@@ -76,18 +82,17 @@ def page_links(pages: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, links: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """Host, path, rule and verdict of every page's url.
 
-    A page with a rule has that rule's verdict.  Others take the verdict of their aliases, the places (host and
-    path) that ``links`` (``source``, ``target``) connect them with: allowed if any alias is explicitly allowed,
-    else blocked if any is blocked, else allowed.
+    A page with a rule has that rule's verdict.  Others take the verdict of their aliases, the urls that ``links``
+    (``source``, ``target``) connect them with: allowed if any alias is explicitly allowed, else blocked if any is
+    blocked, else allowed.  Urls that differ in their fragment alone are one.
     """
-    urls = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
+    urls = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"), place_of("url").alias("node"))
     judged = urls.withColumn("rule", rule_of(F.col("host"), F.col("path"), rules))
-    both = links.select(F.struct(host_of("source").alias("host"), path_of("source").alias("path")).alias("a"),
-                        F.struct(host_of("target").alias("host"), path_of("target").alias("path")).alias("b")).where("a.host != '' AND b.host != ''")
+    both = links.select(place_of("source").alias("a"), place_of("target").alias("b")).where("a.host != '' AND b.host != ''")
     roots = components(both)
     members = roots.union(roots.select("root", "root")).distinct()
-    own = verdict_of(rule_of(F.col("node.host"), F.col("node.path"), rules), rules)
+    own = verdict_of(rule_of(F.col("node.host"), F.regexp_extract("node.rest", r"^[^?]*", 0), rules), rules)
     groups = members.groupBy("root").agg(F.min(own).alias("shared"))  # "allow" sorts before "block"
-    shared = members.join(groups, "root").select("node.host", "node.path", "shared")
+    shared = members.join(groups, "root").select("node", "shared")
     verdict = F.coalesce(verdict_of(F.col("rule"), rules), "shared", F.lit("allow"))
-    return judged.join(shared, ["host", "path"], "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"))
+    return judged.join(shared, "node", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"))
