@@ -60,11 +60,11 @@ MISSING = -9999
 
 
 def usable_readings(weather: DataFrame) -> DataFrame:
-    """Distinct readings with a ``day``: a valid date, no failed quality check (``col2``), and a value."""
+    """Readings with a ``day``: a valid date, no failed quality check (``col2``), and a value."""
     day = F.when(F.col("ts").rlike("^[0-9]{8}$"), F.try_to_date("ts", "yyyyMMdd"))
     passed = F.coalesce("col2", F.lit("")) == ""
     return (weather.select(*READING, day.alias("day"))
-            .where(F.col("day").isNotNull() & passed & F.col("temperature").isNotNull() & (F.col("temperature") != MISSING)).distinct())
+            .where(F.col("day").isNotNull() & passed & F.col("temperature").isNotNull() & (F.col("temperature") != MISSING)))
 
 
 def monthly_climate(weather: DataFrame) -> DataFrame:
@@ -72,13 +72,26 @@ def monthly_climate(weather: DataFrame) -> DataFrame:
 
     ``mean_high`` and ``mean_low`` are the means of the month's TMAX and TMIN values, ``wet_days`` the days with
     precipitation, and ``usual_low`` the mean of the station's TMIN values in that month of the year over all years.
-    Means are NULL without values.  The yearly means come from the monthly sums, so the readings are grouped once.
+    Means are NULL without values, and repeated readings count once.  The yearly means come from the monthly sums, so the readings are grouped once.
     """
     value = lambda measure: F.when(F.col("measure") == measure, F.col("temperature"))
-    monthly = (usable_readings(weather).where(F.col("measure").isin("TMAX", "TMIN", "PRCP"))
+    monthly = (usable_readings(weather).where(F.col("measure").isin("TMAX", "TMIN", "PRCP")).distinct()
                .groupBy("station_id", F.trunc("day", "month").alias("month"))
                .agg(F.avg(value("TMAX")).alias("mean_high"), F.sum(value("TMIN")).alias("_lows"), F.count(value("TMIN")).alias("_n"),
                     F.count_distinct(F.when(value("PRCP") > 0, F.col("day"))).alias("wet_days")))
     years = Window.partitionBy("station_id", F.month("month"))
     return monthly.select("station_id", "month", "mean_high", F.try_divide("_lows", "_n").alias("mean_low"), "wet_days",
                           F.try_divide(F.sum("_lows").over(years), F.sum("_n").over(years)).alias("usual_low"))
+
+
+def frost_spells(weather: DataFrame) -> DataFrame:
+    """``station_id, first_day, last_day, days, lowest``: every unbroken run of days with a TMIN below 0.
+
+    A day without a usable reading ends a run.  Readings are first reduced to one low a day, so a station's window
+    holds its days only.  Consecutive days differ from their number in order by the same date.
+    """
+    lows = readings_of(usable_readings(weather)).groupBy("station_id", "day").agg(F.min("temperature").alias("low")).where(F.col("low") < 0)
+    nth = F.row_number().over(Window.partitionBy("station_id").orderBy("day"))
+    return (lows.withColumn("_run", F.date_sub("day", nth)).groupBy("station_id", "_run")
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").cast("int").alias("days"), F.min("low").alias("lowest"))
+            .drop("_run"))

@@ -38,6 +38,14 @@ months AS (
 SELECT a.station_id, a.month, mean_high, mean_low, wet_days, usual_low
 FROM months a LEFT JOIN lows b ON a.station_id = b.station_id AND month(a.month) = b.m
 """
+FROST_SPELLS_SQL = """
+WITH lows AS (
+  SELECT station_id, CAST(try_strptime(ts, '%Y%m%d') AS DATE) AS day, min(temperature) AS low FROM station_readings
+  WHERE measure = 'TMIN' AND regexp_full_match(ts, '[0-9]{8}') AND try_strptime(ts, '%Y%m%d') IS NOT NULL AND col2 = '' AND temperature <> -9999
+  GROUP BY ALL HAVING min(temperature) < 0),
+runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY station_id ORDER BY day) AS INT) AS run FROM lows)
+SELECT station_id, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS INT) AS days, min(low) AS lowest FROM runs GROUP BY station_id, run
+"""
 
 
 def friends_up_to_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +81,8 @@ def customer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean highs and lows, wet days and the usual low of every station and month."""
     return U.monthly_climate(tables.load_table(spark, data_dir, "station_readings"))
+
+
+def frost_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken run of frost days at each weather station, with its length and lowest temperature."""
+    return U.frost_spells(tables.load_table(spark, data_dir, "station_readings"))

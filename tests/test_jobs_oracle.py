@@ -63,6 +63,9 @@ CASES = {
     "station_monthly_climate": (uj.station_monthly_climate, uj.STATION_MONTHLY_CLIMATE_SQL, False),
     "rater_retention": (rj.rater_retention, rj.RATER_RETENTION_SQL, False),
     "similarity_recommender_backtest": (sj.similarity_recommender_backtest, sj.SIMILARITY_RECOMMENDER_BACKTEST_SQL, False),
+    "frost_spells": (uj.frost_spells, uj.FROST_SPELLS_SQL, False),
+    "hero_circle_density": (gj.hero_circle_density, gj.HERO_CIRCLE_DENSITY_SQL, False),
+    "monthly_movie_chart": (cj.monthly_movie_chart, cj.MONTHLY_MOVIE_CHART_SQL, False),
     "validate_ratings": (qj.validate_ratings, qj.VALIDATE_RATINGS_SQL, False),
     "conform_ratings": (qj.conform_ratings, qj.CONFORM_RATINGS_SQL, False),
     "latest_ratings_upsert": (up.latest_ratings_upsert, up.LATEST_RATINGS_UPSERT_SQL, False),

@@ -84,3 +84,18 @@ def test_retention_counts_users_once_a_month(spark):
     assert found == {("2020-01-01", 0): (2, 2), ("2020-01-01", 1): (1, 2), ("2020-01-01", 12): (1, 2), ("2020-02-01", 0): (1, 1)}
     again = R.retention(table.union(table).orderBy(F.desc("ts")))
     assert {(r.cohort.isoformat(), r.month_no): (r.active, r.cohort_size) for r in again.collect()} == found
+
+
+def test_frost_spells_cross_months_and_end_at_gaps(spark):
+    rows = [("a", d, "TMIN", t, "", "", "") for d, t in (("20191231", -5), ("20200101", -1), ("20200101", 4), ("20200102", 0), ("20200103", -2), ("20200105", -9), ("20200106", -3))]
+    rows += [("b", "20200104", "TMIN", -7, "", "", ""), ("b", "20200105", "TMIN", -7, "", "X", ""), rows[0]]
+    table = spark.createDataFrame(rows, "station_id string, ts string, measure string, temperature int, col1 string, col2 string, col3 string")
+    found = sorted((r.station_id, r.first_day.isoformat(), r.last_day.isoformat(), r.days, r.lowest) for r in U.frost_spells(table).collect())
+    assert found == [("a", "2019-12-31", "2020-01-01", 2, -5), ("a", "2020-01-03", "2020-01-03", 1, -2), ("a", "2020-01-05", "2020-01-06", 2, -9),
+                     ("b", "2020-01-04", "2020-01-04", 1, -7)]
+
+
+def test_circle_density_counts_every_triangle_for_its_three_nodes(spark):
+    table = lines(spark, "1 2 3 4 1", "2 3", "3 4 4", "5 1", "6 6", "7")
+    found = {r.node_id: (r.partners, r.linked_pairs, r.density) for r in G.circle_density(G.node_links(table)).collect()}
+    assert found == {1: (4, 2, 2 / 6), 2: (2, 1, 1.0), 3: (3, 2, 2 / 3), 4: (2, 1, 1.0), 5: (1, 0, None)}
