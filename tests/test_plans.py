@@ -84,4 +84,5 @@ def test_global_sketches_merge_in_two_levels(spark, small_dir):
     ratings = tables.ratings(spark, small_dir)
     for df in (A.rating_totals(ratings), A.movie_popularity_top(ratings, 100)):
         text = plan_text(df)
-        assert "hashpartitioning(_g" in text and "SinglePartition" in text
+        # The second level has one group: a global aggregate, or a constant key where an empty table gives no row.
+        assert "hashpartitioning(_g" in text and ("SinglePartition" in text or "hashpartitioning(0#" in text)
