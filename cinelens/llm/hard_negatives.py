@@ -11,7 +11,6 @@ rows; the best of every cell are then ranked per anchor.  Every anchor meets eve
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
