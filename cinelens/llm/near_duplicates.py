@@ -6,6 +6,9 @@ shingle that came first.  A text stops drawing arrivals once they come later tha
 texts agree on a register with the probability Jaccard similarity of their weighted shingles.  Texts that agree
 on a whole band of registers are compared by signature, and likely pairs are verified on the exact shingle sets.
 Because sets are what is verified, a text with repeated shingles is also signed with all weights 1.
+
+Large groups are first linked through their centres.  Whatever that leaves out is compared afterwards: rows of one
+band value that are still in different classes meet in cells of bounded size, so no likely pair goes unverified.
 """
 
 from __future__ import annotations
@@ -32,11 +35,14 @@ REGISTERS = BANDS * ROWS
 LIKELY = 0.64
 #: Rows of one band value that are compared with each other at once.
 BLOCK_ROWS = 4096
-#: Earlier groups that a leader of one band value is paired with, by likeness and again by size; other bands bring it
-#: together with others.
+#: Earlier groups that a leader of one band value is paired with at first, by likeness and again by size.
 NEAREST = 8
 #: Leaders of the largest groups that a block of one band value passes on to the next block.
 CENTRES = 64
+#: Rows on each side of a cell in which different classes of one band value are compared.
+CELL = 2048
+#: Tasks that share the rows of one band value when its classes are looked up.
+SALTS = 16
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,9 +157,11 @@ def _likely_pairs(digests: np.ndarray) -> tuple[list[tuple[int, int]], list[int]
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs of rows (band, digest, key) that come sorted by band; runs over a batch's end are carried on.
+    """Likely pairs (``a``, ``b``) of rows (band, digest, key) that come sorted by band; runs over a batch's end are carried on.
 
-    A long run is compared block by block, each block together with the centres of the earlier ones.
+    A long run is compared block by block, each block together with the centres of the earlier ones.  Rows of runs
+    that this may not settle come out again, without a ``b``: runs with several leaders, and the first and last run of
+    each table, which other tables or tasks may hold the rest of.
     """
     held: pa.Table | None = None
 
@@ -166,7 +174,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         else:
             rest = len(band)
         keys, digests = table.column("key"), table.column("digest")
-        a, b, centres = [], [], []
+        a, b, centres, unsettled = [], [], [], []
         for lo, hi in zip(starts[:-1], starts[1:], strict=True):
             centres = []
             for at in range(lo, hi, BLOCK_ROWS) if hi - lo > 1 else ():
@@ -176,9 +184,14 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 a += [here[x] for x, _ in likely]
                 b += [here[y] for _, y in likely]
                 centres = here[leaders].tolist()
-        found = pa.table({"a": keys.take(pa.array(a, pa.int64())), "b": keys.take(pa.array(b, pa.int64()))}).combine_chunks()
+            if lo == 0 or hi == starts[-1] or (hi - lo > 2 and len(centres) > 1):
+                unsettled += range(lo, hi)
+        first, second = pa.array([*a, *unsettled], pa.int64()), pa.array([*b, *[None] * len(unsettled)], pa.int64())
+        again = pa.array([*[None] * len(a), *unsettled], pa.int64())
+        found = pa.table({"a": keys.take(first), "b": keys.take(second), "band": table.column("band").take(again),
+                          "digest": digests.take(again)}).combine_chunks()
         left = table.slice(rest) if whole or rest < len(band) else table.take(pa.array(centres, pa.int64()))
-        return (found.to_batches()[0] if a else None), left
+        return (found.to_batches()[0] if len(first) else None), left
 
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -192,6 +205,76 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield found
 
 
+def _across(partners: int | None):
+    """Likely pairs of rows of different classes in one cell; rows (cell, asks, key, digest, root) come sorted by cell.
+
+    Rows that ask are compared with all rows of their cell, and paired with the ``partners`` most similar ones of each
+    other class, or with all that are likely.
+    """
+
+    def pairs(table: pa.Table) -> pa.RecordBatch:
+        cell, asks = table.column("cell").to_numpy(), table.column("asks").to_numpy()
+        root = table.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
+        digests = np.frombuffer(b"".join(table.column("digest").to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        starts = np.concatenate([[0], np.flatnonzero(cell[1:] != cell[:-1]) + 1, [len(cell)]])
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for lo, hi in zip(starts[:-1], starts[1:], strict=True):
+            for row in lo + np.flatnonzero(asks[lo:hi]):
+                equal = (digests[lo:hi] == digests[row]).sum(axis=1)
+                near = np.flatnonzero((equal >= LIKELY * REGISTERS) & (root[lo:hi] != root[row]))
+                if partners and len(near) > partners:
+                    near = near[np.lexsort((-equal[near], root[lo + near]))]
+                    own = root[lo + near]
+                    near = near[np.concatenate([np.ones(partners, bool), own[partners:] != own[:-partners]])]
+                a.append(np.full(len(near), row))
+                b.append(lo + near)
+        keys = table.column("key")
+        return pa.table({"a": keys.take(pa.array(np.concatenate(a))), "b": keys.take(pa.array(np.concatenate(b)))}).combine_chunks()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            cell = batch.column("cell").to_numpy()
+            if held and cell[-1] == held[-1].column("cell")[-1].as_py():
+                held.append(batch)
+                continue
+            cut = int(np.flatnonzero(cell == cell[-1])[0])
+            yield from pairs(pa.Table.from_batches([*held, batch.slice(0, cut)])).to_batches() if held or cut else ()
+            held = [batch.slice(cut)]
+        if held:
+            yield from pairs(pa.Table.from_batches(held)).to_batches()
+
+    return compare
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _pairs_across(rows: DataFrame, roots: DataFrame, partners: int | None) -> DataFrame:
+    """Likely pairs of ``rows`` (band, digest, key) that share a band value but not their root.
+
+    The largest class of a band value needs no comparison with itself, so only the other rows ask.  They and the rows
+    asked are dealt to a grid of cells of about CELL by CELL rows, however many rows a band value has.
+    """
+    rooted = written(rows.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key")), "near_duplicates")
+    bands = (rooted.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band")
+             .agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+             .select("band", F.col("main.root").alias("main"), F.ceil(F.col("n") / CELL).alias("columns"),
+                     F.ceil((F.col("n") - F.col("main.n")) / CELL).alias("lines"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    place = F.xxhash64("key")
+    mixed = rooted.withColumn("salt", F.pmod(place, F.lit(SALTS)).cast("int")).join(bands, ["band", "salt"])
+    line, column = F.pmod(place, "lines"), F.pmod(place, "columns")
+    own = ["key", "digest", "root"]
+    asking = (mixed.where("root != main").select("band", *own, line.alias("line"), F.explode(F.expr("sequence(0, columns - 1)")).alias("column"))
+              .select(F.xxhash64("band", "line", "column").alias("cell"), F.lit(True).alias("asks"), *own))
+    asked = (mixed.select("band", *own, column.alias("column"), F.explode(F.expr("sequence(0, lines - 1)")).alias("line"))
+             .select(F.xxhash64("band", "line", "column").alias("cell"), F.lit(False).alias("asks"), *own))
+    return _ordered(asking.union(asked).repartition("cell").sortWithinPartitions("cell").mapInArrow(_across(partners), "a binary, b binary"))
+
+
 @lru_cache(maxsize=64)
 def _shingle_set(text: str) -> np.ndarray:
     return shingles(*buffers(pa.array([text])))[0]
@@ -208,24 +291,42 @@ def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
-def near_links(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """Verified pairs (``a``, ``b``, ``jaccard``) of different texts, by their keys.
+def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` whose texts are similar enough."""
+    # Merge joins at every size: the wanted keys and texts grow with the corpus, so none is ever broadcast.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().hint("merge")
+    some = written(texts.join(wanted, "key", "left_semi").dropDuplicates(["key"]), "near_duplicates")
+    compared = (pairs.join(some.toDF("a", "text_a").hint("merge"), "a").join(some.toDF("b", "text_b").hint("merge"), "b")
+                .select("a", "b", similarity("text_a", "text_b").alias("jaccard")))
+    return written(compared.where(F.col("jaccard") >= threshold).select("a", "b"), "near_duplicates")
+
+
+def near_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """The classes of different texts that are near copies: each text's key as ``node``, and the smallest one as ``root``.
 
-    Groups of copies are linked through their centres, not as all pairs.
+    Groups of copies are linked through their centres, not as all pairs.  Likely pairs that this leaves in different
+    classes are verified next, first the two most similar ones of each text and class, then all that remain.  Texts
+    without near copies, and the roots themselves, have no row.
     """
     texts = docs.select(text_key(), F.coalesce("text", F.lit("")).alias("text"))
     signed = texts.mapInArrow(_sign, "key binary, weighted boolean, bands array<long>, digest binary")
     unique = written(signed.groupBy("key", "weighted").agg(F.first("bands").alias("bands"), F.first("digest").alias("digest")), "near_duplicates")
-    pairs = written(unique.select(F.explode("bands").alias("band"), "digest", "key")
+    found = written(unique.select(F.explode("bands").alias("band"), "digest", "key")
                     .repartitionByRange("band", "digest").sortWithinPartitions("band", "digest")
-                    .mapInArrow(_candidates, "a binary, b binary").where("a != b")
-                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near_duplicates")
-    # Merge joins at every size: the wanted keys and texts grow with the corpus, so none is ever broadcast.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().hint("merge")
-    some = written(texts.join(wanted, "key", "left_semi").dropDuplicates(["key"]), "near_duplicates")
-    compared = (pairs.join(some.toDF("a", "text_a").hint("merge"), "a").join(some.toDF("b", "text_b").hint("merge"), "b")
-                .select("a", "b", similarity("text_a", "text_b").alias("jaccard")))
-    return compared.where(F.col("jaccard") >= threshold)
+                    .mapInArrow(_candidates, "a binary, b binary, band long, digest binary"), "near_duplicates")
+    tried = written(_ordered(found.where("b IS NOT NULL")), "near_duplicates")
+    unsettled = found.where("b IS NULL").select("band", "digest", F.col("a").alias("key")).distinct()
+    links = _verified(tried, texts, threshold)
+    roots = components(links)
+    for partners in (2, None):
+        likely = written(_pairs_across(unsettled, roots, partners), "near_duplicates")
+        if likely.isEmpty():
+            break
+        more = _verified(likely.join(tried, ["a", "b"], "left_anti"), texts, threshold)
+        if not more.isEmpty():
+            roots = components(links := links.union(more))
+        tried = tried.union(likely)
+    return roots
 
 
 def duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -233,7 +334,7 @@ def duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFra
 
     Copies of copies belong together.  Equal texts are always in one class, also empty ones; null texts count as empty.
     """
-    roots = components(near_links(docs, threshold).select("a", "b"))
+    roots = near_classes(docs, threshold)
     rows = (docs.select("doc_id", text_key()).join(roots.withColumnRenamed("node", "key"), "key", "left")
             .select("doc_id", F.coalesce("root", "key").alias("class")))
     classes = rows.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
@@ -241,8 +342,9 @@ def duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFra
 
 
 def keep_one(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """One document of each class of copies and near copies, all columns as they are."""
-    roots = components(near_links(docs, threshold).select("a", "b"))
-    names, own = docs.columns, new_name(docs, "text_key")
-    one = docs.select(*names, text_key("text").alias(own)).dropDuplicates([own])
-    return one.join(roots.select(F.col("node").alias(own)), own, "left_anti").select(*names)
+    """One document of each class of copies and near copies, all columns as they are; of equal texts, the smallest doc_id's."""
+    roots = near_classes(docs, threshold)
+    own = new_name(docs, "text_key")
+    first = F.min_by(F.struct(*docs.columns), F.struct(F.col("doc_id").isNull(), "doc_id"))
+    one = docs.groupBy(text_key("text").alias(own)).agg(first.alias("row"))
+    return one.join(roots.select(F.col("node").alias(own)), own, "left_anti").select("row.*")

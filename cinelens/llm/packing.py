@@ -82,8 +82,8 @@ def pack(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.
     rooms: list[int] = []
     large = order[(lengths[order] > capacity * LARGE) & (lengths[order] < capacity)]
     placed = np.zeros(len(lengths), bool)
-    if len(large) >= 4 * GROUPS:
-        groups = np.array_split(large, GROUPS)
+    if len(large):
+        groups = np.array_split(large, min(GROUPS, math.ceil(len(large) / 4)))
         sizes = np.array([lengths[g[0]] for g in groups])
         queues = [iter(g.tolist()) for g in groups]
         for times, counts in configurations(sizes, np.array([len(g) for g in groups], float), capacity):
