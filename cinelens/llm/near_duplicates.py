@@ -14,7 +14,6 @@ band value that are still in different classes meet in cells of bounded size, so
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +40,8 @@ NEAREST = 8
 CENTRES = 64
 #: Rows on each side of a cell in which different classes of one band value are compared.
 CELL = 2048
+#: Memory of a worker for the shingle sets of texts that it compared lately.
+SET_BYTES = 32 << 20
 #: Tasks that share the rows of one band value when its classes are looked up.
 SALTS = 16
 
@@ -275,9 +276,23 @@ def _pairs_across(rows: DataFrame, roots: DataFrame, partners: int | None) -> Da
     return _ordered(asking.union(asked).repartition("cell").sortWithinPartitions("cell").mapInArrow(_across(partners), "a binary, b binary"))
 
 
-@lru_cache(maxsize=64)
+_sets: dict[str, np.ndarray] = {}
+_room = SET_BYTES
+
+
 def _shingle_set(text: str) -> np.ndarray:
-    return shingles(*buffers(pa.array([text])))[0]
+    """The text's shingles; the worker keeps those of recent texts, since a text of a large group is in many pairs."""
+    global _room
+    if (found := _sets.get(text)) is None:
+        found = shingles(*buffers(pa.array([text])))[0]
+        size = found.nbytes + 4 * len(text)
+        if size > _room:
+            _sets.clear()
+            _room = SET_BYTES
+        if size <= _room:
+            _sets[text] = found
+            _room -= size
+    return found
 
 
 @F.arrow_udf(DoubleType())
