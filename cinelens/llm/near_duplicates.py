@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -206,31 +207,55 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield found
 
 
-def _across(partners: int | None):
-    """Likely pairs of rows of different classes in one cell; rows (cell, asks, key, digest, root) come sorted by cell.
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's set of shingles beside its key."""
+    for batch in batches:
+        for lo, hi in slices(batch.column("text")):
+            part = batch.slice(lo, hi - lo)
+            hashes, text, _ = shingles(*buffers(part.column("text")))
+            bounds = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=hi - lo))]).astype(np.int32)
+            sets = pa.ListArray.from_arrays(bounds, hashes[np.argsort(text, kind="stable")].view(np.int64))
+            yield pa.RecordBatch.from_arrays([part.column("key"), sets], ["key", "shingles"])
+
+
+def _links_of_cells(threshold: float):
+    """Links between classes within one cell; rows (cell, asks, key, digest, root, shingles) come sorted by cell.
 
-    Rows that ask are compared with all rows of their cell, and paired with the ``partners`` most similar ones of each
-    other class, or with all that are likely.
+    Rows that ask are compared with all rows of their cell that are in another class, first by signature and then by
+    their shingle sets.  A link unites its two classes, so a cell passes on fewer links than it has classes.
     """
 
-    def pairs(table: pa.Table) -> pa.RecordBatch:
+    def links(table: pa.Table) -> pa.RecordBatch:
         cell, asks = table.column("cell").to_numpy(), table.column("asks").to_numpy()
-        root = table.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
+        group = table.column("root").combine_chunks().dictionary_encode().indices.to_numpy().copy()
         digests = np.frombuffer(b"".join(table.column("digest").to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        sets = table.column("shingles").combine_chunks()
+        size = pc.list_value_length(sets).to_numpy()
+        known, member = np.unique(pc.list_flatten(sets).to_numpy(), return_inverse=True)
+        first = np.cumsum(size) - size
+        own = np.zeros(len(known), bool)
         starts = np.concatenate([[0], np.flatnonzero(cell[1:] != cell[:-1]) + 1, [len(cell)]])
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        a, b = [], []
         for lo, hi in zip(starts[:-1], starts[1:], strict=True):
             for row in lo + np.flatnonzero(asks[lo:hi]):
                 equal = (digests[lo:hi] == digests[row]).sum(axis=1)
-                near = np.flatnonzero((equal >= LIKELY * REGISTERS) & (root[lo:hi] != root[row]))
-                if partners and len(near) > partners:
-                    near = near[np.lexsort((-equal[near], root[lo + near]))]
-                    own = root[lo + near]
-                    near = near[np.concatenate([np.ones(partners, bool), own[partners:] != own[:-partners]])]
-                a.append(np.full(len(near), row))
-                b.append(lo + near)
+                near = lo + np.flatnonzero((equal >= LIKELY * REGISTERS) & (group[lo:hi] != group[row]))
+                if not len(near):
+                    continue
+                mine = member[first[row]: first[row] + size[row]]
+                own[mine] = True
+                starts_at = np.cumsum(size[near]) - size[near]
+                theirs = np.arange(size[near].sum()) + np.repeat(first[near] - starts_at, size[near])
+                both = np.add.reduceat(own[member[theirs]], starts_at, dtype=np.int64)
+                own[mine] = False
+                linked = near[both / (size[row] + size[near] - both) >= threshold]
+                classes, at = np.unique(group[linked], return_index=True)
+                a += [row] * len(at)
+                b += linked[at].tolist()
+                if len(at):
+                    group[lo:hi][np.isin(group[lo:hi], classes)] = group[row]
         keys = table.column("key")
-        return pa.table({"a": keys.take(pa.array(np.concatenate(a))), "b": keys.take(pa.array(np.concatenate(b)))}).combine_chunks()
+        return pa.table({"a": keys.take(pa.array(a, pa.int64())), "b": keys.take(pa.array(b, pa.int64()))}).combine_chunks()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -242,10 +267,10 @@ def _across(partners: int | None):
                 held.append(batch)
                 continue
             cut = int(np.flatnonzero(cell == cell[-1])[0])
-            yield from pairs(pa.Table.from_batches([*held, batch.slice(0, cut)])).to_batches() if held or cut else ()
+            yield from links(pa.Table.from_batches([*held, batch.slice(0, cut)])).to_batches() if held or cut else ()
             held = [batch.slice(cut)]
         if held:
-            yield from pairs(pa.Table.from_batches(held)).to_batches()
+            yield from links(pa.Table.from_batches(held)).to_batches()
 
     return compare
 
@@ -254,11 +279,12 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _pairs_across(rows: DataFrame, roots: DataFrame, partners: int | None) -> DataFrame:
-    """Likely pairs of ``rows`` (band, digest, key) that share a band value but not their root.
+def _links_across(rows: DataFrame, roots: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links between ``rows`` (band, digest, key) that share a band value but not their root.
 
     The largest class of a band value needs no comparison with itself, so only the other rows ask.  They and the rows
-    asked are dealt to a grid of cells of about CELL by CELL rows, however many rows a band value has.
+    asked are dealt to a grid of cells of about CELL by CELL rows, however many rows a band value has.  Pairs are
+    verified inside the cells, as their number grows with the square of a group's size.
     """
     rooted = written(rows.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key")), "near_duplicates")
     bands = (rooted.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band")
@@ -266,14 +292,17 @@ def _pairs_across(rows: DataFrame, roots: DataFrame, partners: int | None) -> Da
              .select("band", F.col("main.root").alias("main"), F.ceil(F.col("n") / CELL).alias("columns"),
                      F.ceil((F.col("n") - F.col("main.n")) / CELL).alias("lines"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
     place = F.xxhash64("key")
-    mixed = rooted.withColumn("salt", F.pmod(place, F.lit(SALTS)).cast("int")).join(bands, ["band", "salt"])
+    mixed = written(rooted.withColumn("salt", F.pmod(place, F.lit(SALTS)).cast("int")).join(bands, ["band", "salt"]), "near_duplicates")
+    sets = (texts.join(mixed.select("key").distinct().hint("merge"), "key", "left_semi").dropDuplicates(["key"])
+            .mapInArrow(_shingled, "key binary, shingles array<long>"))
     line, column = F.pmod(place, "lines"), F.pmod(place, "columns")
     own = ["key", "digest", "root"]
     asking = (mixed.where("root != main").select("band", *own, line.alias("line"), F.explode(F.expr("sequence(0, columns - 1)")).alias("column"))
               .select(F.xxhash64("band", "line", "column").alias("cell"), F.lit(True).alias("asks"), *own))
     asked = (mixed.select("band", *own, column.alias("column"), F.explode(F.expr("sequence(0, lines - 1)")).alias("line"))
              .select(F.xxhash64("band", "line", "column").alias("cell"), F.lit(False).alias("asks"), *own))
-    return _ordered(asking.union(asked).repartition("cell").sortWithinPartitions("cell").mapInArrow(_across(partners), "a binary, b binary"))
+    return (asking.union(asked).join(sets.hint("merge"), "key").repartition("cell").sortWithinPartitions("cell")
+            .select("cell", "asks", *own, "shingles").mapInArrow(_links_of_cells(threshold), "a binary, b binary"))
 
 
 _sets: dict[str, np.ndarray] = {}
@@ -320,8 +349,7 @@ def near_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """The classes of different texts that are near copies: each text's key as ``node``, and the smallest one as ``root``.
 
     Groups of copies are linked through their centres, not as all pairs.  Likely pairs that this leaves in different
-    classes are verified next, first the two most similar ones of each text and class, then all that remain.  Texts
-    without near copies, and the roots themselves, have no row.
+    classes are verified next.  Texts without near copies, and the roots themselves, have no row.
     """
     texts = docs.select(text_key(), F.coalesce("text", F.lit("")).alias("text"))
     signed = texts.mapInArrow(_sign, "key binary, weighted boolean, bands array<long>, digest binary")
@@ -333,15 +361,8 @@ def near_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     unsettled = found.where("b IS NULL").select("band", "digest", F.col("a").alias("key")).distinct()
     links = _verified(tried, texts, threshold)
     roots = components(links)
-    for partners in (2, None):
-        likely = written(_pairs_across(unsettled, roots, partners), "near_duplicates")
-        if likely.isEmpty():
-            break
-        more = _verified(likely.join(tried, ["a", "b"], "left_anti"), texts, threshold)
-        if not more.isEmpty():
-            roots = components(links := links.union(more))
-        tried = tried.union(likely)
-    return roots
+    more = written(_links_across(unsettled, roots, texts, threshold), "near_duplicates")
+    return roots if more.isEmpty() else components(links.union(more))
 
 
 def duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
