@@ -26,29 +26,31 @@ def drop_null_users(ratings: DataFrame) -> DataFrame:
     return drop_null_keys(ratings, "user_id")
 
 
-def distinct_ratings(ratings: DataFrame) -> DataFrame:
-    """Distinct (user_id, movie_id, rating) triples of rows with a user.
+def dealt_by_triple(rows: DataFrame) -> DataFrame:
+    """The triples of ``rows``, repeats included, dealt to tasks by their values, so that each can be grouped in one task.
 
-    ``distinct`` plans as a partial hash aggregate before the shuffle, so exact
-    repeats collapse map-side and a hot user only costs its distinct triples.
+    Few triples repeat, so grouping them in the tasks that read the input as well would hold nearly all rows of an
+    input split in memory.  A hot user's triples are spread over all tasks.
     """
-    return drop_null_users(ratings).select(*TRIPLE).distinct()
+    return rows.select(*TRIPLE).repartition(*TRIPLE)
+
+
+def distinct_ratings(ratings: DataFrame) -> DataFrame:
+    """Distinct (user_id, movie_id, rating) triples of rows with a user."""
+    return dealt_by_triple(drop_null_users(ratings)).distinct()
 
 
 def rating_totals(ratings: DataFrame) -> DataFrame:
     """One row: raw row count and distinct triple count.
 
-    Both counts come from one pass: the triples are grouped once, and each group
-    carries its raw multiplicity, so the raw total is a sum over the groups plus
-    the rows without a user.
+    Each distinct triple carries its raw multiplicity, so the raw total is a sum
+    over the triples plus the rows without a user.
     """
-    per_triple = (ratings
-                  .groupBy(F.col("user_id").isNull().alias("no_user"), *TRIPLE)
-                  .agg(F.count(F.lit(1)).alias("rows")))
-    return per_triple.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("n_total"),
-        F.count_if(~F.col("no_user")).cast("bigint").alias("n_distinct"),
-    )
+    per_triple = dealt_by_triple(drop_null_users(ratings)).groupBy(*TRIPLE).agg(F.count(F.lit(1)).alias("rows"))
+    no_user = ratings.where(F.col("user_id").isNull()).agg(F.count(F.lit(1)).alias("rows"))
+    counts = per_triple.select("rows", F.lit(1).alias("triples")).unionByName(no_user.select("rows", F.lit(0).alias("triples")))
+    return counts.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("n_total"),
+                      F.coalesce(F.sum("triples"), F.lit(0)).cast("bigint").alias("n_distinct"))
 
 
 def rating_histogram(ratings: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import io
 import pytest
 
 from cinelens.plans import catalog_jobs, graph_jobs, rating_jobs, similarity_jobs, summary_jobs, text_jobs
+from cinelens.operators import ratings as R
 from cinelens.operators import similarity as S
 from cinelens.sources import tables
 
@@ -33,6 +34,13 @@ def test_no_python_or_cartesian(spark, small_dir, job):
         assert bad not in text, bad
 
 
+def test_triples_are_grouped_only_after_they_are_dealt(spark, small_dir):
+    ratings = tables.ratings(spark, small_dir)
+    for df in (R.distinct_ratings(ratings), R.rating_totals(ratings)):
+        first_scan = plan_text(df).split("\n\n")[0].split("Scan parquet")[0]
+        assert "HashAggregate" not in first_scan[first_scan.rindex("Exchange"):]
+
+
 def test_liked_filter_and_pruning_reach_the_scan(spark, small_dir):
     text = plan_text(S.item_similarity(tables.ratings(spark, small_dir)))
     assert "GreaterThan(rating,3)" in text
