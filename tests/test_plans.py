@@ -7,6 +7,7 @@ import io
 import pytest
 
 from cinelens.plans import catalog_jobs, graph_jobs, rating_jobs, similarity_jobs, summary_jobs, text_jobs
+from cinelens.operators import graph as G
 from cinelens.operators import ratings as R
 from cinelens.operators import similarity as S
 from cinelens.sources import tables
@@ -41,6 +42,11 @@ def test_triples_are_grouped_only_after_they_are_dealt(spark, small_dir):
         assert "HashAggregate" not in first_scan[first_scan.rindex("Exchange"):]
 
 
+def test_links_are_shuffled_once_before_repeats_are_removed(spark, small_dir):
+    tree = plan_text(G.node_links(tables.load_table(spark, small_dir, "hero_graph"))).split("\n\n")[0]
+    assert tree.count("Exchange") == 1 and "HashAggregate" not in tree[tree.index("Exchange"):]
+
+
 def test_liked_filter_and_pruning_reach_the_scan(spark, small_dir):
     text = plan_text(S.item_similarity(tables.ratings(spark, small_dir)))
     assert "GreaterThan(rating,3)" in text
