@@ -1,15 +1,23 @@
 """The paths taken only at large scale, forced on small tables by lowering their bounds."""
 
+import re
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cinelens.operators import factors as M
+from cinelens.operators import graph as G
+from cinelens.operators import ratings as R
 from cinelens.operators import similarity as S
 from cinelens.operators import skew
 from cinelens.plans import model_jobs
 from cinelens.plans import similarity_jobs as sj
 from cinelens.sources import tables
+from cinelens.streaming.similarity import SimilarityState
 
 from oracle import same_rows
+from test_plans import plan_text
 
 
 def _rows(df):
@@ -56,3 +64,9 @@ def test_movie_factors_scored_in_chunks(spark, small_dir, monkeypatch):
     monkeypatch.setattr(M, "ITEM_CHUNK", 7)
     chunked = _rows(M.top_unrated(model, rated, 10).select("user_id", "rank", "movie_id"))
     assert whole == chunked and whole
+
+
+def test_strong_pairs_are_whole_and_formed_among_movies_in_reach_only(spark, sf_dir):
+    ratings = tables.ratings(spark, sf_dir)
+    assert _rows(S.strong_similarity(ratings, 0.9, 5)) == _rows(S.qualifying(S.item_similarity(ratings), 0.9, 5)) != []
+    assert S.movies_in_reach(S.liked_ratings(ratings), 50).count() < ratings.select("movie_id").distinct().count() / 2
