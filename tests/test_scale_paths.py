@@ -66,6 +66,22 @@ def test_movie_factors_scored_in_chunks(spark, small_dir, monkeypatch):
     assert whole == chunked and whole
 
 
+def test_few_movies_are_scored_for_exact_lists(spark, monkeypatch):
+    n = 400
+    items = pa.table({"movie_id": np.arange(n), "b_m": np.linspace(1, 0, n), "features": [[0.01, 0.01 * (i % 7)] for i in range(n)]})
+    users = pa.table({"user_id": [1, 2], "features": [[0.5, 0.5], [0.0, 0.0]], "_base": [3.0, 2.0], "_seen": [[0, 1, 399], list(range(20))], "_length": [0.5**0.5, 0.0]})
+    monkeypatch.setattr(M, "FIRST_MOVIES", 16)
+    sizes, partition = [], np.partition
+    monkeypatch.setattr(M.np, "partition", lambda scores, *more: sizes.append(scores.size) or partition(scores, *more))
+    got = M._best_of_block(3)(users, items).to_pydict()
+    want = []
+    for user, p, base, seen in zip(*(users[c].to_pylist() for c in ("user_id", "features", "_base", "_seen"))):
+        scores = np.array(items["features"].to_pylist()) @ p + items["b_m"].to_numpy() + base
+        want += [(user, m) for m in sorted(set(range(n)) - set(seen), key=lambda m: (-scores[m], m))[:3]]
+    assert sorted(zip(got["user_id"], got["movie_id"])) == sorted(want)
+    assert sum(sizes) < n
+
+
 def test_strong_pairs_are_whole_and_formed_among_movies_in_reach_only(spark, sf_dir):
     ratings = tables.ratings(spark, sf_dir)
     assert _rows(S.strong_similarity(ratings, 0.9, 5)) == _rows(S.qualifying(S.item_similarity(ratings), 0.9, 5)) != []
