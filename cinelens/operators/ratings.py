@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelens.functions.expressions import SPLIT_SEED, SPLIT_TRAIN_CUT, rating_time, split_label, utc_day
+from cinelens.operators.skew import tasks_for
 
 TRIPLE = ["user_id", "movie_id", "rating"]
 
@@ -30,9 +31,9 @@ def dealt_by_triple(rows: DataFrame) -> DataFrame:
     """The triples of ``rows``, repeats included, dealt to tasks by their values, so that each can be grouped in one task.
 
     Few triples repeat, so grouping them in the tasks that read the input as well would hold nearly all rows of an
-    input split in memory.  A hot user's triples are spread over all tasks.
+    input split in memory.  A hot user's triples are spread over all tasks, whose number grows with the rows.
     """
-    return rows.select(*TRIPLE).repartition(*TRIPLE)
+    return rows.select(*TRIPLE).repartition(tasks_for(rows), *TRIPLE)
 
 
 def distinct_ratings(ratings: DataFrame) -> DataFrame:

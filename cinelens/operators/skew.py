@@ -26,6 +26,15 @@ DEFAULT_CHUNK = 4096
 BROADCAST_KEYS = 100_000
 
 
+# Rows that one task groups or sorts, about.
+TASK_ROWS = 1_000_000
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks to deal ``rows`` to, so that the memory of each does not grow with their number."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // TASK_ROWS))
+
+
 def key_salts(probe: DataFrame, key: str, chunk: int = DEFAULT_CHUNK, upper: DataFrame | None = None) -> DataFrame:
     """``key, salts`` for keys whose probe-side row count exceeds ``chunk``.
 

@@ -66,6 +66,14 @@ def test_movie_factors_scored_in_chunks(spark, small_dir, monkeypatch):
     assert whole == chunked and whole
 
 
+def test_tasks_that_group_triples_and_links_grow_with_the_rows(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    ratings, lines = tables.ratings(spark, small_dir), tables.load_table(spark, small_dir, "hero_graph")
+    for df in (R.distinct_ratings(ratings),):
+        tasks = int(re.search(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan_text(df))[1])
+        assert tasks >= df.count() // 200 > 8
+
+
 def test_few_movies_are_scored_for_exact_lists(spark, monkeypatch):
     n = 400
     items = pa.table({"movie_id": np.arange(n), "b_m": np.linspace(1, 0, n), "features": [[0.01, 0.01 * (i % 7)] for i in range(n)]})
