@@ -199,17 +199,14 @@ def sampled_triples(ratings: DataFrame, gamma: float = APPROX_GAMMA, above: int
     """Liked triples ``user_id, movie_id, rating, w`` to pair, with the rate ``q`` their movie is sampled at.
 
     Movies that cannot have more than ``min_pairs`` co-ratings with any other are
-    left out.  A user's ``n`` rows for a movie meet at most as many rows of
-    another movie as the user has for any single one, which bounds the support.
+    left out (:func:`movies_in_reach`), and rows are sampled before they are
+    grouped: the choice depends on the triple alone.
     """
-    triples = weighted_triples(liked_ratings(ratings, above))
-    rows = triples.groupBy("user_id", "movie_id").agg(F.sum("w").alias("_n"))
-    most = rows.groupBy("user_id").agg(F.max("_n").alias("_most"))
-    keep = (rows.join(most, "user_id").groupBy("movie_id")
-            .agg(F.sum("_n").alias("_n"), F.sum(F.col("_n") * F.col("_most")).alias("_bound"))
-            .where(F.col("_bound") > min_pairs)
-            .select("movie_id", F.least(F.lit(1.0), F.sqrt(F.lit(gamma) / F.col("_n"))).alias("q")))
-    return triples.join(keep, "movie_id").where(_unit_hash("user_id", "movie_id", "rating", seed=seed) < F.col("q"))
+    liked = liked_ratings(ratings, above)
+    keep = movies_in_reach(liked, min_pairs).select("movie_id", F.least(F.lit(1.0), F.sqrt(F.lit(gamma) / F.col("_n"))).alias("q"))
+    keep = F.broadcast(keep)
+    kept = liked.join(keep, "movie_id").where(_unit_hash("user_id", "movie_id", "rating", seed=seed) < F.col("q"))
+    return weighted_triples(kept).join(keep, "movie_id")
 
 
 def approx_item_similarity(ratings: DataFrame, gamma: float = APPROX_GAMMA, above: int = LIKED_ABOVE,
@@ -232,11 +229,12 @@ def approx_item_similarity(ratings: DataFrame, gamma: float = APPROX_GAMMA, abov
     kept = sampled_triples(ratings, gamma, above, seed, min_pairs)
     joined = salted_join(kept, kept, "user_id", F.col("p.movie_id") < F.col("b.movie_id"), chunk,
                          upper=_pairable(liked_ratings(ratings, above)))
-    w = (F.col("p_w") * F.col("b_w")).cast("double") / (F.col("p_q") * F.col("b_q"))
-    x = F.col("p_rating").cast("double")
-    y = F.col("b_rating").cast("double")
+    # All co-ratings of a pair have the same rate, so whole numbers are summed and weighted afterwards; scores need no weight.
+    w = F.col("p_w") * F.col("b_w")
+    x = F.col("p_rating").cast("bigint")
+    y = F.col("b_rating").cast("bigint")
     sums = (joined.groupBy(F.col("p_movie_id").alias("movie1"), F.col("b_movie_id").alias("movie2"))
             .agg(F.sum(w * x * y).alias("sxy"), F.sum(w * x * x).alias("sxx"), F.sum(w * y * y).alias("syy"),
-                 F.sum(w).alias("n_est")))
+                 (F.sum(w) / F.max(F.col("p_q") * F.col("b_q"))).alias("n_est")))
     return sums.select("movie1", "movie2", cosine(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"),
                        F.round("n_est").cast("bigint").alias("num_pairs"))

@@ -69,7 +69,7 @@ def test_movie_factors_scored_in_chunks(spark, small_dir, monkeypatch):
 def test_tasks_that_group_triples_and_links_grow_with_the_rows(spark, small_dir, monkeypatch):
     monkeypatch.setattr(skew, "TASK_ROWS", 100)
     ratings, lines = tables.ratings(spark, small_dir), tables.load_table(spark, small_dir, "hero_graph")
-    for df in (R.distinct_ratings(ratings),):
+    for df in (R.distinct_ratings(ratings), G.node_links(lines)):
         tasks = int(re.search(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan_text(df))[1])
         assert tasks >= df.count() // 200 > 8
 
@@ -94,3 +94,8 @@ def test_strong_pairs_are_whole_and_formed_among_movies_in_reach_only(spark, sf_
     ratings = tables.ratings(spark, sf_dir)
     assert _rows(S.strong_similarity(ratings, 0.9, 5)) == _rows(S.qualifying(S.item_similarity(ratings), 0.9, 5)) != []
     assert S.movies_in_reach(S.liked_ratings(ratings), 50).count() < ratings.select("movie_id").distinct().count() / 2
+
+
+def test_sampled_triples_are_shuffled_once(spark, small_dir):
+    tree = plan_text(S.sampled_triples(tables.ratings(spark, small_dir), min_pairs=5)).split("\n\n")[0]
+    assert tree.count(" Exchange (") == 1
