@@ -86,9 +86,11 @@ class SimilarityState:
         return self.spark.read.parquet(*paths) if paths else None
 
     def pair_sums(self, state: dict | None = None) -> DataFrame | None:
-        deltas = self._read((state or self._state())["deltas"])
-        if deltas is None:
-            return None
+        paths = (state or self._state())["deltas"]
+        deltas = self._read(paths)
+        # A delta has one row per pair, so a single one is the table of sums as it is.
+        if len(paths) < 2:
+            return deltas
         return deltas.groupBy("movie1", "movie2").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
 
     def similarity(self) -> DataFrame:

@@ -96,6 +96,12 @@ def test_strong_pairs_are_whole_and_formed_among_movies_in_reach_only(spark, sf_
     assert S.movies_in_reach(S.liked_ratings(ratings), 50).count() < ratings.select("movie_id").distinct().count() / 2
 
 
+def test_a_single_table_of_pair_sums_is_read_as_it_is(spark, small_dir, tmp_path):
+    state = SimilarityState(spark, str(tmp_path))
+    state.apply(tables.ratings(spark, small_dir), 0)
+    assert "Exchange" not in plan_text(state.similarity())
+
+
 def test_sampled_triples_are_shuffled_once(spark, small_dir):
     tree = plan_text(S.sampled_triples(tables.ratings(spark, small_dir), min_pairs=5)).split("\n\n")[0]
     assert tree.count(" Exchange (") == 1
