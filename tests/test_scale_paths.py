@@ -102,6 +102,20 @@ def test_a_single_table_of_pair_sums_is_read_as_it_is(spark, small_dir, tmp_path
     assert "Exchange" not in plan_text(state.similarity())
 
 
+def test_residuals_are_dealt_once_by_movie_and_once_by_user(spark, small_dir, monkeypatch):
+    train, _ = model_jobs.train_and_test(tables.ratings(spark, small_dir))
+    indexes = M.dense_index(train, "user_id"), M.dense_index(train, "movie_id")
+    parts, plans = M.biases(train), []
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(type(train), "checkpoint", lambda df, eager=True: plans.append(plan_text(df)) or df)
+    try:
+        assert M._residuals(train, *parts, *indexes).count() == train.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Dealing the triples themselves is the third exchange that carries ratings.
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*rating#", plans[0])) == 3
+
+
 def test_sampled_triples_are_shuffled_once(spark, small_dir):
     tree = plan_text(S.sampled_triples(tables.ratings(spark, small_dir), min_pairs=5)).split("\n\n")[0]
     assert tree.count(" Exchange (") == 1
