@@ -90,6 +90,19 @@ def test_few_movies_are_scored_for_exact_lists(spark, monkeypatch):
     assert sum(sizes) < n
 
 
+def test_movies_are_ordered_once_while_the_first_settle_all_lists(monkeypatch):
+    n, lengths = 400, [0.5, 0.1, 0.01, 0.0]
+    items = pa.table({"movie_id": np.arange(n), "b_m": np.linspace(1, 0, n), "features": [[0.01, 0.0]] * n})
+    users = pa.table({"user_id": range(4), "features": [[x, 0.0] for x in lengths], "_base": [3.0] * 4, "_seen": [[0, u] for u in range(4)], "_length": lengths})
+    monkeypatch.setattr(M, "FIRST_MOVIES", 16)
+    monkeypatch.setattr(M, "USERS_AT_ONCE", 1)
+    orders, argsort = [], np.argsort
+    monkeypatch.setattr(M.np, "argsort", lambda values: orders.append(len(values)) or argsort(values))
+    got = M._best_of_block(2)(users, items).to_pydict()
+    assert sorted(zip(got["user_id"], got["movie_id"])) == [(0, 1), (0, 2), (1, 2), (1, 3), (2, 1), (2, 3), (3, 1), (3, 2)]
+    assert orders == [n, n]
+
+
 def test_strong_pairs_are_whole_and_formed_among_movies_in_reach_only(spark, sf_dir):
     ratings = tables.ratings(spark, sf_dir)
     assert _rows(S.strong_similarity(ratings, 0.9, 5)) == _rows(S.qualifying(S.item_similarity(ratings), 0.9, 5)) != []
