@@ -20,12 +20,8 @@ COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 
 
 def _order_struct() -> F.Column:
-    t = F.col("_time")
-    return F.struct(
-        t.isNotNull().alias("timed"), F.coalesce(t, F.lit(0)).alias("time"),
-        F.col("rating").isNotNull().alias("rated"), F.coalesce(F.col("rating"), F.lit(0)).alias("r"),
-        F.col("ts").isNotNull().alias("has_ts"), F.coalesce(F.col("ts"), F.lit("")).alias("t"),
-        F.col("rating").alias("rating"), F.col("ts").alias("ts"))
+    # NULL is the lowest value of a field, so each value travels once and needs no flag.
+    return F.struct("_time", "rating", "ts")
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:

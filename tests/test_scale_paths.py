@@ -11,6 +11,7 @@ from cinelens.operators import graph as G
 from cinelens.operators import ratings as R
 from cinelens.operators import similarity as S
 from cinelens.operators import skew
+from cinelens.operators import upsert
 from cinelens.plans import model_jobs
 from cinelens.plans import similarity_jobs as sj
 from cinelens.sources import tables
@@ -129,6 +130,14 @@ def test_residuals_are_dealt_once_by_movie_and_once_by_user(spark, small_dir, mo
     assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*rating#", plans[0])) == 3
 
 
+def test_the_current_rating_is_chosen_by_values_that_travel_once(spark):
+    rows = [(1, 1, 2, None), (1, 1, 5, "x"), (1, 1, None, "7"), (1, 1, 3, "7"), (2, 1, None, None), (2, 1, 1, None), (2, 1, 1, "")]
+    df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating int, ts string")
+    best = upsert.latest_per_key(df)
+    assert _rows(best) == [(1, 1, 3, "7"), (2, 1, 1, "")]
+    assert re.search(r"partial_max\(struct\((.*?)\)\)", plan_text(best))[1].count("ts#") == 1
+
+
 def test_sampled_triples_are_shuffled_once(spark, small_dir):
     tree = plan_text(S.sampled_triples(tables.ratings(spark, small_dir), min_pairs=5)).split("\n\n")[0]
     assert tree.count(" Exchange (") == 1
