@@ -154,13 +154,15 @@ def movies_in_reach(liked: DataFrame, min_pairs: int) -> DataFrame:
             .where(F.col("_bound") > min_pairs).select("movie_id", "_n").checkpoint(eager=True))
 
 
-def strong_similarity(ratings: DataFrame, min_score: float = MIN_SCORE, min_pairs: int = MIN_PAIRS) -> DataFrame:
+def strong_similarity(ratings: DataFrame, min_score: float = MIN_SCORE, min_pairs: int = MIN_PAIRS,
+                      reach: DataFrame | None = None) -> DataFrame:
     """The rows of :func:`item_similarity` above both thresholds.
 
-    Movies whose support cannot exceed ``min_pairs`` with any other are left out before pairs are formed.
+    Movies whose support cannot exceed ``min_pairs`` with any other are left out before pairs are formed
+    (``reach``: :func:`movies_in_reach` of the liked ratings, if at hand).
     """
-    reach = movies_in_reach(liked_ratings(ratings), min_pairs).select("movie_id")
-    return qualifying(item_similarity(ratings.join(F.broadcast(reach), "movie_id", "left_semi")), min_score, min_pairs)
+    reach = movies_in_reach(liked_ratings(ratings), min_pairs) if reach is None else reach
+    return qualifying(item_similarity(ratings.join(F.broadcast(reach.select("movie_id")), "movie_id", "left_semi")), min_score, min_pairs)
 
 
 def top_neighbours(sims: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -194,6 +196,16 @@ def _unit_hash(*cols: str, seed: int) -> F.Column:
     return F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(modulus)) / F.lit(float(modulus))
 
 
+def sampling_rates(reach: DataFrame, gamma: float) -> DataFrame:
+    """``movie_id, q``: the rate at which the liked rows of each movie in reach are sampled."""
+    return F.broadcast(reach.select("movie_id", F.least(F.lit(1.0), F.sqrt(F.lit(gamma) / F.col("_n"))).alias("q")))
+
+
+def _sampled(liked: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
+    kept = liked.join(rates, "movie_id").where(_unit_hash("user_id", "movie_id", "rating", seed=seed) < F.col("q"))
+    return weighted_triples(kept)
+
+
 def sampled_triples(ratings: DataFrame, gamma: float = APPROX_GAMMA, above: int = LIKED_ABOVE,
                     seed: int = 17, min_pairs: int = 0) -> DataFrame:
     """Liked triples ``user_id, movie_id, rating, w`` to pair, with the rate ``q`` their movie is sampled at.
@@ -203,14 +215,13 @@ def sampled_triples(ratings: DataFrame, gamma: float = APPROX_GAMMA, above: int
     grouped: the choice depends on the triple alone.
     """
     liked = liked_ratings(ratings, above)
-    keep = movies_in_reach(liked, min_pairs).select("movie_id", F.least(F.lit(1.0), F.sqrt(F.lit(gamma) / F.col("_n"))).alias("q"))
-    keep = F.broadcast(keep)
-    kept = liked.join(keep, "movie_id").where(_unit_hash("user_id", "movie_id", "rating", seed=seed) < F.col("q"))
-    return weighted_triples(kept).join(keep, "movie_id")
+    rates = sampling_rates(movies_in_reach(liked, min_pairs), gamma)
+    return _sampled(liked, rates, seed).join(rates, "movie_id")
 
 
 def approx_item_similarity(ratings: DataFrame, gamma: float = APPROX_GAMMA, above: int = LIKED_ABOVE,
-                           seed: int = 17, chunk: int = DEFAULT_CHUNK, min_pairs: int = 0) -> DataFrame:
+                           seed: int = 17, chunk: int = DEFAULT_CHUNK, min_pairs: int = 0,
+                           reach: DataFrame | None = None) -> DataFrame:
     """Estimated score and support of movie pairs, forming only a sample of the co-ratings.
 
     Each liked (user, movie, rating) triple of movie ``m`` is kept with
@@ -224,17 +235,22 @@ def approx_item_similarity(ratings: DataFrame, gamma: float = APPROX_GAMMA, abov
     exact support is large, are estimated from about ``gamma`` co-ratings.  The
     number of pairs a user contributes no longer grows with the popularity of
     the movies they rated.  Pairs of movies that cannot have more than
-    ``min_pairs`` co-ratings are not formed (see :func:`sampled_triples`).
+    ``min_pairs`` co-ratings are not formed (see :func:`sampled_triples`;
+    ``reach``: those that can, if at hand).
     """
-    kept = sampled_triples(ratings, gamma, above, seed, min_pairs)
+    liked = liked_ratings(ratings, above)
+    rates = sampling_rates(movies_in_reach(liked, min_pairs) if reach is None else reach, gamma)
+    kept = _sampled(liked, rates, seed)
     joined = salted_join(kept, kept, "user_id", F.col("p.movie_id") < F.col("b.movie_id"), chunk,
-                         upper=_pairable(liked_ratings(ratings, above)))
-    # All co-ratings of a pair have the same rate, so whole numbers are summed and weighted afterwards; scores need no weight.
+                         upper=_pairable(liked))
+    # All co-ratings of a pair have the same rate, so whole numbers are shuffled and weighted afterwards; scores need no weight.
     w = F.col("p_w") * F.col("b_w")
     x = F.col("p_rating").cast("bigint")
     y = F.col("b_rating").cast("bigint")
     sums = (joined.groupBy(F.col("p_movie_id").alias("movie1"), F.col("b_movie_id").alias("movie2"))
             .agg(F.sum(w * x * y).alias("sxy"), F.sum(w * x * x).alias("sxx"), F.sum(w * y * y).alias("syy"),
-                 (F.sum(w) / F.max(F.col("p_q") * F.col("b_q"))).alias("n_est")))
+                 F.sum(w).alias("n")))
+    for n in (1, 2):
+        sums = sums.join(F.broadcast(rates.select(F.col("movie_id").alias(f"movie{n}"), F.col("q").alias(f"q{n}"))), f"movie{n}")
     return sums.select("movie1", "movie2", cosine(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"),
-                       F.round("n_est").cast("bigint").alias("num_pairs"))
+                       F.round(F.col("n") / (F.col("q1") * F.col("q2"))).cast("bigint").alias("num_pairs"))

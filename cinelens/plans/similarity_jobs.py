@@ -213,9 +213,9 @@ def strong_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.strong_pairs(pairs, TARGET)
 
 
-def neighbour_table(ratings: DataFrame, k: int = S.TOP_K) -> DataFrame:
+def neighbour_table(ratings: DataFrame, k: int = S.TOP_K, reach: DataFrame | None = None) -> DataFrame:
     """Each movie's ``k`` best qualifying partners over all pairs."""
-    return S.top_neighbours(S.strong_similarity(ratings), k)
+    return S.top_neighbours(S.strong_similarity(ratings, reach=reach), k)
 
 
 def keyed_by_movie(table: DataFrame) -> DataFrame:
@@ -224,9 +224,9 @@ def keyed_by_movie(table: DataFrame) -> DataFrame:
     return table.sortWithinPartitions("movie_id", "rank")
 
 
-def similar_movies_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_movies_all(spark: SparkSession, data_dir: str, reach: DataFrame | None = None) -> DataFrame:
     """The neighbour table keyed by movie, written for lookups and read back."""
-    table = keyed_by_movie(neighbour_table(tables.ratings(spark, data_dir)))
+    table = keyed_by_movie(neighbour_table(tables.ratings(spark, data_dir), reach=reach))
     path = storage.publish(table, storage.job_dir(spark, "similar_movies_all", "neighbours"))
     return spark.read.parquet(path).select("movie_id", "rank", "neighbour_id", "score", "num_pairs")
 
@@ -287,9 +287,9 @@ def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("user_id", "rank", "movie_id", "pred"))
 
 
-def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_movies(spark: SparkSession, data_dir: str, reach: DataFrame | None = None) -> DataFrame:
     """Each movie's ten best partners from sampled co-ratings (estimated score and support)."""
-    sims = S.approx_item_similarity(tables.ratings(spark, data_dir), min_pairs=S.MIN_PAIRS)
+    sims = S.approx_item_similarity(tables.ratings(spark, data_dir), min_pairs=S.MIN_PAIRS, reach=reach)
     table = keyed_by_movie(S.top_neighbours(S.qualifying(sims)))
     path = storage.publish(table, storage.job_dir(spark, "approx_similar_movies", "neighbours"))
     return spark.read.parquet(path).select("movie_id", "rank", "neighbour_id", "score", "num_pairs")
@@ -320,8 +320,10 @@ def approx_similar_movies_quality(spark: SparkSession, data_dir: str) -> DataFra
     One row per movie with an exact list: the approximate partners, best first, the exact list's length, and the
     partners found in it.
     """
-    exact = similar_movies_all(spark, data_dir).groupBy("movie_id").agg(F.collect_set("neighbour_id").alias("_exact"))
-    found = approx_similar_movies(spark, data_dir).groupBy("movie_id").agg(
+    # Both tables leave out the same movies, so these are found once.
+    reach = S.movies_in_reach(S.liked_ratings(tables.ratings(spark, data_dir)), S.MIN_PAIRS)
+    exact = similar_movies_all(spark, data_dir, reach).groupBy("movie_id").agg(F.collect_set("neighbour_id").alias("_exact"))
+    found = approx_similar_movies(spark, data_dir, reach).groupBy("movie_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "neighbour_id"))), lambda x: x.neighbour_id).alias("neighbours"))
     neighbours = F.coalesce("neighbours", F.array().cast("array<bigint>"))
     return exact.join(found, "movie_id", "left").select(

@@ -130,6 +130,19 @@ def test_residuals_are_dealt_once_by_movie_and_once_by_user(spark, small_dir, mo
     assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*rating#", plans[0])) == 3
 
 
+def test_sampling_rates_are_not_shuffled_with_the_pairs(spark, small_dir):
+    plan = plan_text(S.approx_item_similarity(tables.ratings(spark, small_dir), min_pairs=5))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan)
+    assert shuffled and not [columns for columns in shuffled if re.search(r"\bq#|max#", columns)]
+
+
+def test_both_neighbour_tables_share_the_movies_in_reach(spark, small_dir, monkeypatch):
+    calls, find = [], S.movies_in_reach
+    monkeypatch.setattr(S, "movies_in_reach", lambda *args: calls.append(args) or find(*args))
+    sj.approx_similar_movies_quality(spark, small_dir).collect()
+    assert len(calls) == 1
+
+
 def test_the_current_rating_is_chosen_by_values_that_travel_once(spark):
     rows = [(1, 1, 2, None), (1, 1, 5, "x"), (1, 1, None, "7"), (1, 1, 3, "7"), (2, 1, None, None), (2, 1, 1, None), (2, 1, 1, "")]
     df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating int, ts string")
