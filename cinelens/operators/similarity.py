rating_refresh_run: deal pairs of ratings to tasks by their number

Symptom: Tasks that pair a user's ratings hold the sums of nearly all their pairs; as ratings grow, these no longer fit and go to disk.
Evidence: Pairing tasks were sized by the few bytes they read, not the many pairs they form. On 5.8 million ratings the largest held 235 MB, and 19.5 million pairs shrank only to 12.2 million before the shuffle.
Fix: Ratings are dealt by user and pairs by their movies, about a million pairs to a task, and pairs are summed only after that. Very active users are spread over more tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1708 -> 1338 s, shuffle 7.46 -> 8.94 GB, spill 3.40 -> 0.00 GB, read 3.21 -> 3.55 GB, longest task 56 -> 15 s, peak JVM execution memory of a task 2013 -> 671 MB; at 6 GB of input CPU 9419 -> 6494 s, shuffle 47.16 -> 58.11 GB, spill 27.96 -> 6.56 GB, read 20.42 -> 22.66 GB, longest task 47 -> 26 s, peak JVM execution memory of a task 2080 -> 1376 MB; with hot keys, at 1 GB of input CPU 2356 -> 1506 s, shuffle 8.39 -> 9.01 GB, spill 4.31 -> 0.00 GB, read 3.13 -> 2.88 GB, longest task 611 -> 14 s, peak JVM execution memory of a task 3716 -> 839 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelens.functions.expressions import cosine
-from cinelens.operators.skew import DEFAULT_CHUNK, salted_join
+from cinelens.operators.skew import DEFAULT_CHUNK, salted_join, self_join, tasks_for
 from cinelens.sources.storage import checkpoint_root
 
 LIKED_ABOVE = 3
@@ -44,7 +44,7 @@ def co_rating_pairs(ratings: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
     repeated for every combination of the rows behind it.
     """
     copies = [F.explode(F.sequence(F.lit(1), F.col(w).cast("int"))).alias("_copy") for w in ("w1", "w2")]
-    once = _weighted_pairs(ratings, chunk)
+    once, _ = _weighted_pairs(ratings, chunk)
     return once.select("*", copies[0]).drop("_copy").select("*", copies[1]).drop("_copy", "w1", "w2")
 
 
@@ -74,18 +74,17 @@ def weighted_triples(rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("w")))
 
 
-def _weighted_pairs(rows: DataFrame, chunk: int) -> DataFrame:
+def _weighted_pairs(rows: DataFrame, chunk: int) -> tuple[DataFrame, int]:
     """``movie1, movie2, rating1, rating2, w1, w2``: every pair of one user's triples for two movies.
 
-    A self-join on the user, salted so that a user with many triples is spread
-    over several tasks (see :mod:`cinelens.operators.skew`).
+    Also how many there are at most.  The rows are joined with themselves on the
+    user, and a user with many triples is spread over several tasks (see
+    :func:`cinelens.operators.skew.self_join`).
     """
-    triples = weighted_triples(rows)
-    joined = salted_join(triples, triples, "user_id", F.col("p.movie_id") < F.col("b.movie_id"), chunk,
-                         upper=_pairable(rows))
+    joined, count = self_join(_pairable(rows), "user_id", F.col("p.movie_id") < F.col("b.movie_id"), weighted_triples, chunk)
     return joined.select(*[F.col(f"{side}_{c}").alias(f"{name}{n}")
                            for c, name in (("movie_id", "movie"), ("rating", "rating"), ("w", "w"))
-                           for n, side in ((1, "p"), (2, "b"))])
+                           for n, side in ((1, "p"), (2, "b"))]), count
 
 
 def item_similarity(ratings: DataFrame, above: int = LIKED_ABOVE, chunk: int = DEFAULT_CHUNK) -> DataFrame:
@@ -93,12 +92,14 @@ def item_similarity(ratings: DataFrame, above: int = LIKED_ABOVE, chunk: int = D
 
     The liked filter runs before the self-join, so it reaches the scan and only
     liked rows are paired; repeated rows are paired once as weighted triples
-    (:func:`weighted_triples`).  The pair sums are a partial plus final
-    aggregate over exact 64-bit integers.
+    (:func:`weighted_triples`).  Few users of a task share a pair of movies, so
+    pairs are summed only after they are dealt by their movies, in tasks that
+    hold a bounded number of them.  The sums are exact 64-bit integers.
     """
-    pairs = pair_products(_weighted_pairs(liked_ratings(ratings, above), chunk))
-    w = F.col("w1") * F.col("w2")
-    sums = pairs.groupBy("movie1", "movie2").agg(
+    pairs, count = _weighted_pairs(liked_ratings(ratings, above), chunk)
+    w = F.col("w")
+    pairs = pairs.select("movie1", "movie2", "rating1", "rating2", (F.col("w1") * F.col("w2")).alias("w"))
+    sums = pair_products(pairs.repartition(tasks_for(pairs, count), "movie1", "movie2")).groupBy("movie1", "movie2").agg(
         *[F.sum(w * F.col(c)).alias(f"s{c}") for c in ("xy", "xx", "yy")], F.sum(w).alias("num_pairs"))
     return _scored(sums)
 

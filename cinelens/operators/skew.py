@@ -2,11 +2,11 @@
 
 Pairing a user's ratings with each other costs ``n^2`` for a user with ``n``
 rows, and a plain join on the user sends all of that work to one task.  Here a
-key with more than ``chunk`` rows on the probe side is split into
+key with more than ``chunk`` rows on the probe side is split into at least
 ``ceil(n / chunk)`` salts: each probe row goes to one salt chosen from a hash of
 its own values, and the build-side rows of that key are replicated once per
-salt.  Every probe/build row combination still meets exactly once, but in
-``ceil(n / chunk)`` tasks of about ``chunk * m`` work each.  Keys at or below
+salt.  Every probe/build row combination still meets exactly once, but in as
+many tasks of at most about ``chunk * m`` work each.  Keys at or below
 ``chunk`` keep a single salt and are not replicated.
 
 The per-key counts are a partial aggregate (map-side combined).  The heavy-key
@@ -18,6 +18,10 @@ sides (salting every row would shuffle it twice).
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +34,18 @@ BROADCAST_KEYS = 100_000
 TASK_ROWS = 1_000_000
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """How many tasks to deal ``rows`` to, so that the memory of each does not grow with their number."""
-    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // TASK_ROWS))
+def tasks_for(rows: DataFrame, count: int | None = None) -> int:
+    """How many tasks to deal ``rows`` to, so that the memory of each does not grow with their number (``count``, if known)."""
+    count = rows.count() if count is None else count
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-count // TASK_ROWS))
 
 
 def key_salts(probe: DataFrame, key: str, chunk: int = DEFAULT_CHUNK, upper: DataFrame | None = None) -> DataFrame:
     """``key, salts`` for keys whose probe-side row count exceeds ``chunk``.
 
+    A salt has at most ``chunk`` rows of the probe side, and fewer where these
+    would form more than ``TASK_ROWS`` pairs with as many rows as the key has.
+
     ``upper``, when given, is a cheaper table with at least as many rows per
     key as ``probe`` (for example the raw rows that ``probe`` collapses): its
     per-key counts are a map-side combined count without a large shuffle, and
@@ -54,8 +62,8 @@ def key_salts(probe: DataFrame, key: str, chunk: int = DEFAULT_CHUNK, upper: Dat
             keep = F.broadcast(spark.createDataFrame(candidates, counts.select(key).schema))
             probe = probe.join(keep, key, "left_semi")
     counts = probe.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return (counts.where(F.col("_rows") > chunk)
-            .select(key, F.ceil(F.col("_rows") / F.lit(chunk)).cast("int").alias("_salts")))
+    salts = F.greatest(F.ceil(F.col("_rows") / F.lit(chunk)), F.ceil(F.col("_rows") * F.col("_rows") / F.lit(2 * TASK_ROWS)))
+    return counts.where(F.col("_rows") > chunk).select(key, salts.cast("int").alias("_salts"))
 
 
 def _prefixed(joined: DataFrame, probe_cols: list[str], build_cols: list[str]) -> DataFrame:
@@ -78,8 +86,11 @@ def _plain_join(probe: DataFrame, build: DataFrame, key: str, condition) -> Data
     return _prefixed(joined, probe.columns, build.columns)
 
 
-def _salted_join(probe: DataFrame, build: DataFrame, key: str, condition, salts: DataFrame) -> DataFrame:
-    """Join on ``(key, salt)``: probe rows take one salt, build rows are replicated per salt."""
+def _salted_join(probe: DataFrame, build: DataFrame, key: str, condition, salts: DataFrame, tasks: int) -> DataFrame:
+    """Join on ``(key, salt)``: probe rows take one salt, build rows are replicated per salt.
+
+    The few rows of a salt form many pairs, so salts are dealt to a stated number of tasks, not merged by their size.
+    """
     row_hash = F.xxhash64(*[F.col(c) for c in probe.columns])
     p = (probe.join(salts, key, "left")
          .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
@@ -88,6 +99,7 @@ def _salted_join(probe: DataFrame, build: DataFrame, key: str, condition, salts:
     b = (build.join(salts, key, "left")
          .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
          .drop("_salts"))
+    p, b = p.repartition(tasks, key, "_salt"), b.repartition(tasks, key, "_salt")
     joined = p.alias("p").join(b.alias("b").hint("merge"), _condition(key, condition, True), "inner")
     return _prefixed(joined, probe.columns, build.columns)
 
@@ -116,10 +128,47 @@ def salted_join(probe: DataFrame, build: DataFrame, key: str, condition: Column
     if len(rows) > BROADCAST_KEYS:
         from cinelens.sources.storage import checkpoint_root
         checkpoint_root(spark)
-        return _salted_join(probe, build, key, condition, salts.checkpoint(eager=True))
+        salts = salts.checkpoint(eager=True)
+        tasks = max(spark.sparkContext.defaultParallelism, salts.agg(F.sum("_salts")).first()[0])
+        return _salted_join(probe, build, key, condition, salts, tasks)
     heavy = F.broadcast(spark.createDataFrame(rows, salts.schema))
     light = _plain_join(probe.join(heavy, key, "left_anti"), build.join(heavy, key, "left_anti"), key,
                         condition)
     hot = _salted_join(probe.join(heavy, key, "left_semi"), build.join(heavy, key, "left_semi"), key,
-                       condition, heavy)
+                       condition, heavy, max(spark.sparkContext.defaultParallelism, sum(r["_salts"] for r in rows)))
     return light.unionByName(hot)
+
+
+def self_join(rows: DataFrame, key: str, condition: Column, collapse: Callable[[DataFrame], DataFrame],
+              chunk: int = DEFAULT_CHUNK) -> tuple[DataFrame, int]:
+    """:func:`salted_join` of ``collapse(rows)`` with itself, and how many rows it has at most where ``condition`` orders them.
+
+    A few rows of a key form many pairs, so rows are dealt by key to as many
+    tasks as their pairs fill, and are collapsed and joined where they are: they
+    are shuffled once.  ``collapse`` groups rows by the key and other columns.
+    Keys with more than ``chunk`` rows, or whose pairs alone would overfill a
+    task, are collapsed first, are written once and take the salted join.  No
+    key may be NULL.
+    """
+    spark, n = rows.sparkSession, F.col("_rows")
+    chunk = min(chunk, math.isqrt(2 * TASK_ROWS))
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    found = (counts.groupBy(F.when(n > chunk, F.col(key)).alias(key)).agg(F.sum(F.when(n <= chunk, n * n)).alias("_met"))
+             .limit(BROADCAST_KEYS + 1).collect())
+    heavy = [(r[key],) for r in found if r[key] is not None]
+    all_salted = bool(heavy) and len(found) > BROADCAST_KEYS
+    parts, pairs = [], 0
+    if heavy:
+        from cinelens.sources.storage import checkpoint_root
+        checkpoint_root(spark)
+        keys = F.broadcast(spark.createDataFrame(heavy, rows.select(key).schema))
+        hot = collapse(rows if all_salted else rows.join(keys, key, "left_semi")).checkpoint(eager=True)
+        pairs += hot.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).agg(F.sum(n * n)).first()[0] // 2
+        parts.append(salted_join(hot, hot, key, condition, chunk))
+        rows = rows.join(keys, key, "left_anti")
+    if not all_salted:
+        light = sum(r["_met"] for r in found if r[key] is None) // 2
+        once = collapse(rows.repartition(tasks_for(rows, light), key))
+        parts.append(_plain_join(once, once, key, condition))
+        pairs += light
+    return reduce(DataFrame.unionByName, parts), pairs

@@ -154,3 +154,21 @@ def test_the_current_rating_is_chosen_by_values_that_travel_once(spark):
 def test_sampled_triples_are_shuffled_once(spark, small_dir):
     tree = plan_text(S.sampled_triples(tables.ratings(spark, small_dir), min_pairs=5)).split("\n\n")[0]
     assert tree.count(" Exchange (") == 1
+
+
+def _tasks_by_movies(df):
+    """How many tasks the pairs of ``df`` are dealt to before they are summed."""
+    return int(re.search(r"hashpartitioning\(movie1#\d+L?, movie2#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan_text(df))[1])
+
+
+def test_tasks_that_sum_pairs_grow_with_the_pairs(spark, monkeypatch):
+    rows = [(u, m, 4 + (u + m) % 2) for u in range(6) for m in range(4 * u)]
+    rows += [rows[-1]] * 3 + [(None, 1, 5), (5, None, 5), (5, 2, None), (None, None, None)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating int")
+    want = _rows(S.item_similarity(ratings))
+    pairs = sum(x[3] for x in want)
+    monkeypatch.setattr(skew, "TASK_ROWS", 10)
+    sims = S.item_similarity(ratings)
+    assert _rows(sims) == want and len(want) == 20 * 19 // 2
+    # The three more copies of a row add its 19 pairs three times, but are not paired again.
+    assert _tasks_by_movies(sims) >= (pairs - 3 * 19) // 10 > spark.sparkContext.defaultParallelism
