similar_movies_all: compute pair sums once for both movies of a pair

Symptom: Tasks that sum the ratings of movie pairs ran twice, and so held, and would spill, everything twice.
Evidence: A pair was listed under its first movie and under its second by a union of two queries, and each of them read and summed all pairs: 42.6 million rows where 21.3 million pairs exist.
Fix: Each pair that qualifies is turned into two rows after it is summed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1131 -> 776 s, shuffle 4.82 -> 6.33 GB, spill 3.46 -> 0.00 GB, read 0.90 -> 1.19 GB, longest task 51 -> 6 s, peak JVM execution memory of a task 2013 -> 457 MB; at 6 GB of input CPU 6652 -> 4192 s, shuffle 30.47 -> 41.53 GB, spill 21.12 -> 0.24 GB, read 5.37 -> 7.15 GB, longest task 51 -> 15 s, peak JVM execution memory of a task 2080 -> 841 MB.

@@ -169,14 +169,13 @@ def strong_similarity(ratings: DataFrame, min_score: float = MIN_SCORE, min_pair
 def top_neighbours(sims: DataFrame, k: int = TOP_K) -> DataFrame:
     """Each movie's ``k`` best partners: ``movie_id, rank, neighbour_id, score, num_pairs``.
 
-    A pair serves both of its movies.  ``row_number() <= k`` lets Spark insert a
-    per-partition group limit before the shuffle, so at most ``k`` rows per
-    movie and map task cross the network.
+    A pair serves both of its movies; each row is turned into two, so the pairs
+    are computed once.  ``row_number() <= k`` lets Spark insert a per-partition
+    group limit before the shuffle, so at most ``k`` rows per movie and map task
+    cross the network.
     """
-    both = sims.select(F.col("movie1").alias("movie_id"), F.col("movie2").alias("neighbour_id"),
-                       "score", "num_pairs") \
-        .unionByName(sims.select(F.col("movie2").alias("movie_id"), F.col("movie1").alias("neighbour_id"),
-                                 "score", "num_pairs"))
+    ends = [F.struct(F.col(a).alias("movie_id"), F.col(b).alias("neighbour_id")) for a, b in (("movie1", "movie2"), ("movie2", "movie1"))]
+    both = sims.select(F.inline(F.array(*ends)), "score", "num_pairs")
     w = Window.partitionBy("movie_id").orderBy(F.desc("score"), F.asc("neighbour_id"))
     return (both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("movie_id", "rank", "neighbour_id", "score", "num_pairs"))

@@ -172,3 +172,10 @@ def test_tasks_that_sum_pairs_grow_with_the_pairs(spark, monkeypatch):
     assert _rows(sims) == want and len(want) == 20 * 19 // 2
     # The three more copies of a row add its 19 pairs three times, but are not paired again.
     assert _tasks_by_movies(sims) >= (pairs - 3 * 19) // 10 > spark.sparkContext.defaultParallelism
+
+
+def test_pairs_of_all_movies_are_computed_once_for_both_of_them(spark):
+    sims = spark.createDataFrame([(1, 2, 0.99, 60), (1, 3, 0.98, 70), (2, 3, 0.98, 51)], "movie1 bigint, movie2 bigint, score double, num_pairs bigint")
+    top = S.top_neighbours(sims, 1)
+    assert _rows(top) == [(1, 1, 2, 0.99, 60), (2, 1, 1, 0.99, 60), (3, 1, 1, 0.98, 70)]
+    assert "Union" not in plan_text(top)
