streaming_similarity_update: sum new pairs in tasks of bounded size

Symptom: A batch of many ratings makes tasks outgrow their memory while they pair ratings, so they write sums to disk.
Evidence: On 5.8 million ratings one task held 487 MB and spilling began (1 MB), as 12 tasks formed 36 million pairs and kept a sum for nearly each of them.
Fix: New ratings are dealt by user and their pairs by movies, about a million pairs to a task, and pairs are summed only after that. Pairs with earlier ratings are counted in, too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1142 -> 1009 s, shuffle 4.48 -> 6.39 GB, spill 3.46 -> 0.00 GB, read 1.72 -> 2.05 GB, longest task 58 -> 8 s, peak JVM execution memory of a task 2013 -> 336 MB; at 6 GB of input CPU 5933 -> 4415 s, shuffle 28.38 -> 41.78 GB, spill 21.82 -> 2.11 GB, read 8.75 -> 10.76 GB, longest task 48 -> 12 s, peak JVM execution memory of a task 2047 -> 906 MB.

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cinelens.functions.expressions import cosine
 from cinelens.operators import similarity as S
-from cinelens.operators.skew import salted_join
+from cinelens.operators.skew import salted_join, self_join, tasks_for
 from cinelens.sources import storage
 from cinelens.sources.schemas import RATINGS
 from cinelens.streaming.jobs import read_stream
@@ -43,18 +43,19 @@ def _liked(rows: DataFrame) -> DataFrame:
     return S.weighted_triples(S.liked_ratings(rows))
 
 
-def _sums(pairs: DataFrame) -> DataFrame:
+def _sums(pairs: DataFrame, count: int) -> DataFrame:
+    """Sums per movie pair; the ``count`` pairs, at most, are dealt by their movies first, as few users of a task share one."""
     x = F.col("x").cast("bigint")
     y = F.col("y").cast("bigint")
     w = F.col("w")
-    return (pairs.groupBy("movie1", "movie2")
+    return (pairs.repartition(tasks_for(pairs, count), "movie1", "movie2").groupBy("movie1", "movie2")
             .agg(F.sum(w * x * y).alias("sxy"), F.sum(w * x * x).alias("sxx"), F.sum(w * y * y).alias("syy"),
                  F.sum(w).alias("num_pairs")))
 
 
 def new_pair_sums(new: DataFrame, history: DataFrame | None) -> DataFrame:
     """Pair sums contributed by the new liked triples (with history and among themselves)."""
-    within = salted_join(new, new, "user_id", F.col("p.movie_id") < F.col("b.movie_id"))
+    within, count = self_join(new, "user_id", F.col("p.movie_id") < F.col("b.movie_id"), lambda triples: triples)
     pairs = within.select(F.col("p_movie_id").alias("movie1"), F.col("b_movie_id").alias("movie2"),
                           F.col("p_rating").alias("x"), F.col("b_rating").alias("y"),
                           (F.col("p_w") * F.col("b_w")).alias("w"))
@@ -69,7 +70,9 @@ def new_pair_sums(new: DataFrame, history: DataFrame | None) -> DataFrame:
             F.when(p_first, F.col("p_rating")).otherwise(F.col("b_rating")).alias("x"),
             F.when(p_first, F.col("b_rating")).otherwise(F.col("p_rating")).alias("y"),
             (F.col("p_w") * F.col("b_w")).alias("w")))
-    return _sums(pairs)
+        earlier, later = (rows.groupBy("user_id").agg(F.count(F.lit(1)).alias(n)) for rows, n in ((history, "_earlier"), (new, "_later")))
+        count += earlier.join(later, "user_id").agg(F.sum(F.col("_earlier") * F.col("_later"))).first()[0] or 0
+    return _sums(pairs, count)
 
 
 class SimilarityState:

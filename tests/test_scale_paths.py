@@ -15,7 +15,7 @@ from cinelens.operators import upsert
 from cinelens.plans import model_jobs
 from cinelens.plans import similarity_jobs as sj
 from cinelens.sources import tables
-from cinelens.streaming.similarity import SimilarityState
+from cinelens.streaming.similarity import SimilarityState, new_pair_sums
 
 from oracle import same_rows
 from test_plans import plan_text
@@ -179,3 +179,13 @@ def test_pairs_of_all_movies_are_computed_once_for_both_of_them(spark):
     top = S.top_neighbours(sims, 1)
     assert _rows(top) == [(1, 1, 2, 0.99, 60), (2, 1, 1, 0.99, 60), (3, 1, 1, 0.98, 70)]
     assert "Union" not in plan_text(top)
+
+
+def test_streamed_pairs_are_summed_in_tasks_that_grow_with_them(spark, monkeypatch):
+    rows = [(u, m, 4 + (u + m) % 2, 1) for u in range(6) for m in range(4 * u)]
+    old, new = (spark.createDataFrame([r for r in rows if r[1] % 2 == k], "user_id bigint, movie_id bigint, rating int, w bigint") for k in (0, 1))
+    want = _rows(new_pair_sums(new, old))
+    monkeypatch.setattr(skew, "TASK_ROWS", 10)
+    sums = new_pair_sums(new, old)
+    assert _rows(sums) == want != []
+    assert _tasks_by_movies(sums) >= sum(r[-1] for r in want) // 10 > spark.sparkContext.defaultParallelism
